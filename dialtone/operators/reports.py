@@ -259,3 +259,211 @@ def city_traffic_share_zero_safe(calls: DataFrame, contracts: DataFrame, custome
         F.coalesce(rounded_ratio(F.col("population"), population, 6), F.lit(0.0))
         .alias("population_ratio"))
         .orderBy("city_id"))
+
+
+def monthly_contract_usage(calls: DataFrame, contracts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per contract and calendar month with calls: calls made, seconds called,
+    the plan's free seconds and whether they were exceeded (NULL when unknown)."""
+    usage = per_contract_seconds(calls, _year().alias("year"), _month().alias("month"))
+    allowance = bounded_broadcast(plans.select(
+        "plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
+    return (usage.join(contracts.select("contract_id", "plan_id"), "contract_id")
+            .join(allowance, "plan_id", "left")
+            .select("contract_id", F.col("year").cast("int").alias("year"),
+                    F.col("month").cast("int").alias("month"),
+                    F.col("rows").alias("call_count"),
+                    F.col("seconds").alias("total_duration"),
+                    "allowance_seconds",
+                    (F.col("seconds") > F.col("allowance_seconds")).alias("over_allowance")))
+
+
+def plan_yoy_change(calls: DataFrame, contracts: DataFrame, plans: DataFrame,
+                    year: int = 2022, base_year: int = 2021) -> DataFrame:
+    """Seconds called per plan and month of ``year`` against ``base_year`` with
+    the percentage change; twelve rows for every plan in plans."""
+    both = calls.filter(in_year("phone_datetime", year) | in_year("phone_datetime", base_year))
+    usage = per_contract_seconds(both, _year().alias("year"), _month().alias("month"))
+    per_plan = (usage.join(contracts.select("contract_id", "plan_id"), "contract_id")
+                .groupBy("plan_id", "month")
+                .agg(F.sum(F.when(F.col("year") == year, F.col("seconds"))).alias("total_current"),
+                     F.sum(F.when(F.col("year") == base_year, F.col("seconds"))).alias("total_base")))
+    grid = month_grid(bounded_broadcast(plans.select("plan_id")), "plan_id")
+    cur, base = sum_or_zero("total_current"), sum_or_zero("total_base")
+    return (grid.join(per_plan, ["plan_id", "month"], "left")
+            .select("plan_id", F.col("month").cast("int").alias("month"),
+                    cur.alias("total_current"), base.alias("total_base"),
+                    percentage_change(cur, base).alias("percentage_change")))
+
+
+def city_monthly_traffic_share(calls: DataFrame, contracts: DataFrame, customers: DataFrame,
+                               cities: DataFrame, year: int = 2022) -> DataFrame:
+    """Each city's share of each month's seconds called in ``year``; twelve rows
+    per city.  A month's total includes calls that reach no city; the share is
+    NULL when that total is 0 or NULL."""
+    in_y = _calls_in_year(calls, year).withColumn("month", _month())
+    month_totals = in_y.groupBy("month").agg(F.sum("duration").alias("month_total"))
+    per_city = city_seconds(in_y, contracts, customers, "month")
+    grid = month_grid(bounded_broadcast(cities.select("city_id")), "city_id")
+    return (grid.join(per_city, ["city_id", "month"], "left")
+            .join(F.broadcast(month_totals), "month", "left")
+            .select("city_id", F.col("month").cast("int").alias("month"),
+                    rounded_ratio(sum_or_zero("city_seconds"), F.col("month_total"), 4)
+                    .alias("duration_ratio")))
+
+
+def expiring_contracts_with_usage(contracts: DataFrame, customers: DataFrame, plans: DataFrame,
+                                  calls: DataFrame, as_of: DateLike | None = None,
+                                  within_days: int = 60, lookback_days: int = 90) -> DataFrame:
+    """Expiring contracts with holder, plan name and the seconds they called
+    in the ``lookback_days`` days before ``as_of``."""
+    day = date_lit(as_of) if as_of is not None else F.current_date()
+    recent = (calls
+              .filter((F.col("phone_datetime") >= F.date_sub(day, lookback_days).cast("timestamp_ntz"))
+                      & (F.col("phone_datetime") < day.cast("timestamp_ntz")))
+              .groupBy("contract_id").agg(F.sum("duration").alias("recent_seconds")))
+    ending = (_expiring(contracts, as_of, within_days)
+              .select("contract_id", "phone_number", "customer_id", "plan_id")
+              .join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
+              .join(bounded_broadcast(plans.select("plan_id", "plan_name")), "plan_id", "left"))
+    return (ending.join(recent, "contract_id", "left")
+            .select("contract_id", "phone_number", "customer_id", "first_name", "last_name",
+                    "plan_name", sum_or_zero("recent_seconds").alias("recent_seconds")))
+
+
+def customer_usage_summary(customers: DataFrame, contracts: DataFrame, calls: DataFrame,
+                           year: int = 2022) -> DataFrame:
+    """Per customer: contracts held and calls and seconds of ``year`` over all of them."""
+    per_contract = per_contract_seconds(_calls_in_year(calls, year))
+    per_customer = (contracts.select("contract_id", "customer_id")
+                    .join(per_contract, "contract_id", "left")
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("contracts"),
+                         F.sum("rows").alias("calls"),
+                         F.sum("seconds").alias("seconds")))
+    return (customers.select("customer_id", "city_id")
+            .join(per_customer, "customer_id", "left")
+            .select("customer_id", "city_id",
+                    sum_or_zero("contracts").alias("contracts"),
+                    sum_or_zero("calls").alias("calls"),
+                    sum_or_zero("seconds").alias("seconds")))
+
+
+def top_k_per_group(df: DataFrame, group: str, item: str, score: str, k: int,
+                    buckets: int = 64) -> DataFrame:
+    """Top k items per group by score descending, ties by item ascending, with
+    a 'rank' column.
+
+    Two rounds keep every task small even when a group holds most rows: first
+    the top k within (group, hash bucket of item), then the top k among those
+    at most k × buckets survivors per group.  The result is exact.
+    """
+    order = [F.desc(score), F.asc(item)]
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    first = (df.withColumn("_bucket", bucket)
+             .withColumn("_r", F.row_number().over(
+                 Window.partitionBy(group, "_bucket").orderBy(*order)))
+             .filter(F.col("_r") <= k).drop("_bucket", "_r"))
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+            .filter(F.col("rank") <= k))
+
+
+def top_called_numbers_by_month(calls: DataFrame, contracts: DataFrame, year: int = 2022,
+                                k: int = 3) -> DataFrame:
+    """The k most-called on-net numbers of each month of ``year``."""
+    counted = _onnet_counts(_calls_in_year(calls, year), contracts, _month().alias("month"))
+    ranked = top_k_per_group(counted, "month", "called_phone", "number_of_calls", k)
+    return ranked.select(F.col("month").cast("int").alias("month"),
+                         F.col("rank").cast("int").alias("rank"),
+                         "called_phone", "number_of_calls")
+
+
+def onnet_offnet_split(calls: DataFrame, contracts: DataFrame, customers: DataFrame,
+                       year: int = 2022) -> DataFrame:
+    """Seconds called per caller's city and month of ``year``, split into calls
+    to on-net numbers (held by some contract) and to other numbers."""
+    per_number = (_calls_in_year(calls, year)
+                  .groupBy("contract_id", _month().alias("month"), "called_phone")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("duration").alias("seconds")))
+    onnet = contracts.select(F.col("phone_number").alias("called_phone")).distinct() \
+        .withColumn("onnet", F.lit(True))
+    flagged = per_number.join(onnet, "called_phone", "left")
+    is_on = F.coalesce(F.col("onnet"), F.lit(False))
+    per_contract = (flagged.groupBy("contract_id", "month")
+                    .agg(F.sum("rows").alias("rows"),
+                         F.sum(F.when(is_on, F.col("seconds"))).alias("on_s"),
+                         F.sum(F.when(~is_on, F.col("seconds"))).alias("off_s")))
+    return (per_contract.join(contracts.select("contract_id", "customer_id"), "contract_id")
+            .join(customers.select("customer_id", "city_id"), "customer_id")
+            .groupBy("city_id", "month")
+            .agg(sum_or_zero(F.sum("on_s")).alias("onnet_seconds"),
+                 sum_or_zero(F.sum("off_s")).alias("offnet_seconds"))
+            .select("city_id", F.col("month").cast("int").alias("month"),
+                    "onnet_seconds", "offnet_seconds"))
+
+
+def overage_customers(calls: DataFrame, contracts: DataFrame, plans: DataFrame,
+                      customers: DataFrame, cities: DataFrame, year: int = 2022,
+                      population_over: int = 20000) -> DataFrame:
+    """Customers of cities above ``population_over`` people with at least one
+    contract-month of ``year`` over the plan's free minutes."""
+    usage = per_contract_seconds(_calls_in_year(calls, year), _month().alias("month"))
+    over = (usage.join(contracts.select("contract_id", "plan_id", "customer_id"), "contract_id")
+            .join(_plan_allowance(plans), "plan_id")
+            .filter(F.col("seconds") > F.col("allowance_seconds"))
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("over_months")))
+    large = bounded_broadcast(cities.filter(F.col("population") > population_over).select("city_id"))
+    return (customers.select("customer_id", "first_name", "last_name", "city_id")
+            .join(large, "city_id", "left_semi")
+            .join(over, "customer_id")
+            .select("customer_id", "first_name", "last_name", "city_id", "over_months"))
+
+
+def plan_prefix_usage(plans: DataFrame, contracts: DataFrame, calls: DataFrame,
+                      prefix: str = "Freedom", year: int = 2022) -> DataFrame:
+    """For each plan whose name starts with ``prefix`` (case and accents
+    ignored): distinct customers among its contracts and seconds called in
+    ``year``."""
+    wanted = bounded_broadcast(matching_plans(plans, prefix).select("plan_id", "plan_name"))
+    on_plan = contracts.select("contract_id", "customer_id", "plan_id").join(
+        wanted.select("plan_id"), "plan_id", "left_semi")
+    per_contract = per_contract_seconds(_calls_in_year(calls, year))
+    per_plan = (on_plan.join(per_contract, "contract_id", "left")
+                .groupBy("plan_id")
+                .agg(F.countDistinct("customer_id").alias("customers"),
+                     F.sum("seconds").alias("total_duration")))
+    return (wanted.join(per_plan, "plan_id", "left")
+            .select("plan_id", "plan_name", sum_or_zero("customers").alias("customers"),
+                    sum_or_zero("total_duration").alias("total_duration")))
+
+
+def unattributed_call_seconds(calls: DataFrame, contracts: DataFrame, customers: DataFrame,
+                              cities: DataFrame, year: int = 2022) -> DataFrame:
+    """Calls and seconds of ``year`` that reach no city, by the first broken
+    link: unknown contract, unknown customer or unknown city."""
+    per_contract = per_contract_seconds(_calls_in_year(calls, year))
+    traced = (per_contract
+              .join(contracts.select("contract_id", "customer_id",
+                                     F.lit(True).alias("has_contract")), "contract_id", "left")
+              .join(customers.select("customer_id", "city_id",
+                                     F.lit(True).alias("has_customer")), "customer_id", "left")
+              .join(bounded_broadcast(cities.select("city_id", F.lit(True).alias("has_city"))),
+                    "city_id", "left"))
+    reason = (F.when(F.col("has_contract").isNull(), F.lit("unknown_contract"))
+               .when(F.col("has_customer").isNull(), F.lit("unknown_customer"))
+               .when(F.col("has_city").isNull(), F.lit("unknown_city")))
+    return (traced.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .groupBy("reason").agg(F.sum("rows").alias("calls"), F.sum("seconds").alias("seconds")))
+
+
+def received_calls_per_contract(calls: DataFrame, contracts: DataFrame, year: int = 2022) -> DataFrame:
+    """Per contract, calls made in ``year`` and calls received on its number."""
+    in_y = _calls_in_year(calls, year)
+    made = in_y.groupBy("contract_id").agg(F.count(F.lit(1)).alias("made"))
+    received = (in_y.filter(F.col("called_phone").isNotNull())
+                .groupBy(F.col("called_phone").alias("phone_number"))
+                .agg(F.count(F.lit(1)).alias("received")))
+    return (contracts.select("contract_id", "phone_number")
+            .join(made, "contract_id", "left")
+            .join(received, "phone_number", "left")
+            .select("contract_id", sum_or_zero("made").alias("made"),
+                    sum_or_zero("received").alias("received")))

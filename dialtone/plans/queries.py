@@ -75,3 +75,52 @@ def city_traffic_share(spark: SparkSession, root: str) -> DataFrame:
 def city_traffic_share_zero_safe(spark: SparkSession, root: str) -> DataFrame:
     return R.city_traffic_share_zero_safe(
         *_t(spark, root, "calls", "contracts", "customers", "cities"))
+
+
+def monthly_contract_usage(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_contract_usage(*_t(spark, root, "calls", "contracts", "plans"))
+
+
+def plan_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    return R.plan_yoy_change(*_t(spark, root, "calls", "contracts", "plans"))
+
+
+def city_monthly_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    return R.city_monthly_traffic_share(
+        *_t(spark, root, "calls", "contracts", "customers", "cities"))
+
+
+def expiring_contracts_with_usage(spark: SparkSession, root: str,
+                                  as_of: str | None = None) -> DataFrame:
+    contracts, customers, plans, calls = _t(spark, root, "contracts", "customers", "plans", "calls")
+    return R.expiring_contracts_with_usage(contracts, customers, plans, calls, as_of=as_of)
+
+
+def customer_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.customer_usage_summary(*_t(spark, root, "customers", "contracts", "calls"))
+
+
+def top_called_numbers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_called_numbers_by_month(*_t(spark, root, "calls", "contracts"))
+
+
+def onnet_offnet_split(spark: SparkSession, root: str) -> DataFrame:
+    return R.onnet_offnet_split(*_t(spark, root, "calls", "contracts", "customers"))
+
+
+def overage_customers(spark: SparkSession, root: str) -> DataFrame:
+    return R.overage_customers(
+        *_t(spark, root, "calls", "contracts", "plans", "customers", "cities"))
+
+
+def plan_prefix_usage(spark: SparkSession, root: str) -> DataFrame:
+    return R.plan_prefix_usage(*_t(spark, root, "plans", "contracts", "calls"))
+
+
+def unattributed_call_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return R.unattributed_call_seconds(
+        *_t(spark, root, "calls", "contracts", "customers", "cities"))
+
+
+def received_calls_per_contract(spark: SparkSession, root: str) -> DataFrame:
+    return R.received_calls_per_contract(*_t(spark, root, "calls", "contracts"))

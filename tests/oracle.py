@@ -18,11 +18,13 @@ def duckdb_result(root: str, sql: str, tables=ALL_TABLES) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, 9)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:

@@ -12,6 +12,10 @@ REPORTS = [
     "expiring_contracts", "monthly_avg_duration", "duration_by_plan", "top_called_numbers",
     "allowance_overage", "allowance_overage_per_year", "monthly_yoy_change",
     "avg_duration_by_city_gender", "city_traffic_share", "city_traffic_share_zero_safe",
+    "monthly_contract_usage", "plan_yoy_change", "city_monthly_traffic_share",
+    "expiring_contracts_with_usage", "customer_usage_summary", "top_called_numbers_by_month",
+    "onnet_offnet_split", "overage_customers", "plan_prefix_usage", "unattributed_call_seconds",
+    "received_calls_per_contract",
 ]
 
 
