@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import reports as R
+from dialtone.operators import validation as V
+from dialtone.sources.schemas import CORE_TABLES
 from dialtone.sources.tables import read_table
 
 
@@ -124,3 +126,65 @@ def unattributed_call_seconds(spark: SparkSession, root: str) -> DataFrame:
 
 def received_calls_per_contract(spark: SparkSession, root: str) -> DataFrame:
     return R.received_calls_per_contract(*_t(spark, root, "calls", "contracts"))
+
+
+def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return dict(zip(CORE_TABLES, _t(spark, root, *CORE_TABLES)))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return V.not_null_violations(_core(spark, root))
+
+
+def check_value_range(spark: SparkSession, root: str) -> DataFrame:
+    return V.value_range_violations(_core(spark, root))
+
+
+def check_date_order(spark: SparkSession, root: str) -> DataFrame:
+    (contracts,) = _t(spark, root, "contracts")
+    return V.date_order_violations(contracts)
+
+
+def check_gender_domain(spark: SparkSession, root: str) -> DataFrame:
+    (customers,) = _t(spark, root, "customers")
+    return V.gender_violations(customers)
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return V.text_length_violations(_core(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return V.primary_key_violations(_core(spark, root))
+
+
+def check_unique_names(spark: SparkSession, root: str) -> DataFrame:
+    return V.unique_violations(_core(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return V.foreign_key_violations(_core(spark, root))
+
+
+def check_call_in_contract(spark: SparkSession, root: str) -> DataFrame:
+    return V.call_period_violations(*_t(spark, root, "calls", "contracts"))
+
+
+def check_customer_has_contract(spark: SparkSession, root: str) -> DataFrame:
+    return V.customers_without_contract(*_t(spark, root, "customers", "contracts"))
+
+
+def validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_tables(_core(spark, root))
+
+
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return V.validation_summary(V.validate_tables(_core(spark, root)))
+
+
+def validate_call_batch(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_call_batch(*_t(spark, root, "call_batch", "contracts"))
+
+
+def validate_contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_contract_changes(*_t(spark, root, "contract_changes", "customers", "plans"))
