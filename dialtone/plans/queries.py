@@ -6,10 +6,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialtone.functions.expressions import ts_lit
+from dialtone.operators import maintenance as M
 from dialtone.operators import reports as R
 from dialtone.operators import validation as V
-from dialtone.sources.schemas import CORE_TABLES
-from dialtone.sources.tables import read_table
+from dialtone.plans import jobs as J
+from dialtone.session import work_dir
+from dialtone.sources import sinks
+from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
+from dialtone.sources.sinks import rebuild_dataset as rebuild
+from dialtone.sources.tables import load_tables_report, read_table
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -188,3 +194,85 @@ def validate_call_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_contract_changes(spark: SparkSession, root: str) -> DataFrame:
     return V.validate_contract_changes(*_t(spark, root, "contract_changes", "customers", "plans"))
+
+
+# ---------------------------------------------------------------- maintenance
+
+def dedupe_calls(spark: SparkSession, root: str) -> DataFrame:
+    return J.dedupe_calls_job(spark, root, work_dir(spark, "dedupe_calls"))
+
+
+def repeated_call_rows(spark: SparkSession, root: str) -> DataFrame:
+    (calls,) = _t(spark, root, "calls")
+    return M.repeated_call_rows(calls)
+
+
+def clean_calls(spark: SparkSession, root: str) -> DataFrame:
+    return J.clean_calls_job(spark, root, work_dir(spark, "clean_calls"))
+
+
+def assign_call_ids(spark: SparkSession, root: str) -> DataFrame:
+    return M.assign_call_ids(*_t(spark, root, "call_batch", "calls"))
+
+
+def append_calls(spark: SparkSession, root: str) -> DataFrame:
+    return J.append_calls_job(spark, root, work_dir(spark, "append_calls"), load_key="call_batch")
+
+
+def update_calls(spark: SparkSession, root: str) -> DataFrame:
+    return J.update_calls_job(spark, root, work_dir(spark, "update_calls"))
+
+
+def upsert_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return J.upsert_contracts_job(spark, root, work_dir(spark, "upsert_contracts"))
+
+
+def contracts_as_of(spark: SparkSession, root: str, as_of: str = "2023-08-15 00:00:00") -> DataFrame:
+    contracts, changes, customers, plans = _t(
+        spark, root, "contracts", "contract_changes", "customers", "plans")
+    return M.merge_contract_changes(contracts, changes, customers, plans,
+                                    as_of=ts_lit(as_of))["contracts"]
+
+
+def calls_outside_after_contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    calls, contracts, changes, customers, plans = _t(
+        spark, root, "calls", "contracts", "contract_changes", "customers", "plans")
+    merged = M.merge_contract_changes(contracts, changes, customers, plans)
+    return M.calls_outside_after_merge(calls, contracts, merged)
+
+
+def delete_cascade_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return J.delete_cascade_job(spark, root, work_dir(spark, "delete_cascade_contracts"))
+
+
+def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    return J.delete_restrict_job(spark, root, work_dir(spark, "delete_restrict"))
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    return J.refresh_reports_job(spark, root, work_dir(spark, "refresh_reports"))
+
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    return load_tables_report(spark, root)
+
+
+def rebuild_dataset(spark: SparkSession, root: str) -> DataFrame:
+    target = work_dir(spark, "rebuild_dataset")
+    tables = _core(spark, root)
+    rebuild(tables, target)
+    return rebuild(tables, target)
+
+
+def write_clustered_calls(spark: SparkSession, root: str) -> DataFrame:
+    (calls,) = _t(spark, root, "calls")
+    path = work_dir(spark, "clustered_calls")
+    sinks.write_clustered_calls(calls, path)
+    return sinks.read_clustered_calls(spark, path)
+
+
+def write_clustered_contracts(spark: SparkSession, root: str) -> DataFrame:
+    (contracts,) = _t(spark, root, "contracts")
+    path = work_dir(spark, "clustered_contracts")
+    sinks.write_clustered_contracts(contracts, path)
+    return spark.read.schema(SCHEMAS["contracts"]).parquet(path)
