@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtone.functions.expressions import ts_lit
 from dialtone.operators import maintenance as M
 from dialtone.operators import reports as R
+from dialtone.operators import sketches as S
 from dialtone.operators import validation as V
 from dialtone.plans import jobs as J
 from dialtone.session import work_dir
@@ -276,3 +277,19 @@ def write_clustered_contracts(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "clustered_contracts")
     sinks.write_clustered_contracts(contracts, path)
     return spark.read.schema(SCHEMAS["contracts"]).parquet(path)
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_called_numbers(spark: SparkSession, root: str) -> DataFrame:
+    (calls,) = _t(spark, root, "calls")
+    return S.distinct_numbers_per_contract(calls)
+
+
+def approx_top_called_numbers(spark: SparkSession, root: str) -> DataFrame:
+    (calls,) = _t(spark, root, "calls")
+    return S.top_called_numbers_any_network(calls)
+
+
+def approx_duration_quantiles_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return S.duration_quantiles_by_plan(*_t(spark, root, "calls", "contracts"))
