@@ -5,6 +5,7 @@ default parameters.  These are the names a scheduler or notebook calls."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import ts_lit
 from dialtone.operators import maintenance as M
@@ -17,6 +18,7 @@ from dialtone.sources import sinks
 from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
 from dialtone.sources.sinks import rebuild_dataset as rebuild
 from dialtone.sources.tables import load_tables_report, read_table
+from dialtone.streaming import feed as ST
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -293,3 +295,46 @@ def approx_top_called_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_duration_quantiles_by_plan(spark: SparkSession, root: str) -> DataFrame:
     return S.duration_quantiles_by_plan(*_t(spark, root, "calls", "contracts"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _feed_source(root: str) -> str:
+    """The feed files under root (a glob, so a single file also streams)."""
+    return f"{root.rstrip('/')}/call_batch*.parquet"
+
+
+def stream_ingest_calls(spark: SparkSession, root: str) -> DataFrame:
+    calls, contracts = _t(spark, root, "calls", "contracts")
+    base = calls.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
+    out, ckpt = work_dir(spark, "stream_ingest"), work_dir(spark, "stream_ingest_ckpt")
+    ST.run(ST.ingest_calls(spark, _feed_source(root), contracts, base, out, ckpt))
+    return ST.ingested_calls(spark, out).select(*ST.ACCEPTED_COLUMNS)
+
+
+def stream_monthly_usage(spark: SparkSession, root: str) -> DataFrame:
+    (contracts,) = _t(spark, root, "contracts")
+    out, ckpt = work_dir(spark, "stream_usage"), work_dir(spark, "stream_usage_ckpt")
+    ST.run(ST.monthly_usage(spark, _feed_source(root), contracts, out, ckpt))
+    return ST.monthly_usage_result(spark, out)
+
+
+def stream_overage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    contracts, plans = _t(spark, root, "contracts", "plans")
+    out, ckpt = work_dir(spark, "stream_alerts"), work_dir(spark, "stream_alerts_ckpt")
+    ST.run(ST.overage_alerts(spark, _feed_source(root), contracts, plans, out, ckpt))
+    return ST.overage_alerts_result(spark, out)
+
+
+def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    (contracts,) = _t(spark, root, "contracts")
+    out, ckpt = work_dir(spark, "stream_quality"), work_dir(spark, "stream_quality_ckpt")
+    for q in ST.feed_quality(spark, _feed_source(root), contracts, out, ckpt):
+        ST.run(q)
+    return ST.feed_quality_result(spark, out)
+
+
+def stream_called_number_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = work_dir(spark, "stream_numbers"), work_dir(spark, "stream_numbers_ckpt")
+    ST.run(ST.called_number_counts(spark, _feed_source(root), out, ckpt))
+    return ST.called_number_counts_result(spark, out)
