@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.operators import maintenance as M
+from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import validation as V
 from dialtone.sources.schemas import CORE_TABLES
@@ -218,3 +219,16 @@ def refresh_reports_job(spark: SparkSession, root: str, out: str, year: int = 20
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def rekey_cascade_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Apply id renames; write the five tables with keys and references
+    rewritten, the accepted renames and the rejected ones with reasons."""
+    tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
+    (id_changes,) = _read(spark, root, "id_changes")
+    accepted, rejected, after = K.rekey_cascade(tables, id_changes)
+    write_table(accepted, out, "renames_applied")
+    write_table(rejected, out, "renames_rejected")
+    for name in CORE_TABLES:
+        write_table(after[name], out, name)
+    return read_table_any(spark, out, "renames_applied")

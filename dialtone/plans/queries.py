@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import ts_lit
 from dialtone.operators import maintenance as M
+from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import sketches as S
 from dialtone.operators import validation as V
@@ -338,3 +339,14 @@ def stream_called_number_counts(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = work_dir(spark, "stream_numbers"), work_dir(spark, "stream_numbers_ckpt")
     ST.run(ST.called_number_counts(spark, _feed_source(root), out, ckpt))
     return ST.called_number_counts_result(spark, out)
+
+
+# ---------------------------------------------------------------- renumbering
+
+def rekey_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return J.rekey_cascade_job(spark, root, work_dir(spark, "rekey_cascade"))
+
+
+def resolve_rekey_chains(spark: SparkSession, root: str) -> DataFrame:
+    (id_changes,) = _t(spark, root, "id_changes")
+    return K.resolve_chains(_core(spark, root), id_changes)

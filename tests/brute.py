@@ -102,3 +102,43 @@ def delete_outcomes(root: str) -> set[tuple]:
                 customers = [c for c in customers if c[0] != key]
         out.add((table, key, at, outcome))
     return out
+
+
+PARENT_CHILD = {"cities": ("customers", "city_id"), "customers": ("contracts", "customer_id"),
+                "plans": ("contracts", "plan_id"), "contracts": ("calls", "contract_id")}
+KEY = {"cities": "city_id", "plans": "plan_id", "customers": "customer_id", "contracts": "contract_id"}
+
+
+def renames(root: str):
+    """(accepted renames with child_rows, {(table, original): (final, hops)})."""
+    keys = {t: {r[KEY[t]] for r in rows(root, t)} for t in KEY}
+    counts = {}
+    for t, (child, col) in PARENT_CHILD.items():
+        c = {}
+        for r in rows(root, child):
+            c[r[col]] = c.get(r[col], 0) + 1
+        counts[t] = c
+    owner = {t: {k: k for k in keys[t]} for t in KEY}
+    hops = {}
+    changes = sorted({(r["changed_at"], r["table_name"], r["old_id"], r["new_id"])
+                      for r in rows(root, "id_changes")},
+                     key=lambda r: tuple(_nulls_first(v) for v in r))
+    accepted = set()
+    for at, t, old, new in changes:
+        if t not in KEY or old not in keys[t] or new in keys[t]:
+            continue
+        keys[t].discard(old)
+        keys[t].add(new)
+        moved = counts[t].pop(old, 0)
+        if moved:
+            counts[t][new] = counts[t].get(new, 0) + moved
+        orig = owner[t].pop(old)
+        owner[t][new] = orig
+        hops[(t, orig)] = hops.get((t, orig), 0) + 1
+        accepted.add((t, old, new, at, moved))
+    finals = {}
+    for t in KEY:
+        for cur, orig in owner[t].items():
+            if (t, orig) in hops:
+                finals[(t, orig)] = (cur, hops[(t, orig)])
+    return accepted, finals
