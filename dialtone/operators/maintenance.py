@@ -363,7 +363,8 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
     outcomes = out_ct.unionByName(out_cu).unionByName(out_pl).unionByName(out_ci).unionByName(other)
 
     def without(df: DataFrame, key: str, deleted: DataFrame) -> DataFrame:
-        return df.join(bounded_broadcast(deleted.select(F.col("key").alias(key))), key, "left_anti")
+        gone = bounded_broadcast(deleted.select(F.col("key").alias(key)))
+        return df.join(gone, key, "left_anti").select(*df.columns)
 
     after = dict(tables)
     after["contracts"] = without(contracts, "contract_id", del_ct)

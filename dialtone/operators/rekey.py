@@ -131,19 +131,36 @@ def rekey_cascade(tables: dict[str, DataFrame], id_changes: DataFrame
         "table_name", "old_id", "new_id", "changed_at", "child_rows")
     rejected = decisions.filter(~F.col("accepted")).select(
         "table_name", "old_id", "new_id", "changed_at", "reason")
-    moved = state.filter(F.col("cur") != F.col("v0"))
+    return accepted, rejected, apply_renames(tables, state)
+
+
+def id_mapping(state: DataFrame, table: str, keys_only: bool = False) -> DataFrame:
+    """(v0, cur) for values of ``table``'s ids that the renames moved."""
+    moved = state.filter((F.col("table_name") == table) & (F.col("cur") != F.col("v0")))
+    if keys_only:
+        moved = moved.filter("is_key")
+    return moved.select("v0", "cur")
+
+
+def remap(df: DataFrame, col: str, state: DataFrame, table: str, keys_only: bool = False) -> DataFrame:
+    """Rewrite column ``col`` of df, which holds ids of ``table``, through the renames."""
+    mapping = id_mapping(state, table, keys_only).select(
+        F.col("v0").alias(col), F.col("cur").alias("_new"))
+    return _rewrite(df, col, bounded_broadcast(mapping))
+
+
+def apply_renames(tables: dict[str, DataFrame], state: DataFrame) -> dict[str, DataFrame]:
+    """The tables with every renamed key and every reference rewritten.  The
+    mappings have one row per renamed id, so they are broadcast and the large
+    child tables are rewritten without a shuffle."""
     out = dict(tables)
     for parent, key in KEYS.items():
         if parent not in CHILD_OF:
             continue
-        mapping = moved.filter(F.col("table_name") == parent)
-        keys_map = bounded_broadcast(mapping.filter("is_key").select(
-            F.col("v0").alias(key), F.col("cur").alias("_new")))
-        out[parent] = _rewrite(out[parent], key, keys_map)
+        out[parent] = remap(out[parent], key, state, parent, keys_only=True)
         child, col = CHILD_OF[parent]
-        ref_map = bounded_broadcast(mapping.select(F.col("v0").alias(col), F.col("cur").alias("_new")))
-        out[child] = _rewrite(out[child], col, ref_map)
-    return accepted, rejected, out
+        out[child] = remap(out[child], col, state, parent)
+    return out
 
 
 def _rewrite(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:

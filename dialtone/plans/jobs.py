@@ -16,7 +16,7 @@ from dialtone.operators import maintenance as M
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import validation as V
-from dialtone.sources.schemas import CORE_TABLES
+from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
 from dialtone.sources.sinks import write_table
 from dialtone.sources.tables import read_table, table_path
 
@@ -232,3 +232,78 @@ def rekey_cascade_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     for name in CORE_TABLES:
         write_table(after[name], out, name)
     return read_table_any(spark, out, "renames_applied")
+
+
+def _stage(spark: SparkSession, tables: dict[str, DataFrame], out: str, step: str
+           ) -> dict[str, DataFrame]:
+    """Write the five tables of one step and read them back, which cuts the
+    lineage between steps and leaves each step's result in the shared folder."""
+    path = f"{out.rstrip('/')}/{step}"
+    for name in CORE_TABLES:
+        write_table(tables[name].select(*[f.name for f in SCHEMAS[name].fields]), path, name)
+    return {name: read_table(spark, path, name) for name in CORE_TABLES}
+
+
+def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Apply a day's change inputs to the five core tables in one job.
+
+    Steps, each written to ``<out>/<step>``: merge the contract change log
+    (removing the calls of deleted contracts), renumber ids (change inputs
+    that refer to renamed ids are rewritten too), carry out delete requests,
+    apply call edits, load the call feed with new ids; then validate the
+    result.  Rejected input of every step is written beside it.  Returns the
+    violation counts of the final tables.
+    """
+    out = out.rstrip("/")
+    tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
+    contract_changes, id_changes, deletes, call_changes, batch = _read(
+        spark, root, "contract_changes", "id_changes", "delete_requests", "call_changes",
+        "call_batch")
+
+    merged = M.merge_contract_changes(tables["contracts"], contract_changes,
+                                      tables["customers"], tables["plans"])
+    write_table(merged["rejected"], out, "contract_changes_quarantine")
+    step = dict(tables, contracts=merged["contracts"],
+                calls=M.delete_cascade_contracts(tables["calls"], merged["deleted"]))
+    step = _stage(spark, step, out, "merged")
+
+    decisions, state = K.decide_renames(step, id_changes)
+    write_table(decisions, out, "renames")
+    step = _stage(spark, K.apply_renames(step, state), out, "renumbered")
+    call_changes = K.remap(call_changes, "contract_id", state, "contracts")
+    batch = K.remap(batch, "contract_id", state, "contracts")
+    deletes = reduce_deletes(deletes, state)
+
+    outcomes, after = M.delete_restrict(step, deletes)
+    write_table(outcomes, out, "delete_outcomes")
+    step = _stage(spark, after, out, "deleted")
+
+    edited, rejected_edits = M.update_calls(step["calls"], step["contracts"], call_changes)
+    write_table(rejected_edits, out, "call_changes_quarantine")
+    step = _stage(spark, dict(step, calls=edited), out, "edited")
+
+    accepted, rejected_lines = M.append_calls(step["calls"], step["contracts"], batch)
+    write_table(rejected_lines, out, "call_batch_quarantine")
+    loaded = step["calls"].unionByName(accepted.select(*M.CALL_COLUMNS))
+    final = _stage(spark, dict(step, calls=loaded), out, "final")
+
+    violations = V.validate_tables(final)
+    write_table(violations, out, "violations")
+    summary = V.validation_summary(read_table_any(spark, out, "violations"))
+    write_table(summary, out, "validation_summary")
+    return read_table_any(spark, out, "validation_summary")
+
+
+def reduce_deletes(deletes: DataFrame, state: DataFrame) -> DataFrame:
+    """Delete requests with their keys rewritten through the renames of the
+    table they name."""
+    parts = []
+    for table in ("cities", "plans", "customers", "contracts"):
+        part = deletes.filter(F.col("table_name") == table)
+        parts.append(K.remap(part, "key", state, table, keys_only=True))
+    other = deletes.filter(~F.col("table_name").isin("cities", "plans", "customers", "contracts")
+                           | F.col("table_name").isNull())
+    result = other
+    for p in parts:
+        result = result.unionByName(p)
+    return result

@@ -350,3 +350,7 @@ def rekey_cascade(spark: SparkSession, root: str) -> DataFrame:
 def resolve_rekey_chains(spark: SparkSession, root: str) -> DataFrame:
     (id_changes,) = _t(spark, root, "id_changes")
     return K.resolve_chains(_core(spark, root), id_changes)
+
+
+def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return J.nightly_maintenance_job(spark, root, work_dir(spark, "nightly_maintenance"))
