@@ -118,7 +118,8 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, base_max_id,
-                 out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None):
+                 out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None,
+                 interval: str = "1 minute"):
     """Load accepted feed lines into ``<out>/calls_stream`` exactly once, with
     new consecutive call ids, and rejected lines into ``<out>/quarantine``.
 
@@ -141,7 +142,7 @@ def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, base_ma
         _overwrite_partition(mark, f"{out}/high_water", batch_id)
 
     stream = first_deliveries(read_feed(spark, source, files_per_trigger))
-    return _start(stream, checkpoint, handle, once=once)
+    return _start(stream, checkpoint, handle, once=once, interval=interval)
 
 
 def _high_water(spark: SparkSession, path: str, batch_id: int, base_max_id) -> int:
