@@ -30,6 +30,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return small
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df marked for broadcast if its size is within the bound, else df unchanged."""
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      materialize: bool = False) -> DataFrame:
+    """df marked for broadcast if its size is within the bound, else df unchanged.
+
+    With ``materialize=True`` a derived set is first written once with a
+    reliable checkpoint (to the shared checkpoint folder), so the size check
+    and the join that follows read the stored rows instead of recomputing
+    the plan that produced them."""
+    if materialize:
+        from dialtone.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -53,7 +53,7 @@ def clean_calls(calls: DataFrame, contracts: DataFrame) -> tuple[DataFrame, Data
     shared_ids = (distinct.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("call_id", F.lit(True).alias("_shared")))
     checked = feed_line_problems(distinct, contracts)
-    checked = checked.join(bounded_broadcast(shared_ids), "call_id", "left")
+    checked = checked.join(bounded_broadcast(shared_ids, materialize=True), "call_id", "left")
     reasons = F.transform("problems", lambda p: p.getField("reason"))
     reasons = F.when(F.col("call_id").isNull(), F.array_union(F.array(F.lit("not_null")), reasons)) \
         .otherwise(reasons)
@@ -168,7 +168,8 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
     new values), found with one aggregation."""
     edits = call_changes.distinct()
     edit_ids = edits.select("call_id").distinct()
-    existing = (calls.select("call_id").join(bounded_broadcast(edit_ids), "call_id", "left_semi")
+    existing = (calls.select("call_id").join(bounded_broadcast(edit_ids, materialize=True),
+                                             "call_id", "left_semi")
                 .distinct().withColumn("_exists", F.lit(True)))
     checked = feed_line_problems(edits, contracts).join(existing, "call_id", "left")
     reasons = F.transform("problems", lambda p: p.getField("reason"))
@@ -181,7 +182,7 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
     latest = good.groupBy("call_id").agg(
         F.max(F.struct("changed_at", *EDIT_VALUES)).alias("_w"))
     winners = latest.select("call_id", *[F.col(f"_w.{c}").alias(f"_new_{c}") for c in EDIT_VALUES])
-    edited = calls.join(bounded_broadcast(winners), "call_id", "left")
+    edited = calls.join(bounded_broadcast(winners, materialize=True), "call_id", "left")
     has_edit = F.col("_new_contract_id").isNotNull()
     result = edited.select(
         "call_id",
@@ -311,6 +312,8 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     reqs = reqs.withColumn("_free", F.coalesce("_exists", F.lit(False)) & free)
     first = (reqs.filter("_free").groupBy("key").agg(F.min("_pos").alias("_del"))
              .withColumnRenamed("key", "_k"))
+    checkpoint_root(requests.sparkSession)
+    first = first.checkpoint(eager=True)
     reqs = reqs.join(first, reqs["key"] == first["_k"], "left").drop("_k")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("not_found"))
                 .when(F.col("_del").isNotNull() & (F.col("_pos") == F.col("_del")), F.lit("deleted"))

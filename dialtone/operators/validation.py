@@ -124,21 +124,23 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def foreign_key_violations(tables: dict[str, DataFrame],
+                           links: tuple[tuple[str, str, str], ...] = LINKS) -> DataFrame:
     """(child_table, row_key, column_name, missing_id) for references to no parent.
 
     The distinct referenced ids are found first (map-side reduced), checked
     against the parent, and only child rows carrying a missing id are read
     out, so the child table is not shuffled when few ids are missing."""
     parts = []
-    for child, col, parent in LINKS:
+    for child, col, parent in links:
         if child not in tables or parent not in tables:
             continue
         refs = tables[child].select(F.col(col).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
         parent_ids = tables[parent].select(F.col(KEYS[parent]).alias("_id"))
         missing = refs.join(parent_ids, "_id", "left_anti")
-        rows = tables[child].join(bounded_broadcast(missing).withColumnRenamed("_id", col), col,
-                                  "left_semi")
+        rows = tables[child].join(
+            bounded_broadcast(missing, materialize=True).withColumnRenamed("_id", col), col,
+            "left_semi")
         parts.append(rows.select(F.lit(child).alias("child_table"),
                                  F.col(_first_column(child)).alias("row_key"),
                                  F.lit(col).alias("column_name"),
@@ -169,7 +171,7 @@ def attach_contract_status(events: DataFrame, contracts: DataFrame,
     Rows of contracts that are known and whose every event lies in period
     need no lookup; only suspect contracts are joined, broadcast when their
     number allows."""
-    suspects = bounded_broadcast(suspect_contracts(events, contracts, ts))
+    suspects = bounded_broadcast(suspect_contracts(events, contracts, ts), materialize=True)
     joined = events.join(suspects, "contract_id", "left")
     known = F.when(F.col("contract_id").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.coalesce(F.col("known"), F.lit(True)))
@@ -197,36 +199,59 @@ def customers_without_contract(customers: DataFrame, contracts: DataFrame) -> Da
     return customers.select("customer_id").join(holders, "customer_id", "left_anti")
 
 
+def _rule(rule: str, col: str, cond: Column) -> Column:
+    return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+
+
+def row_rule_violations(df: DataFrame, table: str, extra: list[Column] | None = None) -> DataFrame:
+    """Every rule that one row can break on its own, checked in a single
+    pass over the table: (table_name, row_key, rule, column_name)."""
+    checks = [_rule("not_null", c, F.col(c).isNull()) for c in required_columns(table)]
+    checks += [_rule("range", c, _range_condition(c, op, b))
+               for t, c, op, b in RANGE_RULES if t == table]
+    checks += [_rule("length", c, F.char_length(c) > limit)
+               for (t, c), limit in TEXT_LIMITS.items() if t == table]
+    if table == "contracts":
+        checks.append(_rule("date_order", "end_date", F.col("end_date") < F.col("start_date")))
+    if table == "customers":
+        allowed = [g.lower() for g in GENDERS]
+        checks.append(_rule("gender", "gender",
+                            F.col("gender").isNotNull() & ~F.lower("gender").isin(allowed)))
+    checks += extra or []
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return (df.select(F.col(_first_column(table)).alias("row_key"), F.explode(found).alias("v"))
+            .select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name"))
+
+
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Every rule over the five core tables as distinct
-    (table_name, row_key, rule, column_name) rows."""
-    def tagged(df: DataFrame, rule: str, table_col: str = "table_name") -> DataFrame:
-        return df.select(F.col(table_col).alias("table_name"), "row_key",
-                         F.lit(rule).alias("rule"), "column_name")
-
-    parts = [
-        tagged(not_null_violations(tables), "not_null"),
-        tagged(value_range_violations(tables), "range"),
-        tagged(text_length_violations(tables), "length"),
-        tagged(unique_violations(tables), "unique"),
-        tagged(foreign_key_violations(tables), "foreign_key", "child_table"),
-    ]
-    contracts, customers = tables["contracts"], tables["customers"]
-    parts.append(date_order_violations(contracts).select(
-        F.lit("contracts").alias("table_name"), F.col("contract_id").alias("row_key"),
-        F.lit("date_order").alias("rule"), F.lit("end_date").alias("column_name")))
-    parts.append(gender_violations(customers).select(
-        F.lit("customers").alias("table_name"), F.col("customer_id").alias("row_key"),
-        F.lit("gender").alias("rule"), F.lit("gender").alias("column_name")))
+    (table_name, row_key, rule, column_name) rows.
+
+    Row rules take one pass per table.  Calls are checked against their
+    contracts in the same pass, after the suspect contracts (unknown, or
+    with a call outside their period) have been found from per-contract
+    first and last call times.  Key uniqueness, name uniqueness and the other
+    links are grouped checks."""
+    parts = []
+    for t in ("cities", "plans", "customers", "contracts"):
+        parts.append(row_rule_violations(tables[t], t))
+    calls = attach_contract_status(tables["calls"], tables["contracts"])
+    parts.append(row_rule_violations(calls, "calls", extra=[
+        _rule("foreign_key", "contract_id", F.col("contract_known") == F.lit(False)),
+        F.when(F.col("period_violation").isNotNull(),
+               F.struct(F.col("period_violation").alias("rule"),
+                        F.lit("phone_datetime").alias("column_name")))]))
+    uniq = unique_violations(tables)
+    parts.append(uniq.select("table_name", "row_key", F.lit("unique").alias("rule"), "column_name"))
+    fks = foreign_key_violations(tables, tuple(l for l in LINKS if l[0] != "calls"))
+    parts.append(fks.select(F.col("child_table").alias("table_name"), "row_key",
+                            F.lit("foreign_key").alias("rule"), "column_name"))
     for t, key in KEYS.items():
         dup = (tables[t].filter(F.col(key).isNotNull()).groupBy(key).count()
                .filter(F.col("count") > 1))
         parts.append(dup.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"),
                                 F.lit("primary_key").alias("rule"),
                                 F.lit(key).alias("column_name")))
-    parts.append(call_period_violations(tables["calls"], contracts).select(
-        F.lit("calls").alias("table_name"), F.col("call_id").alias("row_key"),
-        F.col("violation").alias("rule"), F.lit("phone_datetime").alias("column_name")))
     return _union(parts).distinct()
 
 

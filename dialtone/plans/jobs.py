@@ -17,7 +17,7 @@ from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import validation as V
 from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
-from dialtone.sources.sinks import write_table
+from dialtone.sources.sinks import write_table, write_tables
 from dialtone.sources.tables import read_table, table_path
 
 MODES = ("quarantine", "fail")
@@ -150,9 +150,8 @@ def delete_restrict_job(spark: SparkSession, root: str, out: str, mode: str = "q
     outcomes, after = M.delete_restrict(tables, requests)
     if mode == "fail":
         _fail_if_any(outcomes.filter(F.col("outcome") == "blocked"), "delete_restrict")
-    write_table(outcomes, out, "delete_outcomes")
-    for name in CORE_TABLES:
-        write_table(after[name], out, name)
+    write_tables([(outcomes, out, "delete_outcomes")]
+                 + [(after[name], out, name) for name in CORE_TABLES])
     return read_table_any(spark, out, "delete_outcomes")
 
 
@@ -209,10 +208,9 @@ def refresh_reports_job(spark: SparkSession, root: str, out: str, year: int = 20
     ``<out>/<report>.parquet``, replacing the previous run's output.
     Returns (report, rows) read back from what was written."""
     tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
-    names = []
-    for name, df in report_set(tables, year).items():
-        write_table(df, out, name)
-        names.append(name)
+    reports = report_set(tables, year)
+    names = list(reports)
+    write_tables([(df, out, name) for name, df in reports.items()])
     counts = [read_table_any(spark, out, n).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("report"), "rows") for n in names]
     result = counts[0]
@@ -227,10 +225,8 @@ def rekey_cascade_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
     (id_changes,) = _read(spark, root, "id_changes")
     accepted, rejected, after = K.rekey_cascade(tables, id_changes)
-    write_table(accepted, out, "renames_applied")
-    write_table(rejected, out, "renames_rejected")
-    for name in CORE_TABLES:
-        write_table(after[name], out, name)
+    write_tables([(accepted, out, "renames_applied"), (rejected, out, "renames_rejected")]
+                 + [(after[name], out, name) for name in CORE_TABLES])
     return read_table_any(spark, out, "renames_applied")
 
 
@@ -239,8 +235,8 @@ def _stage(spark: SparkSession, tables: dict[str, DataFrame], out: str, step: st
     """Write the five tables of one step and read them back, which cuts the
     lineage between steps and leaves each step's result in the shared folder."""
     path = f"{out.rstrip('/')}/{step}"
-    for name in CORE_TABLES:
-        write_table(tables[name].select(*[f.name for f in SCHEMAS[name].fields]), path, name)
+    write_tables([(tables[name].select(*[f.name for f in SCHEMAS[name].fields]), path, name)
+                  for name in CORE_TABLES])
     return {name: read_table(spark, path, name) for name in CORE_TABLES}
 
 

@@ -262,10 +262,7 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_dataset(spark: SparkSession, root: str) -> DataFrame:
-    target = work_dir(spark, "rebuild_dataset")
-    tables = _core(spark, root)
-    rebuild(tables, target)
-    return rebuild(tables, target)
+    return rebuild(_core(spark, root), work_dir(spark, "rebuild_dataset"))
 
 
 def write_clustered_calls(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,20 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     return path
 
 
+def write_tables(items: list[tuple[DataFrame, str, str]], threads: int = 8) -> list[str]:
+    """Write several independent tables at once: (df, root, name) each.
+
+    Each write is its own Spark job; submitting them from a few driver
+    threads lets the scheduler run small jobs side by side instead of
+    leaving most cores idle between them."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(items) <= 1 or threads <= 1:
+        return [write_table(df, root, name) for df, root, name in items]
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(lambda it: write_table(*it), items))
+
+
 def rebuild_dataset(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write the five core tables to ``target`` under their declared schemas,
     parents before children, replacing earlier content of the same names,
