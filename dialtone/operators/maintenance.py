@@ -230,11 +230,14 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
     deleted_by_merge = last.filter(F.col("_w.is_d")).select("contract_id")
 
     base = contracts.select(*CONTRACT_COLUMNS)
-    merged = base.join(touched, "contract_id", "left_anti").unionByName(upserted)
-    deleted = deleted_by_merge.join(base.select("contract_id").distinct(), "contract_id", "left_semi")
+    touched_small = bounded_broadcast(touched, materialize=True)
+    merged = base.join(touched_small, "contract_id", "left_anti").unionByName(upserted)
+    # Existing ids are looked up only for the contracts the log touches.
+    base_ids = (base.select("contract_id").join(touched_small, "contract_id", "left_semi")
+                .distinct().withColumn("_in_base", F.lit(True)))
+    deleted = deleted_by_merge.join(base_ids.select("contract_id"), "contract_id", "left_semi")
 
     # Deletes of an id that did not exist at that moment are rejected.
-    base_ids = base.select("contract_id").distinct().withColumn("_in_base", F.lit(True))
     state = (effective.select("contract_id", _change_order().alias("_o"), is_d.alias("_is_d"))
              .withColumn("_prev_d", F.last("_is_d", ignorenulls=True).over(
                  Window.partitionBy("contract_id").orderBy("_o").rowsBetween(
@@ -257,7 +260,7 @@ def calls_outside_after_merge(calls: DataFrame, old_contracts: DataFrame,
     """Stored calls that the merge left outside their contract's period or
     without their contract: distinct (call_id, contract_id, phone_datetime,
     violation).  Calls already outside before the merge are not listed."""
-    changed = merge["changed"]
+    changed = bounded_broadcast(merge["changed"], materialize=True)
     old = old_contracts.select("contract_id", F.col("start_date").alias("_os"),
                                F.col("end_date").alias("_oe")).join(changed, "contract_id", "left_semi")
     new = merge["contracts"].select("contract_id", F.col("start_date").alias("_ns"),
@@ -302,7 +305,10 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     position of the rows referring to it and whether some referring row is
     never deleted.  A request is blocked while any referrer still exists."""
     reqs = requests.filter(F.col("table_name") == table).withColumn("_pos", _request_position())
-    ids = existing.select(F.col(KEYS[table]).alias("key")).distinct().withColumn("_exists", F.lit(True))
+    asked = bounded_broadcast(reqs.select("key").distinct(), materialize=True)
+    # Only the requested keys are looked up, so the table is scanned, not shuffled.
+    ids = (existing.select(F.col(KEYS[table]).alias("key")).join(asked, "key", "left_semi")
+           .distinct().withColumn("_exists", F.lit(True)))
     reqs = reqs.join(ids, "key", "left")
     if blockers is not None:
         reqs = reqs.join(blockers, "key", "left")
@@ -324,12 +330,13 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     return out, deleted_at
 
 
-def _blockers(children: DataFrame, ref_col: str, child_key: str, deleted_at: DataFrame | None
-              ) -> DataFrame:
-    """Per referenced key: latest deletion position among its referrers, and
-    whether some referrer is never deleted."""
-    refs = children.select(F.col(ref_col).alias("key"), F.col(child_key).alias("_ck")).filter(
-        F.col("key").isNotNull())
+def _blockers(children: DataFrame, ref_col: str, child_key: str, deleted_at: DataFrame | None,
+              asked: DataFrame) -> DataFrame:
+    """Per requested key: latest deletion position among the rows referring
+    to it, and whether some referrer is never deleted.  Children are first
+    narrowed to those referring to a requested key (a broadcast semi-join)."""
+    refs = (children.select(F.col(ref_col).alias("key"), F.col(child_key).alias("_ck"))
+            .join(asked, "key", "left_semi"))
     if deleted_at is not None:
         refs = refs.join(deleted_at.withColumnRenamed("key", "_ck"), "_ck", "left")
     else:
@@ -353,13 +360,21 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
     Returns (outcomes, tables after deleting)."""
     reqs = delete_requests.distinct()
     contracts, customers = tables["contracts"], tables["customers"]
+
+    def asked(table: str) -> DataFrame:
+        return bounded_broadcast(reqs.filter(F.col("table_name") == table)
+                                 .select("key").distinct(), materialize=True)
+
     out_ct, del_ct = _first_unblocked(reqs, "contracts", contracts, None)
     out_cu, del_cu = _first_unblocked(
-        reqs, "customers", customers, _blockers(contracts, "customer_id", "contract_id", del_ct))
+        reqs, "customers", customers,
+        _blockers(contracts, "customer_id", "contract_id", del_ct, asked("customers")))
     out_pl, del_pl = _first_unblocked(
-        reqs, "plans", tables["plans"], _blockers(contracts, "plan_id", "contract_id", del_ct))
+        reqs, "plans", tables["plans"],
+        _blockers(contracts, "plan_id", "contract_id", del_ct, asked("plans")))
     out_ci, del_ci = _first_unblocked(
-        reqs, "cities", tables["cities"], _blockers(customers, "city_id", "customer_id", del_cu))
+        reqs, "cities", tables["cities"],
+        _blockers(customers, "city_id", "customer_id", del_cu, asked("cities")))
     known = ["contracts", "customers", "plans", "cities"]
     other = (reqs.filter(~F.col("table_name").isin(known) | F.col("table_name").isNull())
              .select("table_name", "key", "requested_at", F.lit("not_found").alias("outcome")))

@@ -49,8 +49,9 @@ def _initial_state(tables: dict[str, DataFrame], renames: DataFrame) -> DataFram
         if table not in CHILD_OF:
             continue
         ids = named.filter(F.col("table_name") == table)
-        keys = (tables[table].select(F.col(key).alias("v0")).distinct()
-                .join(ids.select("v0"), "v0", "left_semi").withColumn("is_key", F.lit(True)))
+        keys = (tables[table].select(F.col(key).alias("v0"))
+                .join(bounded_broadcast(ids.select("v0")), "v0", "left_semi").distinct()
+                .withColumn("is_key", F.lit(True)))
         child, col = CHILD_OF[table]
         counts = (tables[child].select(F.col(col).alias("v0"))
                   .join(bounded_broadcast(ids.select("v0")), "v0", "left_semi")
