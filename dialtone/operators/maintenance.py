@@ -131,7 +131,7 @@ def split_feed(call_batch: DataFrame, contracts: DataFrame) -> tuple[DataFrame,
 
     rejected carries 'reasons', an array of every failed rule."""
     lines = call_batch.dropDuplicates(["batch_line"])
-    checked = feed_line_problems(lines, contracts)
+    checked = feed_line_problems(lines, contracts, narrow=True)
     reasons = F.transform("problems", lambda p: p.getField("reason"))
     checked = checked.withColumn("reasons", F.array_distinct(reasons)).drop(
         "problems", "contract_known", "period_violation")
@@ -171,7 +171,7 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
     existing = (calls.select("call_id").join(bounded_broadcast(edit_ids, materialize=True),
                                              "call_id", "left_semi")
                 .distinct().withColumn("_exists", F.lit(True)))
-    checked = feed_line_problems(edits, contracts).join(existing, "call_id", "left")
+    checked = feed_line_problems(edits, contracts, narrow=True).join(existing, "call_id", "left")
     reasons = F.transform("problems", lambda p: p.getField("reason"))
     reasons = F.when(F.col("_exists").isNull(), F.array_union(F.array(F.lit("unknown_call")), reasons)) \
         .otherwise(reasons)

@@ -148,11 +148,28 @@ def foreign_key_violations(tables: dict[str, DataFrame],
     return _union(parts).distinct()
 
 
-def suspect_contracts(events: DataFrame, contracts: DataFrame, ts: str = "phone_datetime") -> DataFrame:
+def narrow_to_keys(dim: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """dim reduced to the keys that events name, by a broadcast semi-join.
+
+    Meant for events much smaller than dim (a feed, a change log, a
+    micro-batch): the distinct keys are materialised once, and when they fit
+    the broadcast bound dim is filtered while it is scanned instead of being
+    shuffled.  Above the bound the semi-join is left to the planner."""
+    keys = events.select(key).filter(F.col(key).isNotNull()).distinct()
+    return dim.join(bounded_broadcast(keys, materialize=True), key, "left_semi")
+
+
+def suspect_contracts(events: DataFrame, contracts: DataFrame, ts: str = "phone_datetime",
+                      narrow: bool = False) -> DataFrame:
     """Contracts named by events that are unknown, or that have an event
-    outside their period: (contract_id, known, start_date, end_date)."""
+    outside their period: (contract_id, known, start_date, end_date).
+
+    ``narrow=True`` first cuts contracts down to the ids the events name;
+    use it when the events are far fewer than the contracts."""
     span = (events.filter(F.col("contract_id").isNotNull())
             .groupBy("contract_id").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last")))
+    if narrow:
+        contracts = narrow_to_keys(contracts, events, "contract_id")
     periods = contracts.select("contract_id", "start_date", "end_date", F.lit(True).alias("known"))
     joined = span.join(periods, "contract_id", "left")
     suspect = (F.col("known").isNull()
@@ -164,14 +181,14 @@ def suspect_contracts(events: DataFrame, contracts: DataFrame, ts: str = "phone_
 
 
 def attach_contract_status(events: DataFrame, contracts: DataFrame,
-                           ts: str = "phone_datetime") -> DataFrame:
+                           ts: str = "phone_datetime", narrow: bool = False) -> DataFrame:
     """events plus 'contract_known' (NULL when contract_id is NULL) and
     'period_violation' ('before_start', 'after_end' or NULL).
 
     Rows of contracts that are known and whose every event lies in period
     need no lookup; only suspect contracts are joined, broadcast when their
     number allows."""
-    suspects = bounded_broadcast(suspect_contracts(events, contracts, ts), materialize=True)
+    suspects = bounded_broadcast(suspect_contracts(events, contracts, ts, narrow), materialize=True)
     joined = events.join(suspects, "contract_id", "left")
     known = F.when(F.col("contract_id").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.coalesce(F.col("known"), F.lit(True)))
@@ -264,7 +281,8 @@ def validation_summary(violations: DataFrame) -> DataFrame:
 FEED_FIELDS = ("contract_id", "phone_datetime", "called_phone", "duration")
 
 
-def feed_line_problems(lines: DataFrame, contracts: DataFrame, phone_limit: int = 20) -> DataFrame:
+def feed_line_problems(lines: DataFrame, contracts: DataFrame, phone_limit: int = 20,
+                       narrow: bool = False) -> DataFrame:
     """(reason, column_name) problems of each call line, as an array column
     'problems' of structs; an empty array means the line is acceptable.
 
@@ -272,8 +290,9 @@ def feed_line_problems(lines: DataFrame, contracts: DataFrame, phone_limit: int
     called_phone longer than ``phone_limit`` characters (length); unknown
     contract (foreign_key); call time outside the contract's period
     (before_start / after_end).  A NULL value gives only not_null.
+    ``narrow=True`` suits lines far fewer than the contracts (feeds, edits).
     """
-    status = attach_contract_status(lines, contracts)
+    status = attach_contract_status(lines, contracts, narrow=narrow)
 
     def problem(cond: Column, reason: str, col: str) -> Column:
         return F.when(cond, F.struct(F.lit(reason).alias("reason"), F.lit(col).alias("column_name")))
@@ -299,7 +318,7 @@ def validate_call_batch(call_batch: DataFrame, contracts: DataFrame) -> DataFram
     """(batch_line, reason, column_name) for every problem of every feed line;
     a line delivered twice is checked once."""
     lines = call_batch.dropDuplicates(["batch_line"])
-    checked = feed_line_problems(lines, contracts)
+    checked = feed_line_problems(lines, contracts, narrow=True)
     return (checked.select("batch_line", F.explode("problems").alias("p"))
             .select("batch_line", "p.reason", "p.column_name").distinct())
 

@@ -79,9 +79,10 @@ def main(argv: list[str] | None = None) -> None:
 
         calls = read_table(spark, args.root, "calls")
         contracts = read_table(spark, args.root, "contracts")
+        plans = read_table(spark, args.root, "plans")
         base = calls.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
         ckpt = args.checkpoint or work_dir(spark, "stream-ingest-checkpoint")
-        query = ST.ingest_calls(spark, args.source, contracts, base, args.out, ckpt,
+        query = ST.ingest_calls(spark, args.source, contracts, plans, base, args.out, ckpt,
                                 once=False, interval=args.interval)
         query.awaitTermination()
 

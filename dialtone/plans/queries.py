@@ -302,39 +302,45 @@ def _feed_source(root: str) -> str:
     return f"{root.rstrip('/')}/call_batch*.parquet"
 
 
-def stream_ingest_calls(spark: SparkSession, root: str) -> DataFrame:
-    calls, contracts = _t(spark, root, "calls", "contracts")
+def _ingest(spark: SparkSession, root: str) -> str:
+    """Run the feed ingest over the whole feed at root; returns its output folder."""
+    calls, contracts, plans = _t(spark, root, "calls", "contracts", "plans")
     base = calls.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
     out, ckpt = work_dir(spark, "stream_ingest"), work_dir(spark, "stream_ingest_ckpt")
-    ST.run(ST.ingest_calls(spark, _feed_source(root), contracts, base, out, ckpt))
-    return ST.ingested_calls(spark, out).select(*ST.ACCEPTED_COLUMNS)
+    ST.run(ST.ingest_calls(spark, _feed_source(root), contracts, plans, base, out, ckpt))
+    return out
+
+
+def stream_ingest_calls(spark: SparkSession, root: str) -> DataFrame:
+    return ST.ingested_calls(spark, _ingest(spark, root)).select(*ST.ACCEPTED_COLUMNS)
 
 
 def stream_monthly_usage(spark: SparkSession, root: str) -> DataFrame:
-    (contracts,) = _t(spark, root, "contracts")
+    lines = ST.lines_path(_ingest(spark, root))
     out, ckpt = work_dir(spark, "stream_usage"), work_dir(spark, "stream_usage_ckpt")
-    ST.run(ST.monthly_usage(spark, _feed_source(root), contracts, out, ckpt))
+    ST.run(ST.monthly_usage(spark, lines, out, ckpt))
     return ST.monthly_usage_result(spark, out)
 
 
 def stream_overage_alerts(spark: SparkSession, root: str) -> DataFrame:
-    contracts, plans = _t(spark, root, "contracts", "plans")
+    lines = ST.lines_path(_ingest(spark, root))
     out, ckpt = work_dir(spark, "stream_alerts"), work_dir(spark, "stream_alerts_ckpt")
-    ST.run(ST.overage_alerts(spark, _feed_source(root), contracts, plans, out, ckpt))
+    ST.run(ST.overage_alerts(spark, lines, out, ckpt))
     return ST.overage_alerts_result(spark, out)
 
 
 def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
-    (contracts,) = _t(spark, root, "contracts")
+    lines = ST.lines_path(_ingest(spark, root))
     out, ckpt = work_dir(spark, "stream_quality"), work_dir(spark, "stream_quality_ckpt")
-    for q in ST.feed_quality(spark, _feed_source(root), contracts, out, ckpt):
+    for q in ST.feed_quality(spark, _feed_source(root), lines, out, ckpt):
         ST.run(q)
     return ST.feed_quality_result(spark, out)
 
 
 def stream_called_number_counts(spark: SparkSession, root: str) -> DataFrame:
+    lines = ST.lines_path(_ingest(spark, root))
     out, ckpt = work_dir(spark, "stream_numbers"), work_dir(spark, "stream_numbers_ckpt")
-    ST.run(ST.called_number_counts(spark, _feed_source(root), out, ckpt))
+    ST.run(ST.called_number_counts(spark, lines, out, ckpt))
     return ST.called_number_counts_result(spark, out)
 
 

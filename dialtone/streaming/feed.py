@@ -8,6 +8,13 @@ arrival time has moved past the redelivery horizon, so state stays bounded.
 Event time (the call time) is never used to drop lines, so calls that arrive
 late still count in their own month.
 
+The feed is checked once, by the ingest job: each micro-batch's first
+deliveries are judged against the contracts named in that batch only (a
+broadcast semi-join narrows the contracts table while it is scanned, so it
+is never shuffled per batch) and written, with their outcome and the plan's
+free seconds, to a ``lines`` folder.  The running totals, alerts and counts
+stream from that folder, so they need no join with a large static table.
+
 Every job writes through ``foreachBatch`` into folders partitioned by the
 micro-batch id, overwriting that partition only: a micro-batch replayed after
 a crash rewrites its own output instead of adding it twice, and the
@@ -22,14 +29,15 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dialtone.functions.expressions import period_end, period_start
 from dialtone.functions.joins import bounded_broadcast
-from dialtone.operators.maintenance import consecutive_ids, split_feed
+from dialtone.operators.maintenance import consecutive_ids
+from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
+from dialtone.session import checkpoint_root
 from dialtone.sources.schemas import SCHEMAS
 
 # Functions run by Python workers travel by value, so executors need not
@@ -58,27 +66,29 @@ def first_deliveries(feed: DataFrame, horizon: str = REDELIVERY_HORIZON) -> Data
             .dropDuplicatesWithinWatermark(["batch_line"]))
 
 
-def _periods(contracts: DataFrame) -> DataFrame:
-    return contracts.select("contract_id", F.col("start_date").alias("_start"),
-                            F.col("end_date").alias("_end"), F.lit(True).alias("_known"))
+LINE_SCHEMA = T.StructType(
+    list(SCHEMAS["call_batch"].fields)
+    + [T.StructField("outcome", T.StringType()), T.StructField("allowance_seconds", T.LongType()),
+       T.StructField("batch_id", T.LongType())])
 
 
-def line_outcome(lines: DataFrame, contracts: DataFrame, phone_limit: int = 20) -> DataFrame:
-    """lines plus 'outcome': the first failing rule in the order not_null,
-    range, length, foreign_key, before_start, after_end, else 'accepted'.
-    Works on streams (a stream-static join) and on batches."""
-    joined = lines.join(bounded_broadcast(_periods(contracts)), "contract_id", "left")
-    ts = F.col("phone_datetime")
-    nulls = F.col("contract_id").isNull() | ts.isNull() | F.col("called_phone").isNull() \
-        | F.col("duration").isNull()
-    outcome = (F.when(nulls, F.lit("not_null"))
-                .when(F.col("duration") <= 0, F.lit("range"))
-                .when(F.char_length("called_phone") > phone_limit, F.lit("length"))
-                .when(F.col("_known").isNull(), F.lit("foreign_key"))
-                .when(ts < period_start("_start"), F.lit("before_start"))
-                .when(ts >= period_end("_end"), F.lit("after_end"))
-                .otherwise(F.lit("accepted")))
-    return joined.withColumn("outcome", outcome).drop("_start", "_end", "_known")
+def judge_lines(lines: DataFrame, contracts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Feed lines plus 'outcome' (the first failing rule in the order
+    not_null, range, length, foreign_key, before_start, after_end, else
+    'accepted'), 'reasons' (every failing rule) and 'allowance_seconds'
+    (the plan's free seconds, NULL when unknown).  Contracts are narrowed to
+    the ids these lines name before any join."""
+    checked = feed_line_problems(lines, contracts, narrow=True)
+    plan_of = bounded_broadcast(
+        narrow_to_keys(contracts, lines, "contract_id").select("contract_id", "plan_id"),
+        materialize=True)
+    allowance = bounded_broadcast(plans.select(
+        "plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
+    reasons = F.array_distinct(F.transform("problems", lambda p: p.getField("reason")))
+    return (checked.join(plan_of, "contract_id", "left").join(allowance, "plan_id", "left")
+            .withColumn("outcome", F.coalesce(first_problem(F.col("problems")), F.lit("accepted")))
+            .withColumn("reasons", reasons)
+            .drop("problems", "contract_known", "period_violation", "plan_id"))
 
 
 def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -117,11 +127,13 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, base_max_id,
-                 out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None,
-                 interval: str = "1 minute"):
+def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, plans: DataFrame,
+                 base_max_id, out: str, checkpoint: str, once: bool = True,
+                 files_per_trigger: int | None = None, interval: str = "1 minute"):
     """Load accepted feed lines into ``<out>/calls_stream`` exactly once, with
-    new consecutive call ids, and rejected lines into ``<out>/quarantine``.
+    new consecutive call ids; rejected lines with reasons into
+    ``<out>/quarantine``; every first delivery with its outcome into
+    ``<out>/lines`` for the downstream streams.
 
     Ids continue from the high-water mark stored by the previous micro-batch
     (``<out>/high_water``), starting after ``base_max_id``; a replayed batch
@@ -130,14 +142,17 @@ def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, base_ma
     out = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_feed(batch.drop("received_at", "arrival"), contracts)
+        checkpoint_root(spark)
+        judged = judge_lines(batch.drop("arrival"), contracts, plans).checkpoint(eager=True)
+        _overwrite_partition(judged.drop("reasons"), f"{out}/lines", batch_id)
         start = _high_water(spark, f"{out}/high_water", batch_id, base_max_id)
+        accepted = judged.filter(F.col("outcome") == "accepted")
         numbered = consecutive_ids(accepted, "batch_line", start, id_col="call_id")
         numbered = numbered.select("call_id", *ACCEPTED_COLUMNS)
         _overwrite_partition(numbered, f"{out}/calls_stream", batch_id)
-        _overwrite_partition(rejected, f"{out}/quarantine", batch_id)
-        written = spark.read.parquet(f"{out}/calls_stream").filter(F.col("batch_id") == batch_id)
-        top = written.agg(F.max("call_id")).first()[0]
+        _overwrite_partition(judged.filter(F.col("outcome") != "accepted")
+                             .drop("outcome", "allowance_seconds"), f"{out}/quarantine", batch_id)
+        top = numbered.agg(F.max("call_id")).first()[0]
         mark = spark.createDataFrame([(int(top) if top is not None else int(start),)], "high_water long")
         _overwrite_partition(mark, f"{out}/high_water", batch_id)
 
@@ -158,14 +173,26 @@ def ingested_calls(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out.rstrip('/')}/calls_stream").drop("batch_id")
 
 
+def lines_path(out: str) -> str:
+    """Folder of judged first deliveries written by ingest_calls."""
+    return f"{out.rstrip('/')}/lines"
+
+
+def read_lines(spark: SparkSession, lines: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The judged lines as a stream."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(lines)
+
+
 # ---------------------------------------------------------------- running totals
 
-def monthly_usage(spark: SparkSession, source: str, contracts: DataFrame, out: str,
-                  checkpoint: str, once: bool = True, files_per_trigger: int | None = None):
+def monthly_usage(spark: SparkSession, lines: str, out: str, checkpoint: str,
+                  once: bool = True, files_per_trigger: int | None = None):
     """Running call count and seconds per contract and calendar month of the
     call, over accepted lines; late calls update their own month."""
-    lines = line_outcome(first_deliveries(read_feed(spark, source, files_per_trigger)), contracts)
-    usage = (lines.filter(F.col("outcome") == "accepted")
+    usage = (read_lines(spark, lines, files_per_trigger).filter(F.col("outcome") == "accepted")
              .groupBy("contract_id", F.year("phone_datetime").alias("year"),
                       F.month("phone_datetime").alias("month"))
              .agg(F.count(F.lit(1)).alias("call_count"), F.sum("duration").alias("total_duration")))
@@ -182,11 +209,11 @@ def monthly_usage_result(spark: SparkSession, out: str) -> DataFrame:
                        F.col("call_count").cast("long"), F.col("total_duration").cast("long"))
 
 
-def called_number_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
+def called_number_counts(spark: SparkSession, lines: str, out: str, checkpoint: str,
                          once: bool = True, files_per_trigger: int | None = None):
-    """Running count of distinct lines per called number and call day."""
-    lines = first_deliveries(read_feed(spark, source, files_per_trigger))
-    counts = (lines.filter(F.col("called_phone").isNotNull() & F.col("phone_datetime").isNotNull())
+    """Running count of distinct lines per called number (as stored) and call day."""
+    counts = (read_lines(spark, lines, files_per_trigger)
+              .filter(F.col("called_phone").isNotNull() & F.col("phone_datetime").isNotNull())
               .groupBy("called_phone", F.to_date("phone_datetime").alias("day"))
               .agg(F.count(F.lit(1)).alias("calls")))
 
@@ -201,19 +228,20 @@ def called_number_counts_result(spark: SparkSession, out: str) -> DataFrame:
         "called_phone", "day", F.col("calls").cast("long"))
 
 
-def feed_quality(spark: SparkSession, source: str, contracts: DataFrame, out: str,
-                 checkpoint: str, once: bool = True, files_per_trigger: int | None = None):
-    """Lines received per arrival hour, and first deliveries per hour and
-    outcome.  Repeated deliveries are received lines minus first deliveries
-    of the same hour (copies share their arrival time)."""
-    feed = read_feed(spark, source, files_per_trigger)
-    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour")
-    received = (feed.groupBy(hour).agg(F.count(F.lit(1)).alias("lines"))
-                .withColumn("outcome", F.lit("received")))
-    firsts = (line_outcome(first_deliveries(feed), contracts)
-              .groupBy(F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour"),
-                       "outcome")
-              .agg(F.count(F.lit(1)).alias("lines")))
+def _hour(col: str):
+    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz").alias("hour")
+
+
+def feed_quality(spark: SparkSession, source: str, lines: str, out: str, checkpoint: str,
+                 once: bool = True, files_per_trigger: int | None = None):
+    """Lines received per arrival hour (from the raw feed, copies included),
+    and first deliveries per hour and outcome (from the judged lines).
+    Repeated deliveries are received lines minus first deliveries of the
+    same hour, since copies share their arrival time."""
+    received = (read_feed(spark, source, files_per_trigger).groupBy(_hour("received_at"))
+                .agg(F.count(F.lit(1)).alias("lines")).withColumn("outcome", F.lit("received")))
+    firsts = (read_lines(spark, lines, files_per_trigger)
+              .groupBy(_hour("received_at"), "outcome").agg(F.count(F.lit(1)).alias("lines")))
     out = out.rstrip("/")
 
     def received_handler(batch: DataFrame, batch_id: int) -> None:
@@ -272,21 +300,18 @@ def _alert_step(key, frames, state):
     yield pd.DataFrame(emitted, columns=[f.name for f in ALERT_SCHEMA.fields])
 
 
-def overage_alerts(spark: SparkSession, source: str, contracts: DataFrame, plans: DataFrame,
-                   out: str, checkpoint: str, once: bool = True,
-                   files_per_trigger: int | None = None):
+def overage_alerts(spark: SparkSession, lines: str, out: str, checkpoint: str,
+                   once: bool = True):
     """One alert per contract and calendar month, raised by the accepted line
     after which the month's running seconds first exceed the plan's free
-    minutes.  Lines of a plan that is unknown or has no minutes never alert."""
-    lines = line_outcome(first_deliveries(read_feed(spark, source, files_per_trigger)), contracts)
-    allowance = bounded_broadcast(
-        contracts.select("contract_id", "plan_id")
-        .join(bounded_broadcast(plans.filter(F.col("minutes").isNotNull())
-                                .select("plan_id", (F.col("minutes").cast("long") * 60)
-                                        .alias("allowance_seconds"))), "plan_id")
-        .select("contract_id", "allowance_seconds"))
-    accepted = (lines.filter(F.col("outcome") == "accepted")
-                .join(allowance, "contract_id")
+    minutes.  Lines of a plan that is unknown or has no minutes never alert.
+
+    Arrival order matters here, so every trigger takes all judged-line files
+    present: each ingest micro-batch lands as one partition folder moved into
+    place at commit, so a trigger sees whole ingest batches, and lines are
+    sorted by arrival inside each group."""
+    accepted = (read_lines(spark, lines)
+                .filter((F.col("outcome") == "accepted") & F.col("allowance_seconds").isNotNull())
                 .select("contract_id", F.year("phone_datetime").alias("year"),
                         F.month("phone_datetime").alias("month"), "batch_line", "received_at",
                         "duration", "allowance_seconds"))

@@ -39,17 +39,19 @@ def test_restart_gives_same_final_rows(spark, tmp_path, job):
     plans = read_table(spark, root, "plans")
     calls = read_table(spark, root, "calls")
 
+    ingest_out, ingest_ckpt = str(tmp_path / "ingest"), str(tmp_path / "ingest_ckpt")
+    lines = ST.lines_path(ingest_out)
+    base = calls.agg({"call_id": "max"}).first()[0]
+
     def run_once():
-        if job == "ingest":
-            base = calls.agg({"call_id": "max"}).first()[0]
-            q = ST.ingest_calls(spark, str(landing), contracts, base, out, ckpt, files_per_trigger=1)
-        elif job == "usage":
-            q = ST.monthly_usage(spark, str(landing), contracts, out, ckpt, files_per_trigger=1)
+        ST.run(ST.ingest_calls(spark, str(landing), contracts, plans, base, ingest_out,
+                               ingest_ckpt, files_per_trigger=1))
+        if job == "usage":
+            ST.run(ST.monthly_usage(spark, lines, out, ckpt, files_per_trigger=1))
         elif job == "alerts":
-            q = ST.overage_alerts(spark, str(landing), contracts, plans, out, ckpt, files_per_trigger=1)
-        else:
-            q = ST.called_number_counts(spark, str(landing), out, ckpt, files_per_trigger=1)
-        ST.run(q)
+            ST.run(ST.overage_alerts(spark, lines, out, ckpt))
+        elif job == "numbers":
+            ST.run(ST.called_number_counts(spark, lines, out, ckpt, files_per_trigger=1))
 
     for i, f in enumerate(files):
         os.link(f, landing / os.path.basename(f))
@@ -57,10 +59,10 @@ def test_restart_gives_same_final_rows(spark, tmp_path, job):
             run_once()
 
     if job == "ingest":
-        got = ST.ingested_calls(spark, out).select(*ST.ACCEPTED_COLUMNS)
+        got = ST.ingested_calls(spark, ingest_out).select(*ST.ACCEPTED_COLUMNS)
         name = "stream_ingest_calls"
-        ids = [r.call_id for r in ST.ingested_calls(spark, out).collect()]
-        assert len(ids) == len(set(ids))
+        ids = sorted(r.call_id for r in ST.ingested_calls(spark, ingest_out).collect())
+        assert ids == list(range(base + 1, base + 1 + len(ids)))
     elif job == "usage":
         got, name = ST.monthly_usage_result(spark, out), "stream_monthly_usage"
     elif job == "alerts":
