@@ -117,7 +117,10 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[t].filter(F.col(c).isNotNull())
         df = df.withColumn("_k", fold_text(F.col(c)) if folded else F.col(c))
         shared = df.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        parts.append(df.join(shared.select("_k"), "_k", "left_semi")
+        # Shared values are few; broadcasting them keeps a value held by many
+        # rows from landing in a single join task.
+        parts.append(df.join(bounded_broadcast(shared.select("_k"), materialize=True), "_k",
+                             "left_semi")
                      .select(F.lit(t).alias("table_name"),
                              F.col(_first_column(t)).alias("row_key"),
                              F.lit(c).alias("column_name"), F.col(c).alias("value")))
