@@ -81,9 +81,10 @@ def fill_defaults(plans: DataFrame, defaults: dict[str, int] = PLAN_DEFAULTS) ->
 
 # ---------------------------------------------------------------- ids
 
-def consecutive_ids(df: DataFrame, order_col: str, start_after: Column | int,
+def consecutive_ids(df: DataFrame, order_col: str | list[str], start_after: Column | int,
                     id_col: str = "new_id", partitions: int | None = None) -> DataFrame:
-    """Number the rows 1, 2, ... in ascending ``order_col`` (distinct values),
+    """Number the rows 1, 2, ... in ascending ``order_col`` (one column or a
+    list; the values should be distinct for the numbering to be repeatable),
     offset by ``start_after``, without gaps and independent of how the input
     is partitioned.
 
@@ -96,7 +97,8 @@ def consecutive_ids(df: DataFrame, order_col: str, start_after: Column | int,
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    laid = (df.repartitionByRange(n, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
             .withColumn("_m", F.monotonically_increasing_id()))
     laid = laid.checkpoint(eager=True)
     pid = F.shiftright(F.col("_m"), 33)
@@ -391,3 +393,81 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
     after["cities"] = without(tables["cities"], "city_id", del_ci)
     after["calls"] = without(tables["calls"], "contract_id", del_ct)
     return outcomes, after
+
+
+# ---------------------------------------------------------------- generic insert
+
+def _narrow_column(existing: DataFrame, col: str, batch_values: DataFrame) -> DataFrame:
+    """Distinct values of ``col`` in existing that the batch also holds,
+    found with a broadcast semi-join so existing is scanned, not shuffled."""
+    return (existing.select(col).join(bounded_broadcast(batch_values.distinct(), materialize=True),
+                                      col, "left_semi").distinct())
+
+
+def append_rows(tables: dict[str, DataFrame], table: str, batch: DataFrame,
+                order_by: list[str] | None = None, on_violation: str = "quarantine"
+                ) -> tuple[DataFrame, DataFrame]:
+    """Insert a batch of rows into one of the five core tables by column name.
+
+    Omitted allowance columns get their defaults; when the key column is
+    absent, ids are assigned consecutively after the largest existing key in
+    ``order_by`` order.  Every rule is then checked: the row rules, links to
+    parent tables, uniqueness of the key and of unique names against the
+    existing rows and within the batch, and for calls the contract period.
+    Returns (the table with the accepted rows appended, rejected rows with
+    'reasons').  With ``on_violation="fail"`` any rejected row raises
+    before anything is returned.
+    """
+    from dialtone.operators.validation import (
+        attach_contract_status, row_rule_checks, unique_key_column)
+    from dialtone.sources.schemas import LINKS, UNIQUE_COLUMNS
+
+    key = KEYS[table]
+    existing = tables[table]
+    if table == "plans":
+        batch = fill_defaults(batch)
+    if key not in batch.columns:
+        if not order_by:
+            raise ValueError(f"{table}: give order_by to number rows without {key}")
+        start = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
+        batch = consecutive_ids(batch, order_by, start, id_col=key)
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
+
+    checks = row_rule_checks(table)
+    # Links to parent tables.
+    for child, col, parent in LINKS:
+        if child != table:
+            continue
+        found = _narrow_column(tables[parent].select(F.col(KEYS[parent]).alias(col)), col,
+                               batch.select(col).filter(F.col(col).isNotNull()))
+        flag = f"_has_{col}"
+        batch = batch.join(found.withColumn(flag, F.lit(True)), col, "left")
+        checks.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(),
+                             F.struct(F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"))))
+    # Key and unique names, against existing rows and within the batch.
+    unique = [(key, False)] + [(c, folded) for t, c, folded in UNIQUE_COLUMNS if t == table]
+    for col, folded in unique:
+        k = f"_u_{col}"
+        batch = batch.withColumn(k, unique_key_column(col, folded))
+        taken = _narrow_column(existing.select(unique_key_column(col, folded).alias(k)), k,
+                               batch.select(k).filter(F.col(k).isNotNull()))
+        repeated = (batch.groupBy(k).agg(F.count(F.lit(1)).alias("_n"))
+                    .filter((F.col("_n") > 1) & F.col(k).isNotNull()).select(k))
+        clash = taken.unionByName(repeated).distinct().withColumn(f"{k}_clash", F.lit(True))
+        batch = batch.join(bounded_broadcast(clash, materialize=True), k, "left")
+        rule = "primary_key" if col == key else "unique"
+        checks.append(F.when(F.col(f"{k}_clash").isNotNull(),
+                             F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))))
+    if table == "calls":
+        batch = attach_contract_status(batch, tables["contracts"], narrow=True)
+        checks.append(F.when(F.col("period_violation").isNotNull(),
+                             F.struct(F.col("period_violation").alias("rule"),
+                                      F.lit("phone_datetime").alias("column_name"))))
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    judged = batch.withColumn("reasons", F.array_distinct(F.transform(found, lambda x: x.getField("rule"))))
+    columns = [f.name for f in SCHEMAS[table].fields]
+    accepted = judged.filter(F.size("reasons") == 0).select(*columns)
+    rejected = judged.filter(F.size("reasons") > 0).select(*columns, "reasons")
+    if on_violation == "fail" and rejected.limit(1).count() > 0:
+        raise ValueError(f"append to {table}: at least one row was rejected")
+    return existing.select(*columns).unionByName(accepted), rejected

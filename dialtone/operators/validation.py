@@ -223,9 +223,14 @@ def _rule(rule: str, col: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
 
 
-def row_rule_violations(df: DataFrame, table: str, extra: list[Column] | None = None) -> DataFrame:
-    """Every rule that one row can break on its own, checked in a single
-    pass over the table: (table_name, row_key, rule, column_name)."""
+def unique_key_column(col: str, folded: bool) -> Column:
+    """The value a uniqueness rule compares: folded for names, as stored otherwise."""
+    return fold_text(F.col(col)) if folded else F.col(col)
+
+
+def row_rule_checks(table: str) -> list[Column]:
+    """Struct(rule, column_name) columns, NULL where the row keeps the rule,
+    for every rule one row of ``table`` can break on its own."""
     checks = [_rule("not_null", c, F.col(c).isNull()) for c in required_columns(table)]
     checks += [_rule("range", c, _range_condition(c, op, b))
                for t, c, op, b in RANGE_RULES if t == table]
@@ -237,7 +242,13 @@ def row_rule_violations(df: DataFrame, table: str, extra: list[Column] | None =
         allowed = [g.lower() for g in GENDERS]
         checks.append(_rule("gender", "gender",
                             F.col("gender").isNotNull() & ~F.lower("gender").isin(allowed)))
-    checks += extra or []
+    return checks
+
+
+def row_rule_violations(df: DataFrame, table: str, extra: list[Column] | None = None) -> DataFrame:
+    """Every rule that one row can break on its own, checked in a single
+    pass over the table: (table_name, row_key, rule, column_name)."""
+    checks = row_rule_checks(table) + (extra or [])
     found = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (df.select(F.col(_first_column(table)).alias("row_key"), F.explode(found).alias("v"))
             .select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name"))

@@ -76,16 +76,19 @@ def judge_lines(lines: DataFrame, contracts: DataFrame, plans: DataFrame) -> Dat
     """Feed lines plus 'outcome' (the first failing rule in the order
     not_null, range, length, foreign_key, before_start, after_end, else
     'accepted'), 'reasons' (every failing rule) and 'allowance_seconds'
-    (the plan's free seconds, NULL when unknown).  Contracts are narrowed to
-    the ids these lines name before any join."""
-    checked = feed_line_problems(lines, contracts, narrow=True)
-    plan_of = bounded_broadcast(
-        narrow_to_keys(contracts, lines, "contract_id").select("contract_id", "plan_id"),
-        materialize=True)
+    (the plan's free seconds, NULL when unknown).
+
+    Contracts are first narrowed to the ids these lines name and that subset
+    is stored once, so the period check and the plan lookup both read it."""
+    named = bounded_broadcast(
+        narrow_to_keys(contracts, lines, "contract_id")
+        .select("contract_id", "start_date", "end_date", "plan_id"), materialize=True)
+    checked = feed_line_problems(lines, named)
     allowance = bounded_broadcast(plans.select(
         "plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
     reasons = F.array_distinct(F.transform("problems", lambda p: p.getField("reason")))
-    return (checked.join(plan_of, "contract_id", "left").join(allowance, "plan_id", "left")
+    return (checked.join(named.select("contract_id", "plan_id"), "contract_id", "left")
+            .join(allowance, "plan_id", "left")
             .withColumn("outcome", F.coalesce(first_problem(F.col("problems")), F.lit("accepted")))
             .withColumn("reasons", reasons)
             .drop("problems", "contract_known", "period_violation", "plan_id"))
