@@ -230,14 +230,16 @@ def rekey_cascade_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_table_any(spark, out, "renames_applied")
 
 
-def _stage(spark: SparkSession, tables: dict[str, DataFrame], out: str, step: str
-           ) -> dict[str, DataFrame]:
-    """Write the five tables of one step and read them back, which cuts the
-    lineage between steps and leaves each step's result in the shared folder."""
+def _stage(spark: SparkSession, tables: dict[str, DataFrame], out: str, step: str,
+           changed: tuple[str, ...] = CORE_TABLES) -> dict[str, DataFrame]:
+    """Write the tables a step changed and read them back, which cuts the
+    lineage between steps and leaves each step's result in the shared
+    folder; unchanged tables keep pointing at their earlier location."""
     path = f"{out.rstrip('/')}/{step}"
     write_tables([(tables[name].select(*[f.name for f in SCHEMAS[name].fields]), path, name)
-                  for name in CORE_TABLES])
-    return {name: read_table(spark, path, name) for name in CORE_TABLES}
+                  for name in changed])
+    return {name: read_table(spark, path, name) if name in changed else tables[name]
+            for name in CORE_TABLES}
 
 
 def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -261,7 +263,7 @@ def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFra
     write_table(merged["rejected"], out, "contract_changes_quarantine")
     step = dict(tables, contracts=merged["contracts"],
                 calls=M.delete_cascade_contracts(tables["calls"], merged["deleted"]))
-    step = _stage(spark, step, out, "merged")
+    step = _stage(spark, step, out, "merged", changed=("contracts", "calls"))
 
     decisions, state = K.decide_renames(step, id_changes)
     write_table(decisions, out, "renames")
@@ -276,12 +278,12 @@ def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFra
 
     edited, rejected_edits = M.update_calls(step["calls"], step["contracts"], call_changes)
     write_table(rejected_edits, out, "call_changes_quarantine")
-    step = _stage(spark, dict(step, calls=edited), out, "edited")
+    step = _stage(spark, dict(step, calls=edited), out, "edited", changed=("calls",))
 
     accepted, rejected_lines = M.append_calls(step["calls"], step["contracts"], batch)
     write_table(rejected_lines, out, "call_batch_quarantine")
     loaded = step["calls"].unionByName(accepted.select(*M.CALL_COLUMNS))
-    final = _stage(spark, dict(step, calls=loaded), out, "final")
+    final = _stage(spark, dict(step, calls=loaded), out, "final", changed=("calls",))
 
     violations = V.validate_tables(final)
     write_table(violations, out, "violations")

@@ -53,8 +53,9 @@ def get_session(app_name: str = "dialtone", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run or a test) a fresh local folder is
-    made and set, so lineage can still be cut with ``checkpoint()``.
+    When the setting is absent on a local master (a laptop run or a test) a
+    fresh local folder is made and set; on a cluster a missing setting is an
+    error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="dialtone-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
