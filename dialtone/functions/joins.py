@@ -7,6 +7,7 @@ adaptive skew splitting).  The check stops reading after bound + 1 rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +35,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       materialize: bool = False) -> DataFrame:
     """df marked for broadcast if its size is within the bound, else df unchanged.
 
-    With ``materialize=True`` a derived set is first written once with a
-    reliable checkpoint (to the shared checkpoint folder), so the size check
-    and the join that follows read the stored rows instead of recomputing
-    the plan that produced them."""
+    With ``materialize=True`` a derived set is kept (memory, spilling to
+    disk) when first computed, so the size check and the join that follows
+    read the kept rows instead of computing the plan that produced them
+    twice.  Lost blocks are recomputed from the plan, so this survives the
+    loss of an executor."""
     if materialize:
-        from dialtone.session import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -12,6 +12,7 @@ is not hurt by a hot key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from dialtone.functions.joins import bounded_broadcast
 from dialtone.operators.validation import (
     CHANGE_REQUIRED, attach_contract_status, contract_change_problems, feed_line_problems,
     first_problem)
-from dialtone.session import checkpoint_root
+from dialtone.session import checkpoint_root, cut_lineage
 from dialtone.sources.schemas import KEYS, PLAN_DEFAULTS, SCHEMAS
 
 CALL_COLUMNS = [f.name for f in SCHEMAS["calls"].fields]
@@ -100,7 +101,7 @@ def consecutive_ids(df: DataFrame, order_col: str | list[str], start_after: Colu
     cols = [order_col] if isinstance(order_col, str) else list(order_col)
     laid = (df.repartitionByRange(n, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
             .withColumn("_m", F.monotonically_increasing_id()))
-    laid = laid.checkpoint(eager=True)
+    laid = cut_lineage(laid)
     pid = F.shiftright(F.col("_m"), 33)
     pos = F.col("_m").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = laid.groupBy(pid.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
@@ -320,8 +321,7 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     reqs = reqs.withColumn("_free", F.coalesce("_exists", F.lit(False)) & free)
     first = (reqs.filter("_free").groupBy("key").agg(F.min("_pos").alias("_del"))
              .withColumnRenamed("key", "_k"))
-    checkpoint_root(requests.sparkSession)
-    first = first.checkpoint(eager=True)
+    first = first.persist(StorageLevel.MEMORY_AND_DISK)
     reqs = reqs.join(first, reqs["key"] == first["_k"], "left").drop("_k")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("not_found"))
                 .when(F.col("_del").isNotNull() & (F.col("_pos") == F.col("_del")), F.lit("deleted"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.joins import bounded_broadcast
-from dialtone.session import checkpoint_root
+from dialtone.session import checkpoint_root, cut_lineage
 from dialtone.sources.schemas import KEYS, LINKS
 
 # Which child column refers to each parent table.
@@ -79,8 +79,8 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame,
                      .select("table_name", "old_id", "new_id", "changed_at",
                              F.lit(False).alias("accepted"), F.lit("unknown_table").alias("reason"),
                              F.lit(0).cast("long").alias("child_rows")))
-    undecided = renames.filter(known).checkpoint()
-    state = _initial_state(tables, undecided).checkpoint()
+    undecided = cut_lineage(renames.filter(known))
+    state = cut_lineage(_initial_state(tables, undecided))
     decided = [unknown_table]
     rounds = 0
     while undecided.limit(1).count() > 0:
@@ -107,16 +107,18 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame,
         judged = judged.select("table_name", "old_id", "new_id", "changed_at", "pos",
                                ok.alias("accepted"), reason.alias("reason"),
                                F.when(ok, F.coalesce("moved", F.lit(0))).otherwise(F.lit(0))
-                               .cast("long").alias("child_rows")).checkpoint()
+                               .cast("long").alias("child_rows"))
+        judged = cut_lineage(judged)
         moves = judged.filter("accepted").select(
             "table_name", F.col("old_id").alias("cur"), F.col("new_id").alias("_to"))
         state = (state.join(moves, ["table_name", "cur"], "left")
                  .select("table_name", "v0",
                          F.coalesce("_to", "cur").alias("cur"), "is_key", "child_count",
                          (F.col("hops") + F.when(F.col("_to").isNotNull(), 1).otherwise(0))
-                         .alias("hops"))).checkpoint()
-        undecided = undecided.join(judged.select("table_name", "pos"), ["table_name", "pos"],
-                                   "left_anti").checkpoint()
+                         .alias("hops")))
+        state = cut_lineage(state)
+        undecided = cut_lineage(undecided.join(judged.select("table_name", "pos"),
+                                               ["table_name", "pos"], "left_anti"))
         decided.append(judged.drop("pos"))
     return reduce(lambda a, b: a.unionByName(b), decided), state
 

@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -89,3 +90,17 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """df written once with a reliable checkpoint to the shared folder.
+
+    The rows are kept in memory (spilling to disk) while the checkpoint
+    files are written, so the plan is computed once rather than once for the
+    first action and again for the checkpoint write.  The result reads the
+    checkpoint files, which survive the loss of any executor."""
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

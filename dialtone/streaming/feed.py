@@ -37,7 +37,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from dialtone.functions.joins import bounded_broadcast
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
-from dialtone.session import checkpoint_root
+from dialtone.session import checkpoint_root, cut_lineage
 from dialtone.sources.schemas import SCHEMAS
 
 # Functions run by Python workers travel by value, so executors need not
@@ -146,7 +146,7 @@ def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, plans:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(spark)
-        judged = judge_lines(batch.drop("arrival"), contracts, plans).checkpoint(eager=True)
+        judged = cut_lineage(judge_lines(batch.drop("arrival"), contracts, plans))
         _overwrite_partition(judged.drop("reasons"), f"{out}/lines", batch_id)
         start = _high_water(spark, f"{out}/high_water", batch_id, base_max_id)
         accepted = judged.filter(F.col("outcome") == "accepted")
