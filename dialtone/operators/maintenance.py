@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from dialtone.functions.expressions import period_end, period_start
 from dialtone.functions.joins import bounded_broadcast
 from dialtone.operators.validation import (
-    CHANGE_REQUIRED, attach_contract_status, contract_change_problems, feed_line_problems,
-    first_problem)
+    attach_contract_status, contract_change_problems, feed_line_problems, row_rule_checks,
+    unique_key_column)
 from dialtone.session import checkpoint_root, cut_lineage
-from dialtone.sources.schemas import KEYS, PLAN_DEFAULTS, SCHEMAS
+from dialtone.sources.schemas import KEYS, LINKS, PLAN_DEFAULTS, SCHEMAS, UNIQUE_COLUMNS
 
 CALL_COLUMNS = [f.name for f in SCHEMAS["calls"].fields]
 CONTRACT_COLUMNS = [f.name for f in SCHEMAS["contracts"].fields]
@@ -418,10 +418,6 @@ def append_rows(tables: dict[str, DataFrame], table: str, batch: DataFrame,
     'reasons').  With ``on_violation="fail"`` any rejected row raises
     before anything is returned.
     """
-    from dialtone.operators.validation import (
-        attach_contract_status, row_rule_checks, unique_key_column)
-    from dialtone.sources.schemas import LINKS, UNIQUE_COLUMNS
-
     key = KEYS[table]
     existing = tables[table]
     if table == "plans":
