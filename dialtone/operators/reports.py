@@ -465,3 +465,32 @@ def received_calls_per_contract(calls: DataFrame, contracts: DataFrame, year: in
             .join(received, "phone_number", "left")
             .select("contract_id", sum_or_zero("made").alias("made"),
                     sum_or_zero("received").alias("received")))
+
+
+def calls_by_hour_of_day(calls: DataFrame, contracts: DataFrame, year: int = 2022) -> DataFrame:
+    """Calls and seconds called in ``year`` per plan of the calling contract
+    and hour of the day the call started, for sizing capacity by time band."""
+    per_contract = per_contract_seconds(_calls_in_year(calls, year),
+                                        F.hour("phone_datetime").alias("hour"))
+    return (per_contract.join(contracts.select("contract_id", "plan_id"), "contract_id")
+            .groupBy("plan_id", "hour")
+            .agg(F.sum("rows").alias("calls"), sum_or_zero(F.sum("seconds")).alias("seconds"))
+            .select("plan_id", F.col("hour").cast("int").alias("hour"), "calls", "seconds"))
+
+
+def contract_churn_by_month(contracts: DataFrame, plans: DataFrame, year: int = 2022) -> DataFrame:
+    """Per plan and month of ``year``: contracts starting, contracts ending
+    (their end day falls in the month) and the net change; twelve rows for
+    every plan in plans."""
+    first, after = date_lit(f"{year}-01-01"), date_lit(f"{year + 1}-01-01")
+    starts = (contracts.filter((F.col("start_date") >= first) & (F.col("start_date") < after))
+              .groupBy("plan_id", F.month("start_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("started")))
+    ends = (contracts.filter((F.col("end_date") >= first) & (F.col("end_date") < after))
+            .groupBy("plan_id", F.month("end_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("ended")))
+    grid = month_grid(bounded_broadcast(plans.select("plan_id")), "plan_id")
+    started, ended = sum_or_zero("started"), sum_or_zero("ended")
+    return (grid.join(starts, ["plan_id", "month"], "left").join(ends, ["plan_id", "month"], "left")
+            .select("plan_id", F.col("month").cast("int").alias("month"),
+                    started.alias("started"), ended.alias("ended"), (started - ended).alias("net")))

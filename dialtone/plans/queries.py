@@ -357,3 +357,11 @@ def resolve_rekey_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
     return J.nightly_maintenance_job(spark, root, work_dir(spark, "nightly_maintenance"))
+
+
+def calls_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return R.calls_by_hour_of_day(*_t(spark, root, "calls", "contracts"))
+
+
+def contract_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.contract_churn_by_month(*_t(spark, root, "contracts", "plans"))

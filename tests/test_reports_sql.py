@@ -15,7 +15,7 @@ REPORTS = [
     "monthly_contract_usage", "plan_yoy_change", "city_monthly_traffic_share",
     "expiring_contracts_with_usage", "customer_usage_summary", "top_called_numbers_by_month",
     "onnet_offnet_split", "overage_customers", "plan_prefix_usage", "unattributed_call_seconds",
-    "received_calls_per_contract",
+    "received_calls_per_contract", "calls_by_hour_of_day", "contract_churn_by_month",
 ]
 
 
