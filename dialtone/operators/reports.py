@@ -315,14 +315,18 @@ def expiring_contracts_with_usage(contracts: DataFrame, customers: DataFrame, pl
     """Expiring contracts with holder, plan name and the seconds they called
     in the ``lookback_days`` days before ``as_of``."""
     day = date_lit(as_of) if as_of is not None else F.current_date()
-    recent = (calls
-              .filter((F.col("phone_datetime") >= F.date_sub(day, lookback_days).cast("timestamp_ntz"))
-                      & (F.col("phone_datetime") < day.cast("timestamp_ntz")))
-              .groupBy("contract_id").agg(F.sum("duration").alias("recent_seconds")))
     ending = (_expiring(contracts, as_of, within_days)
               .select("contract_id", "phone_number", "customer_id", "plan_id")
               .join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
               .join(bounded_broadcast(plans.select("plan_id", "plan_name")), "plan_id", "left"))
+    # Only the expiring contracts' calls are summed: their ids are broadcast
+    # (within the bound) and filter the call scan before any shuffle.
+    wanted = bounded_broadcast(ending.select("contract_id").distinct(), materialize=True)
+    recent = (calls
+              .filter((F.col("phone_datetime") >= F.date_sub(day, lookback_days).cast("timestamp_ntz"))
+                      & (F.col("phone_datetime") < day.cast("timestamp_ntz")))
+              .join(wanted, "contract_id", "left_semi")
+              .groupBy("contract_id").agg(F.sum("duration").alias("recent_seconds")))
     return (ending.join(recent, "contract_id", "left")
             .select("contract_id", "phone_number", "customer_id", "first_name", "last_name",
                     "plan_name", sum_or_zero("recent_seconds").alias("recent_seconds")))
