@@ -7,6 +7,8 @@ adaptive skew splitting).  The check stops reading after bound + 1 rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 _checked: dict[int, bool] = {}
+# Sets kept in memory by bounded_broadcast inside an open release_kept() block.
+_kept: list[list[DataFrame]] = []
+
+
+@contextmanager
+def release_kept():
+    """Unpersist, on leaving the block, every set that bounded_broadcast kept
+    inside it.  Long-running jobs (a stream's micro-batch handler, a chain of
+    steps) use it so kept sets do not pile up."""
+    _kept.append([])
+    try:
+        yield
+    finally:
+        for df in _kept.pop():
+            df.unpersist()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """df kept in memory (spilling to disk) once computed; released by an
+    enclosing release_kept() block.  Lost blocks are recomputed."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _kept:
+        _kept[-1].append(df)
+    return df
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -41,5 +67,5 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     twice.  Lost blocks are recomputed from the plan, so this survives the
     loss of an executor."""
     if materialize:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = keep(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -12,12 +12,11 @@ is not hurt by a hot key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import period_end, period_start
-from dialtone.functions.joins import bounded_broadcast
+from dialtone.functions.joins import bounded_broadcast, keep
 from dialtone.operators.validation import (
     attach_contract_status, contract_change_problems, feed_line_problems, row_rule_checks,
     unique_key_column)
@@ -321,7 +320,7 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     reqs = reqs.withColumn("_free", F.coalesce("_exists", F.lit(False)) & free)
     first = (reqs.filter("_free").groupBy("key").agg(F.min("_pos").alias("_del"))
              .withColumnRenamed("key", "_k"))
-    first = first.persist(StorageLevel.MEMORY_AND_DISK)
+    first = keep(first)
     reqs = reqs.join(first, reqs["key"] == first["_k"], "left").drop("_k")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("not_found"))
                 .when(F.col("_del").isNotNull() & (F.col("_pos") == F.col("_del")), F.lit("deleted"))

@@ -25,11 +25,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.joins import bounded_broadcast
+from dialtone.functions.joins import bounded_broadcast, keep
 from dialtone.session import checkpoint_root, cut_lineage
 from dialtone.sources.schemas import KEYS, LINKS
 
@@ -109,7 +108,7 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame,
                                ok.alias("accepted"), reason.alias("reason"),
                                F.when(ok, F.coalesce("moved", F.lit(0))).otherwise(F.lit(0))
                                .cast("long").alias("child_rows"))
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = keep(judged)
         moves = judged.filter("accepted").select(
             "table_name", F.col("old_id").alias("cur"), F.col("new_id").alias("_to"))
         state = (state.join(moves, ["table_name", "cur"], "left")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.functions.joins import release_kept
 from dialtone.operators import maintenance as M
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
@@ -252,7 +253,11 @@ def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFra
     result.  Rejected input of every step is written beside it.  Returns the
     violation counts of the final tables.
     """
-    out = out.rstrip("/")
+    with release_kept():
+        return _nightly(spark, root, out.rstrip("/"))
+
+
+def _nightly(spark: SparkSession, root: str, out: str) -> DataFrame:
     tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
     contract_changes, id_changes, deletes, call_changes, batch = _read(
         spark, root, "contract_changes", "id_changes", "delete_requests", "call_changes",

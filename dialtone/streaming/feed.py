@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dialtone.functions.joins import bounded_broadcast
+from dialtone.functions.joins import bounded_broadcast, release_kept
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
 from dialtone.session import checkpoint_root, cut_lineage
@@ -145,6 +145,10 @@ def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, plans:
     out = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with release_kept():
+            _ingest_batch(batch, batch_id)
+
+    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(spark)
         judged = cut_lineage(judge_lines(batch.drop("arrival"), contracts, plans))
         _overwrite_partition(judged.drop("reasons"), f"{out}/lines", batch_id)
