@@ -236,7 +236,10 @@ def called_number_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _hour(col: str):
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz").alias("hour")
+    """The wall-clock hour of a timestamp_ntz, independent of the session zone."""
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0)).alias("hour")
 
 
 def feed_quality(spark: SparkSession, source: str, lines: str, out: str, checkpoint: str,
