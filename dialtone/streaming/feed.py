@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dialtone.functions.joins import bounded_broadcast, release_kept
+from dialtone.functions.joins import bounded_broadcast, keep, release_kept
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
-from dialtone.session import checkpoint_root, cut_lineage
+from dialtone.session import checkpoint_root
 from dialtone.sources.schemas import SCHEMAS
 
 # Functions run by Python workers travel by value, so executors need not
@@ -145,12 +145,14 @@ def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, plans:
     out = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read several times (lookups, checks, writes);
+        # keeping it avoids re-running the source read and de-duplication.
         with release_kept():
-            _ingest_batch(batch, batch_id)
+            _ingest_batch(keep(batch), batch_id)
 
     def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(spark)
-        judged = cut_lineage(judge_lines(batch.drop("arrival"), contracts, plans))
+        judged = keep(judge_lines(batch.drop("arrival"), contracts, plans))
         _overwrite_partition(judged.drop("reasons"), f"{out}/lines", batch_id)
         start = _high_water(spark, f"{out}/high_water", batch_id, base_max_id)
         accepted = judged.filter(F.col("outcome") == "accepted")
