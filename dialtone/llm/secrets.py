@@ -85,18 +85,19 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: lis
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """Every row of ``versions`` without its text, with ``found``: the spans that
-    the ledger holds for its text under these rules, as structs of start, end and
-    kind in order of start, then of the rules."""
+    """Every row's doc_id and ``found``: the spans that the ledger holds for its text
+    under these rules, as structs of start, end and kind in order of start, then of
+    the rules.  Null and empty texts have none."""
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (f"{r.kind} {r.version}", i)])
     hits = (ledger.where(F.size("spans") > 0)
             .withColumn("rank", order[F.concat_ws(" ", "kind", "version")]).where("rank is not null")
             .groupBy("blob").agg(F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
                 s["start"].alias("start"), F.col("rank").alias("rank"), s["end"].alias("end"),
                 F.col("kind").alias("kind"))))).alias("found")))
-    rows = versions.withColumn("blob", blob_of(F.col("text"))).drop("text")
+    rows = versions.select("doc_id", blob_of(F.col("text")).alias("blob"))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    return rows.join(hits, "blob", "left").withColumn("found", F.array_sort(F.coalesce("found", empty)))
+    return rows.join(hits, "blob", "left").select(
+        "doc_id", F.array_sort(F.coalesce("found", empty)).alias("found"))
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
@@ -109,11 +110,11 @@ def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> D
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.coalesce(gap, state["text"]).alias("text"))
 
-    masked = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    masked = F.aggregate("_found", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    spans = found.where(F.size("found") > 0).select("doc_id", "found")
-    return docs.join(spans, "doc_id", "left").withColumn(
-        "text", F.when(F.col("found").isNotNull(), masked).otherwise(F.col("text"))).select(docs.columns)
+    spans = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_doc"), F.col("found").alias("_found"))
+    text = F.when(F.col("_found").isNotNull(), masked).otherwise(F.col("text"))
+    return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
