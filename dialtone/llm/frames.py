@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.llm.hashing import mix, ngrams, words
 from dialtone.llm.tables import in_slices
 
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 4
 # A frame's hash is cut to so many bytes; frames are compared only when their
 # anchors' 64-bit hashes agree as well.
 HASH_BYTES = 6
@@ -80,8 +81,8 @@ def _anchored(batch: pa.RecordBatch, width: int) -> pa.RecordBatch | None:
     key = np.where(sent, key, mix(same ^ doc.astype(np.uint64)))
     return pa.RecordBatch.from_arrays([
         pa.array(key.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
-        pa.array(length.astype(np.int32)), pa.array(twin), pa.array(doc[source]),
-        pa.array(start[source].astype(np.int32)), packed],
+        pa.array(length.astype(np.int32)), pa.array(twin),
+        pa.array(np.where(sent, 0, doc[source])), pa.array(np.where(sent, -1, start[source]).astype(np.int32)), packed],
         names=["anchor", "doc_id", "start", "length", "twin", "source_doc", "source_start", "frames"])
 
 
@@ -90,7 +91,7 @@ def _matched(runs: pa.Table, every: bool) -> pa.RecordBatch | None:
     column = lambda name: runs.column(name).to_numpy()
     doc, start, length = column("doc_id"), column("start").astype(np.int64), column("length")
     source_doc, source_start = column("source_doc"), column("source_start").astype(np.int64)
-    sent = (source_doc == doc) & (source_start == start)
+    sent = source_start < 0  # the others name their source already
     told = [(doc[~sent], start[~sent], length[~sent], source_doc[~sent], source_start[~sent])]
     order = np.flatnonzero(sent)
     order = order[np.lexsort((start[order], doc[order]))]
@@ -146,7 +147,7 @@ def repeated_frames(docs: DataFrame, width: int, every: bool = False) -> DataFra
         if not held:
             return
         runs = pa.Table.from_batches(held)
-        parts = int(pa.compute.sum(runs.column("length")).as_py()) // STEP_FRAMES + 1
+        parts = int(pc.sum(runs.column("length")).as_py()) // STEP_FRAMES + 1
         part = mix(runs.column("anchor").to_numpy().view(np.uint64)) % np.uint64(parts)
         for p in range(parts):
             out = _matched(runs if parts == 1 else runs.filter(pa.array(part == p)), every)
