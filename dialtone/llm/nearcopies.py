@@ -1,8 +1,9 @@
 """Grouping near copies by an exact Jaccard join of their word n-grams.
 
 All n-gram sets are ordered alike: by hash, with common n-grams last.  Two sets that are
-similar enough share an n-gram among the first quarter of each, so only documents that
-do meet, in a block named after the smallest of them.  Within a block the sets stand in
+similar enough share several of the first n-grams of each.  Documents that share one meet
+in a block named after the smallest of them, and leave it if they share too few there to
+have a similar set in it.  Within a block the sets stand in
 a prefix tree, where sets that begin alike share one path.  A document walks down the
 tree once for all of them, adding up the overlap, and leaves a branch as soon as what
 remains of both sets cannot make up the missing part."""
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtone.llm.hashing import mix, ngrams, words
@@ -24,6 +25,9 @@ GRAM_WORDS = 5
 SIMILAR = 75
 # N-grams in more than this share of all documents come last in the order.
 COMMON = 0.005
+# Each set shows a quarter of its n-grams and this many hundredths more, so that a
+# similar set shares at least that many hundredths with it.
+SURPLUS = 15
 # Larger blocks are compared in pairs of parts of this size.
 BLOCK_SETS = 2_000
 
@@ -72,12 +76,13 @@ def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """block, doc_id: documents that share an early n-gram, named by the smallest."""
+    """block, doc_id, shared: documents that share early n-grams of which ``block`` is
+    the smallest holder, and how many such n-grams each has."""
 
     def early(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, ends = gram_sets(batch.column("text"), common)
         size = np.diff(ends)
-        first = np.where(size > 0, size - -(-SIMILAR * size // 100) + 1, 0)
+        first = np.minimum(size, size - -(-SIMILAR * size // 100) + np.maximum(1, SURPLUS * size // 100))
         row = np.repeat(np.arange(len(size)), first)
         at = np.repeat(ends[:-1] - np.cumsum(first) + first, first) + np.arange(first.sum())
         return pa.RecordBatch.from_arrays(
@@ -98,10 +103,13 @@ def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
         block, doc = block[order], doc[order]
         new = np.ones(len(block), bool)
         new[1:] = (block[1:] != block[:-1]) | (doc[1:] != doc[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(doc[new])], names=["block", "doc_id"])
+        times = np.diff(np.append(np.flatnonzero(new), len(new)))
+        yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(doc[new]), pa.array(times)],
+                                         names=["block", "doc_id", "shared"])
 
     return (docs.mapInArrow(in_slices(early), "gram long, doc_id long").repartition("gram")
-            .mapInArrow(meet, "block long, doc_id long").distinct())
+            .mapInArrow(meet, "block long, doc_id long, shared long")
+            .groupBy("block", "doc_id").agg(F.sum("shared").alias("shared")))
 
 
 class PrefixTree:
@@ -190,8 +198,15 @@ def _linked(table: pa.Table) -> pa.Table:
 def links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
     """a, b: links that connect all similar sets, between one document of each set.
 
-    ``classes`` lists those documents as doc_id."""
-    meetings = written(_meetings(docs, common).join(classes.select("doc_id"), "doc_id", "left_semi"), "meetings")
+    ``classes`` lists those documents: doc_id and the size of the set."""
+    # A similar set has at least SIMILAR hundredths of this one's size, and shares SURPLUS
+    # hundredths of the smaller size with it.  In one of the blocks where both meet they
+    # share at least their mean number.
+    least = F.floor(F.col("size") * (SIMILAR * SURPLUS) / 10_000)
+    meetings = (_meetings(docs, common).join(classes.select("doc_id", "size"), "doc_id")
+                .withColumn("blocks", F.count("*").over(Window.partitionBy("doc_id")))
+                .where(F.col("shared") * F.col("blocks") >= least).select("block", "doc_id"))
+    meetings = written(meetings, "meetings")
     blocks = meetings.groupBy("block").count().where("count > 1").withColumn(
         "parts", F.ceil(F.col("count") / BLOCK_SETS).cast("int"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
