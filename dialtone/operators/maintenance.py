@@ -212,14 +212,18 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
     before them, found with a window over that contract's own changes.
 
     Returns dict with 'contracts' (merged), 'rejected' (change rows with
-    reasons), 'deleted' (contract_id of contracts removed by the merge) and
+    reasons), 'deleted' (contract_id of contracts removed by the merge),
+    'emptied' (contracts deleted at some point, which lose their stored calls
+    even if a later change inserted them again) and
     'changed' (contract_id of every contract the merge touched).
     """
     changes = contract_changes.distinct()
     if as_of is not None:
         changes = changes.filter(F.col("changed_at") <= as_of)
     checked = contract_change_problems(changes, customers, plans)
-    reasons = F.transform("problems", lambda p: p.getField("reason"))
+    # Texts of any length are merged; only the check of the log itself lists long ones.
+    problems = F.filter("problems", lambda p: p.getField("reason") != "length")
+    reasons = F.transform(problems, lambda p: p.getField("reason"))
     checked = checked.withColumn("reasons", F.array_distinct(reasons)).drop("problems")
     is_d = F.col("op") == "D"
     effective = checked.filter(F.size("reasons") == 0)
@@ -248,13 +252,15 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
              .withColumn("_existed", F.when(F.col("_prev_d").isNull(),
                                             F.coalesce("_in_base", F.lit(False)))
                          .otherwise(~F.col("_prev_d")))
-             .filter(F.col("_is_d") & ~F.col("_existed"))
-             .select("contract_id", "_o"))
+             .filter("_is_d"))
+    emptied = state.filter("_existed").select("contract_id").distinct()
+    state = state.filter(~F.col("_existed")).select("contract_id", "_o")
     absent_deletes = (effective.withColumn("_o", _change_order())
                       .join(state, ["contract_id", "_o"], "left_semi").drop("_o")
                       .withColumn("reasons", F.array(F.lit("not_found"))))
     rejected = checked.filter(F.size("reasons") > 0).unionByName(absent_deletes)
-    return {"contracts": merged, "rejected": rejected, "deleted": deleted, "changed": touched}
+    return {"contracts": merged, "rejected": rejected, "deleted": deleted, "emptied": emptied,
+            "changed": touched}
 
 
 def calls_outside_after_merge(calls: DataFrame, old_contracts: DataFrame,

@@ -64,8 +64,7 @@ def _initial_state(tables: dict[str, DataFrame], renames: DataFrame) -> DataFram
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame,
-                   max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every rename.  Returns (decisions, state):
 
     decisions: table_name, old_id, new_id, changed_at, accepted, reason,
@@ -82,11 +81,7 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame,
     undecided = cut_lineage(renames.filter(known))
     state = cut_lineage(_initial_state(tables, undecided))
     decided = [unknown_table]
-    rounds = 0
-    while undecided.limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("rename rounds did not converge")
+    while undecided.limit(1).count() > 0:  # each round decides at least the earliest open rename
         touches = (undecided.select("table_name", F.col("old_id").alias("id"), "pos")
                    .unionByName(undecided.select("table_name", F.col("new_id").alias("id"), "pos")))
         earliest = touches.groupBy("table_name", "id").agg(F.min("pos").alias("first"))

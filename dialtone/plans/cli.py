@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     r = job("refresh-reports", "write the report set for a year")
     r.add_argument("--year", type=int, default=2022)
     job("nightly", "apply a day's change inputs and validate")
-    s = job("stream-ingest", "ingest the call feed continuously")
+    s = job("run-streams", "keep the five result tables of the call feed up to date")
     s.add_argument("--source", required=True, help="folder or glob of feed files")
     s.add_argument("--checkpoint", help="streaming checkpoint folder")
     s.add_argument("--interval", default="1 minute")
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         J.refresh_reports_job(spark, args.root, args.out, args.year)
     elif args.job == "nightly":
         J.nightly_maintenance_job(spark, args.root, args.out)
-    elif args.job == "stream-ingest":
+    elif args.job == "run-streams":
         from pyspark.sql import functions as F
 
         from dialtone.sources.tables import read_table
@@ -81,9 +81,9 @@ def main(argv: list[str] | None = None) -> None:
         contracts = read_table(spark, args.root, "contracts")
         plans = read_table(spark, args.root, "plans")
         base = calls.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
-        ckpt = args.checkpoint or work_dir(spark, "stream-ingest-checkpoint")
-        query = ST.ingest_calls(spark, args.source, contracts, plans, base, args.out, ckpt,
-                                once=False, interval=args.interval)
+        ckpt = args.checkpoint or work_dir(spark, "streams-checkpoint")
+        query = ST.run_streams(spark, args.source, contracts, plans, base, args.out, ckpt,
+                               once=False, interval=args.interval)
         query.awaitTermination()
 
 

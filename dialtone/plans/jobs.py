@@ -19,10 +19,14 @@ from dialtone.operators import reports as R
 from dialtone.operators import validation as V
 from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
 from dialtone.sources.sinks import write_table, write_tables
-from dialtone.sources.tables import read_table, table_path
+from dialtone.sources.tables import read_stored, read_table, table_path
 
 MODES = ("quarantine", "fail")
 
+LOADED_COLUMNS = ["call_id", "batch_line", "contract_id", "phone_datetime", "called_phone", "duration"]
+LOADED_CALLS = ("call_id long, batch_line long, contract_id long, phone_datetime timestamp_ntz, "
+                "called_phone string, duration int, load_key string")
+
 
 class RejectedInput(RuntimeError):
     """Raised in fail mode when some input row or request cannot be applied."""
@@ -64,49 +68,22 @@ def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
 
     Accepted lines land in ``<out>/calls_loads/load_key=<load_key>`` and
     rejected lines in ``<out>/call_quarantine/load_key=<load_key>``, written
-    with dynamic partition overwrite: re-running the same load after a crash
-    replaces that load's files instead of appending them twice, and the ids
+    each as a folder of its own: re-running the same load after a crash or with
+    a corrected feed replaces both folders, even if one is now empty, and the ids
     come out the same because loads already stored under other keys are
     counted when finding the largest id.
     """
     _check_mode(mode)
     calls, contracts, batch = _read(spark, root, "calls", "contracts", "call_batch")
     loads_path = f"{out.rstrip('/')}/calls_loads"
-    earlier = _earlier_loads(spark, loads_path, load_key)
-    if earlier is not None:
-        calls = calls.unionByName(earlier.select(*M.CALL_COLUMNS))
+    earlier = read_stored(spark, loads_path, LOADED_CALLS).where(F.col("load_key") != load_key)
+    calls = calls.unionByName(earlier.select(*M.CALL_COLUMNS))
     accepted, rejected = M.append_calls(calls, contracts, batch)
     if mode == "fail":
         _fail_if_any(rejected, "append_calls")
-    with _dynamic_overwrite(spark):
-        (accepted.withColumn("load_key", F.lit(load_key))
-         .write.mode("overwrite").partitionBy("load_key").parquet(loads_path))
-        (rejected.withColumn("load_key", F.lit(load_key))
-         .write.mode("overwrite").partitionBy("load_key")
-         .parquet(f"{out.rstrip('/')}/call_quarantine"))
-    return (spark.read.parquet(loads_path).filter(F.col("load_key") == load_key)
-            .select("call_id", "batch_line", "contract_id", "phone_datetime", "called_phone",
-                    "duration"))
-
-
-def _earlier_loads(spark: SparkSession, loads_path: str, load_key: str) -> DataFrame | None:
-    try:
-        loads = spark.read.parquet(loads_path)
-    except Exception:
-        return None
-    return loads.filter(F.col("load_key") != load_key)
-
-
-class _dynamic_overwrite:
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
+    accepted.select(*LOADED_COLUMNS).write.mode("overwrite").parquet(f"{loads_path}/load_key={load_key}")
+    rejected.write.mode("overwrite").parquet(f"{out.rstrip('/')}/call_quarantine/load_key={load_key}")
+    return read_stored(spark, loads_path, LOADED_CALLS).where(F.col("load_key") == load_key).select(*LOADED_COLUMNS)
 
 
 def update_calls_job(spark: SparkSession, root: str, out: str, mode: str = "quarantine") -> DataFrame:
@@ -129,7 +106,7 @@ def upsert_contracts_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     merged = M.merge_contract_changes(contracts, changes, customers, plans)
     write_table(merged["rejected"], out, "contract_changes_quarantine")
     write_table(merged["contracts"], out, "contracts")
-    write_table(M.delete_cascade_contracts(calls, merged["deleted"]), out, "calls")
+    write_table(M.delete_cascade_contracts(calls, merged["emptied"]), out, "calls")
     return read_table(spark, out, "contracts")
 
 
@@ -267,7 +244,7 @@ def _nightly(spark: SparkSession, root: str, out: str) -> DataFrame:
                                       tables["customers"], tables["plans"])
     write_table(merged["rejected"], out, "contract_changes_quarantine")
     step = dict(tables, contracts=merged["contracts"],
-                calls=M.delete_cascade_contracts(tables["calls"], merged["deleted"]))
+                calls=M.delete_cascade_contracts(tables["calls"], merged["emptied"]))
     step = _stage(spark, step, out, "merged", changed=("contracts", "calls"))
 
     decisions, state = K.decide_renames(step, id_changes)

@@ -4,6 +4,8 @@ default parameters.  These are the names a scheduler or notebook calls."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,7 +187,7 @@ def check_customer_has_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, root: str) -> DataFrame:
-    return V.validate_tables(_core(spark, root))
+    return J.validate_tables_job(spark, root, work_dir(spark, "validate_tables"))
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -302,46 +304,41 @@ def _feed_source(root: str) -> str:
     return f"{root.rstrip('/')}/call_batch*.parquet"
 
 
-def _ingest(spark: SparkSession, root: str) -> str:
-    """Run the feed ingest over the whole feed at root; returns its output folder."""
+def _run_streams(spark: SparkSession, root: str) -> str:
+    """Run the feed stream over the whole feed at root; returns its output folder."""
     calls, contracts, plans = _t(spark, root, "calls", "contracts", "plans")
     base = calls.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
-    out, ckpt = work_dir(spark, "stream_ingest"), work_dir(spark, "stream_ingest_ckpt")
-    ST.run(ST.ingest_calls(spark, _feed_source(root), contracts, plans, base, out, ckpt))
+    out, checkpoint = work_dir(spark, "streams"), work_dir(spark, "streams_checkpoint")
+    ST.run_streams(spark, _feed_source(root), contracts, plans, base, out, checkpoint).awaitTermination()
     return out
 
 
 def stream_ingest_calls(spark: SparkSession, root: str) -> DataFrame:
-    return ST.ingested_calls(spark, _ingest(spark, root)).select(*ST.ACCEPTED_COLUMNS)
+    return ST.ingested_calls(spark, _run_streams(spark, root)).select(*ST.ACCEPTED_COLUMNS)
 
 
 def stream_monthly_usage(spark: SparkSession, root: str) -> DataFrame:
-    lines = ST.lines_path(_ingest(spark, root))
-    out, ckpt = work_dir(spark, "stream_usage"), work_dir(spark, "stream_usage_ckpt")
-    ST.run(ST.monthly_usage(spark, lines, out, ckpt))
-    return ST.monthly_usage_result(spark, out)
+    return ST.monthly_usage(spark, _run_streams(spark, root))
 
 
 def stream_overage_alerts(spark: SparkSession, root: str) -> DataFrame:
-    lines = ST.lines_path(_ingest(spark, root))
-    out, ckpt = work_dir(spark, "stream_alerts"), work_dir(spark, "stream_alerts_ckpt")
-    ST.run(ST.overage_alerts(spark, lines, out, ckpt))
-    return ST.overage_alerts_result(spark, out)
+    return ST.overage_alerts(spark, _run_streams(spark, root))
 
 
 def stream_feed_quality(spark: SparkSession, root: str) -> DataFrame:
-    lines = ST.lines_path(_ingest(spark, root))
-    out, ckpt = work_dir(spark, "stream_quality"), work_dir(spark, "stream_quality_ckpt")
-    for q in ST.feed_quality(spark, _feed_source(root), lines, out, ckpt):
-        ST.run(q)
-    return ST.feed_quality_result(spark, out)
+    return ST.feed_quality(spark, _run_streams(spark, root))
 
 
 def stream_called_number_counts(spark: SparkSession, root: str) -> DataFrame:
-    lines = ST.lines_path(_ingest(spark, root))
-    out, ckpt = work_dir(spark, "stream_numbers"), work_dir(spark, "stream_numbers_ckpt")
-    ST.run(ST.called_number_counts(spark, lines, out, ckpt))
-    return ST.called_number_counts_result(spark, out)
+    return ST.called_number_counts(spark, _run_streams(spark, root))
+
+
+def run_feed_streams(spark: SparkSession, root: str) -> DataFrame:
+    """The five tables that the feed stream keeps, with their numbers of rows."""
+    out = _run_streams(spark, root)
+    counts = [result(spark, out).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("stream"), "row_count")
+              for name, result in ST.RESULTS.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- renumbering

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,17 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A folder that a job writes part by part, under its schema (partition columns
+    last); empty while nothing has been written.  Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = ALL_TABLES,
                 register: bool = True, check: bool = True) -> dict[str, DataFrame]:
     """Read the named tables and register each as a temporary view of that name."""

@@ -1,51 +1,41 @@
-"""Streaming jobs over the call feed (call_batch).
-
-The feed is read with Structured Streaming from a folder (or glob) of
-Parquet files.  Redelivered lines are identical rows, so a line is kept once
-with ``dropDuplicatesWithinWatermark`` on batch_line, with a watermark on the
-arrival time ``received_at``: the de-duplication state is dropped once
-arrival time has moved past the redelivery horizon, so state stays bounded.
-Event time (the call time) is never used to drop lines, so calls that arrive
-late still count in their own month.
-
-The feed is checked once, by the ingest job: each micro-batch's first
-deliveries are judged against the contracts named in that batch only (a
-broadcast semi-join narrows the contracts table while it is scanned, so it
-is never shuffled per batch) and written, with their outcome and the plan's
-free seconds, to a ``lines`` folder.  The running totals, alerts and counts
-stream from that folder, so they need no join with a large static table.
-
-Every job writes through ``foreachBatch`` into folders partitioned by the
-micro-batch id, overwriting that partition only: a micro-batch replayed after
-a crash rewrites its own output instead of adding it twice, and the
-checkpoint makes a restarted job resume after the last committed batch.
-Running totals are written as the rows that changed in each batch (update
-mode); the current value of a key is its row from the latest batch.
-"""
+"""The call feed as one long-lived stream that keeps five result tables.
 
-from __future__ import annotations
+Each micro-batch of feed files is judged once.  A line counts once: its copies are
+identical, so a line already stored with the same arrival time is left out, however
+late or in which file a copy lands.  From the judged lines the same micro-batch writes
+its new calls, its rejected lines and its partial sums.
+
+Every output is a folder per micro-batch, named by its id and replaced as a whole.  A
+micro-batch that runs again after a crash thus replaces what it wrote before, and
+readers add up the partial sums of all micro-batches."""
 
-import sys
+from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dialtone.functions.joins import bounded_broadcast, keep, release_kept
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
 from dialtone.session import checkpoint_root
 from dialtone.sources.schemas import SCHEMAS
+from dialtone.sources.tables import read_stored
 
-# Functions run by Python workers travel by value, so executors need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REDELIVERY_HORIZON = "1 day"
 ACCEPTED_COLUMNS = ["batch_line", "contract_id", "phone_datetime", "called_phone", "duration"]
+MONTH = ["contract_id", "year", "month"]
+
+_LINE = ("batch_line long, contract_id long, phone_datetime timestamp_ntz, called_phone string, duration int, "
+         "received_at timestamp_ntz, outcome string, reasons array<string>, allowance_seconds long")
+# The folders that a stream writes, with their columns.
+STORED = {
+    "lines": _LINE,
+    "calls": "call_id long, " + _LINE.split(", received_at")[0],
+    "usage": "contract_id long, year int, month int, hour timestamp_ntz, call_count long, "
+             "total_duration long, allowance_seconds long",
+    "alerts": "contract_id long, year int, month int, alert_line long, seconds_at_alert long",
+    "quality": "hour timestamp_ntz, outcome string, lines long",
+    "numbers": "called_phone string, day date, calls long",
+}
 
 
 def read_feed(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -56,22 +46,6 @@ def read_feed(spark: SparkSession, source: str, files_per_trigger: int | None =
     return reader.parquet(source)
 
 
-def first_deliveries(feed: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Each batch_line once: later identical deliveries are dropped.
-
-    Watermarks need a zoned timestamp, so the wall-clock arrival time is
-    also carried as ``arrival`` (read in the session time zone)."""
-    return (feed.withColumn("arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("arrival", horizon)
-            .dropDuplicatesWithinWatermark(["batch_line"]))
-
-
-LINE_SCHEMA = T.StructType(
-    list(SCHEMAS["call_batch"].fields)
-    + [T.StructField("outcome", T.StringType()), T.StructField("allowance_seconds", T.LongType()),
-       T.StructField("batch_id", T.LongType())])
-
-
 def judge_lines(lines: DataFrame, contracts: DataFrame, plans: DataFrame) -> DataFrame:
     """Feed lines plus 'outcome' (the first failing rule in the order
     not_null, range, length, foreign_key, before_start, after_end, else
@@ -94,247 +68,133 @@ def judge_lines(lines: DataFrame, contracts: DataFrame, plans: DataFrame) -> Dat
             .drop("problems", "contract_known", "period_violation", "plan_id"))
 
 
-def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+def stored(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """What all micro-batches wrote to one of the STORED folders, with batch_id."""
+    return read_stored(spark, f"{out.rstrip('/')}/{table}", STORED[table] + ", batch_id long")
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append",
-           once: bool = True, interval: str = "1 minute"):
-    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def run(query, once: bool = True):
-    """Wait for an availableNow query to finish (or a long-lived one to stop)."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
+def _store(df: DataFrame, out: str, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{table}/batch_id={batch_id}")
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key from update-mode output: the row of the latest batch."""
-    updates = spark.read.parquet(path)
-    cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
+def _hour(col: str):
+    """The wall-clock hour of a timestamp_ntz, independent of the session zone."""
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)).alias("hour")
 
-# ---------------------------------------------------------------- ingest
-
-def ingest_calls(spark: SparkSession, source: str, contracts: DataFrame, plans: DataFrame,
-                 base_max_id, out: str, checkpoint: str, once: bool = True,
-                 files_per_trigger: int | None = None, interval: str = "1 minute"):
-    """Load accepted feed lines into ``<out>/calls_stream`` exactly once, with
-    new consecutive call ids; rejected lines with reasons into
-    ``<out>/quarantine``; every first delivery with its outcome into
-    ``<out>/lines`` for the downstream streams.
-
-    Ids continue from the high-water mark stored by the previous micro-batch
-    (``<out>/high_water``), starting after ``base_max_id``; a replayed batch
-    reads the same mark and so writes the same ids.
-    """
-    out = out.rstrip("/")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read several times (lookups, checks, writes);
-        # keeping it avoids re-running the source read and de-duplication.
-        with release_kept():
-            _ingest_batch(keep(batch), batch_id)
 
-    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_root(spark)
-        judged = keep(judge_lines(batch.drop("arrival"), contracts, plans))
-        _overwrite_partition(judged.drop("reasons"), f"{out}/lines", batch_id)
-        start = _high_water(spark, f"{out}/high_water", batch_id, base_max_id)
-        accepted = judged.filter(F.col("outcome") == "accepted")
-        numbered = consecutive_ids(accepted, "batch_line", start, id_col="call_id")
-        numbered = numbered.select("call_id", *ACCEPTED_COLUMNS)
-        _overwrite_partition(numbered, f"{out}/calls_stream", batch_id)
-        _overwrite_partition(judged.filter(F.col("outcome") != "accepted")
-                             .drop("outcome", "allowance_seconds"), f"{out}/quarantine", batch_id)
-        top = numbered.agg(F.max("call_id")).first()[0]
-        mark = spark.createDataFrame([(int(top) if top is not None else int(start),)], "high_water long")
-        _overwrite_partition(mark, f"{out}/high_water", batch_id)
-
-    stream = first_deliveries(read_feed(spark, source, files_per_trigger))
-    return _start(stream, checkpoint, handle, once=once, interval=interval)
-
-
-def _high_water(spark: SparkSession, path: str, batch_id: int, base_max_id) -> int:
-    try:
-        marks = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-        row = marks.orderBy(F.desc("batch_id")).select("high_water").first()
-    except Exception:
-        row = None
-    return int(row[0]) if row is not None else int(base_max_id)
+def _call_month() -> list:
+    return [F.year("phone_datetime").alias("year"), F.month("phone_datetime").alias("month")]
 
 
-def ingested_calls(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/calls_stream").drop("batch_id")
+def new_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One copy of each line of ``batch`` that is not among the ``earlier`` ones.
 
+    Copies arrive at the same time, so only lines of the batch's own span are read."""
+    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
+    known = earlier.where(F.col("received_at").between(F.lit(span.low), F.lit(span.high))).select("batch_line")
+    return batch.dropDuplicates(["batch_line"]).join(known, "batch_line", "left_anti")
 
-def lines_path(out: str) -> str:
-    """Folder of judged first deliveries written by ingest_calls."""
-    return f"{out.rstrip('/')}/lines"
 
+def crossings(usage: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per contract and month the accepted line, in order of arrival, after which the
+    seconds called first exceed the allowance.
 
-def read_lines(spark: SparkSession, lines: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The judged lines as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(lines)
+    Sums per hour of arrival find the hour; only its lines are then added one by one."""
+    key = [*MONTH, "hour"]
+    hours = usage.groupBy(*key).agg(F.sum("total_duration").alias("seconds"), F.max("allowance_seconds").alias("allowance"))
+    so_far = F.sum("seconds").over(Window.partitionBy(*MONTH).orderBy("hour"))
+    hours = (hours.withColumn("after", so_far).where("after > allowance and after - seconds <= allowance")
+             .select(*key, "allowance", (F.col("after") - F.col("seconds")).alias("before")))
+    order = Window.partitionBy(*MONTH).orderBy("received_at", "batch_line")
+    return (lines.where("outcome = 'accepted'").select("*", *_call_month(), _hour("received_at")).join(hours, key)
+            .withColumn("seconds_at_alert", F.col("before") + F.sum("duration").over(order))
+            .where("seconds_at_alert > allowance and seconds_at_alert - duration <= allowance")
+            .select(*MONTH, F.col("batch_line").alias("alert_line"), "seconds_at_alert"))
 
 
-# ---------------------------------------------------------------- running totals
+def run_streams(spark: SparkSession, source: str, contracts: DataFrame, plans: DataFrame, base_max_id: int,
+                out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None,
+                interval: str = "1 minute"):
+    """Start the stream over the feed files at ``source``; returns the running query.
 
-def monthly_usage(spark: SparkSession, lines: str, out: str, checkpoint: str,
-                  once: bool = True, files_per_trigger: int | None = None):
-    """Running call count and seconds per contract and calendar month of the
-    call, over accepted lines; late calls update their own month."""
-    usage = (read_lines(spark, lines, files_per_trigger).filter(F.col("outcome") == "accepted")
-             .groupBy("contract_id", F.year("phone_datetime").alias("year"),
-                      F.month("phone_datetime").alias("month"))
-             .agg(F.count(F.lit(1)).alias("call_count"), F.sum("duration").alias("total_duration")))
+    Accepted lines get consecutive call ids after ``base_max_id``.  ``once`` stops after
+    the files present now; a later start with the same ``checkpoint`` goes on from there."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch, out, batch_id)
+        with release_kept():
+            _handle(keep(batch), batch_id)
 
-    return _start(usage, checkpoint, handle, output_mode="update", once=once)
+    def _handle(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(spark)
+        before = F.col("batch_id") < batch_id
+        fresh = new_lines(batch, stored(spark, out, "lines").where(before))
+        lines = keep(judge_lines(fresh, contracts, plans).select(*[c.split()[0] for c in _LINE.split(", ")]))
+        _store(lines, out, "lines", batch_id)
+        accepted = lines.where("outcome = 'accepted'")
+        last = stored(spark, out, "calls").where(before).agg(F.max("call_id")).first()[0]
+        numbered = consecutive_ids(accepted, "batch_line", base_max_id if last is None else last, id_col="call_id")
+        _store(numbered.select("call_id", *ACCEPTED_COLUMNS), out, "calls", batch_id)
+        _store(accepted.groupBy("contract_id", *_call_month(), _hour("received_at")).agg(
+            F.count("*").alias("call_count"), F.sum("duration").alias("total_duration"),
+            F.max("allowance_seconds").alias("allowance_seconds")), out, "usage", batch_id)
+        _store(lines.where("called_phone is not null and phone_datetime is not null")
+               .groupBy("called_phone", F.to_date("phone_datetime").alias("day")).agg(F.count("*").alias("calls")),
+               out, "numbers", batch_id)
+        received = batch.select(_hour("received_at"), F.lit("received").alias("outcome"))
+        _store(received.unionByName(lines.select(_hour("received_at"), "outcome"))
+               .groupBy("hour", "outcome").agg(F.count("*").alias("lines")), out, "quality", batch_id)
+        # Only months of calls in this micro-batch can have a new or an earlier crossing.
+        touched = keep(accepted.select("contract_id", *_call_month()).distinct())
+        usage = stored(spark, out, "usage").join(touched, MONTH, "left_semi")
+        _store(crossings(usage, stored(spark, out, "lines")), out, "alerts", batch_id)
+
+    writer = (read_feed(spark, source, files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
-def monthly_usage_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = latest_rows(spark, out, ["contract_id", "year", "month"])
-    return rows.select("contract_id", F.col("year").cast("int"), F.col("month").cast("int"),
-                       F.col("call_count").cast("long"), F.col("total_duration").cast("long"))
+def ingested_calls(spark: SparkSession, out: str) -> DataFrame:
+    """Every accepted line with its call id."""
+    return stored(spark, out, "calls").drop("batch_id")
 
 
-def called_number_counts(spark: SparkSession, lines: str, out: str, checkpoint: str,
-                         once: bool = True, files_per_trigger: int | None = None):
-    """Running count of distinct lines per called number (as stored) and call day."""
-    counts = (read_lines(spark, lines, files_per_trigger)
-              .filter(F.col("called_phone").isNotNull() & F.col("phone_datetime").isNotNull())
-              .groupBy("called_phone", F.to_date("phone_datetime").alias("day"))
-              .agg(F.count(F.lit(1)).alias("calls")))
+def rejected_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Every rejected line with its reasons."""
+    return stored(spark, out, "lines").where("outcome <> 'accepted'").drop("allowance_seconds", "batch_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch, out, batch_id)
 
-    return _start(counts, checkpoint, handle, output_mode="update", once=once)
+def monthly_usage(spark: SparkSession, out: str) -> DataFrame:
+    """Calls and seconds per contract and month of the call."""
+    return stored(spark, out, "usage").groupBy(*MONTH).agg(
+        F.sum("call_count").alias("call_count"), F.sum("total_duration").alias("total_duration"))
 
 
-def called_number_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["called_phone", "day"]).select(
-        "called_phone", "day", F.col("calls").cast("long"))
+def overage_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """One alert per contract and month over its allowance: the latest written, since a
+    file that lands late can hold an earlier line that crosses."""
+    found = F.max_by(F.struct("alert_line", "seconds_at_alert"), "batch_id").alias("alert")
+    return stored(spark, out, "alerts").groupBy(*MONTH).agg(found).select(*MONTH, "alert.*")
 
 
-def _hour(col: str):
-    """The wall-clock hour of a timestamp_ntz, independent of the session zone."""
-    c = F.col(col)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
-                                F.lit(0), F.lit(0)).alias("hour")
-
-
-def feed_quality(spark: SparkSession, source: str, lines: str, out: str, checkpoint: str,
-                 once: bool = True, files_per_trigger: int | None = None):
-    """Lines received per arrival hour (from the raw feed, copies included),
-    and first deliveries per hour and outcome (from the judged lines).
-    Repeated deliveries are received lines minus first deliveries of the
-    same hour, since copies share their arrival time."""
-    received = (read_feed(spark, source, files_per_trigger).groupBy(_hour("received_at"))
-                .agg(F.count(F.lit(1)).alias("lines")).withColumn("outcome", F.lit("received")))
-    firsts = (read_lines(spark, lines, files_per_trigger)
-              .groupBy(_hour("received_at"), "outcome").agg(F.count(F.lit(1)).alias("lines")))
-    out = out.rstrip("/")
-
-    def received_handler(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch, f"{out}/received", batch_id)
-
-    def outcome_handler(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch, f"{out}/outcomes", batch_id)
-
-    q1 = _start(received, f"{checkpoint.rstrip('/')}/received", received_handler,
-                output_mode="update", once=once)
-    q2 = _start(firsts, f"{checkpoint.rstrip('/')}/outcomes", outcome_handler,
-                output_mode="update", once=once)
-    return q1, q2
-
-
-def feed_quality_result(spark: SparkSession, out: str) -> DataFrame:
-    out = out.rstrip("/")
-    received = latest_rows(spark, f"{out}/received", ["hour", "outcome"])
-    outcomes = latest_rows(spark, f"{out}/outcomes", ["hour", "outcome"])
-    firsts = outcomes.groupBy("hour").agg(F.sum("lines").alias("_first"))
-    repeated = (received.join(firsts, "hour", "left")
-                .select("hour", F.lit("repeated").alias("outcome"),
-                        (F.col("lines") - F.coalesce("_first", F.lit(0))).alias("lines")))
-    allrows = received.unionByName(outcomes).unionByName(repeated)
-    return allrows.filter(F.col("lines") > 0).select("hour", "outcome", F.col("lines").cast("long"))
-
-
-# ---------------------------------------------------------------- alerts
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("contract_id", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("alert_line", T.LongType()),
-    T.StructField("seconds_at_alert", T.LongType())])
-ALERT_STATE = T.StructType([T.StructField("seconds", T.LongType()),
-                            T.StructField("alerted", T.BooleanType())])
-
-
-def _alert_step(key, frames, state):
-    """Per (contract, year, month): add this batch's lines in arrival order to
-    the running sum and emit one alert the first time it passes the allowance."""
-    seconds, alerted = (state.get if state.exists else (0, False))
-    parts = list(frames)
-    emitted = []
-    if parts:
-        pdf = pd.concat(parts).sort_values(["received_at", "batch_line"])
-        if not alerted:
-            running = seconds + pdf["duration"].astype("int64").cumsum()
-            over = running > pdf["allowance_seconds"].astype("int64")
-            if over.any():
-                i = int(over.to_numpy().argmax())
-                emitted.append((key[0], key[1], key[2], int(pdf["batch_line"].iloc[i]),
-                                int(running.iloc[i])))
-                alerted = True
-        seconds = seconds + int(pdf["duration"].astype("int64").sum())
-    state.update((seconds, alerted))
-    yield pd.DataFrame(emitted, columns=[f.name for f in ALERT_SCHEMA.fields])
-
-
-def overage_alerts(spark: SparkSession, lines: str, out: str, checkpoint: str,
-                   once: bool = True):
-    """One alert per contract and calendar month, raised by the accepted line
-    after which the month's running seconds first exceed the plan's free
-    minutes.  Lines of a plan that is unknown or has no minutes never alert.
-
-    Arrival order matters here, so every trigger takes all judged-line files
-    present: each ingest micro-batch lands as one partition folder moved into
-    place at commit, so a trigger sees whole ingest batches, and lines are
-    sorted by arrival inside each group."""
-    accepted = (read_lines(spark, lines)
-                .filter((F.col("outcome") == "accepted") & F.col("allowance_seconds").isNotNull())
-                .select("contract_id", F.year("phone_datetime").alias("year"),
-                        F.month("phone_datetime").alias("month"), "batch_line", "received_at",
-                        "duration", "allowance_seconds"))
-    alerts = accepted.groupBy("contract_id", "year", "month").applyInPandasWithState(
-        _alert_step, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+def feed_quality(spark: SparkSession, out: str) -> DataFrame:
+    """Lines per hour of arrival: received, repeated, accepted, or by reason of refusal."""
+    counts = stored(spark, out, "quality").groupBy("hour", "outcome").agg(F.sum("lines").alias("lines"))
+    first = F.when(F.col("outcome") == "received", F.col("lines")).otherwise(-F.col("lines"))
+    repeated = counts.groupBy("hour").agg(F.sum(first).alias("lines")).select("hour", F.lit("repeated").alias("outcome"), "lines")
+    return counts.unionByName(repeated).where("lines > 0")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch, out, batch_id)
 
-    return _start(alerts, checkpoint, handle, output_mode="append", once=once)
+def called_number_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Lines per called number and day of the call."""
+    return stored(spark, out, "numbers").groupBy("called_phone", "day").agg(F.sum("calls").alias("calls"))
 
 
-def overage_alerts_result(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*[f.name for f in ALERT_SCHEMA.fields])
+RESULTS = {
+    "stream_ingest_calls": lambda spark, out: ingested_calls(spark, out).select(*ACCEPTED_COLUMNS),
+    "stream_monthly_usage": monthly_usage,
+    "stream_overage_alerts": overage_alerts,
+    "stream_feed_quality": feed_quality,
+    "stream_called_number_counts": called_number_counts,
+}

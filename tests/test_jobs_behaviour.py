@@ -71,3 +71,19 @@ def test_update_keeps_row_count(spark, tmp_path):
     root = scale_dir("odd")
     edited = J.update_calls_job(spark, root, str(tmp_path / "u"))
     assert edited.count() == read_table(spark, root, "calls").count()
+
+
+def test_corrected_load_replaces_calls_and_rejects(spark, tmp_path):
+    source, out = scale_dir("sf0.001"), str(tmp_path / "loads")
+    root = tmp_path / "root"
+    root.mkdir()
+    for name in ("calls", "contracts"):
+        os.symlink(f"{source}/{name}.parquet", root / f"{name}.parquet")
+    batch = read_table(spark, source, "call_batch")
+    good = J.append_calls_job(spark, source, str(tmp_path / "all"), "day1").count()
+    batch.withColumn("duration", F.lit(0)).write.parquet(str(root / "call_batch.parquet"))
+    assert J.append_calls_job(spark, str(root), out, "day1").count() == 0
+    lines = batch.select("batch_line").distinct().count()
+    assert spark.read.parquet(f"{out}/call_quarantine").count() == lines
+    assert J.append_calls_job(spark, source, out, "day1").count() == good
+    assert spark.read.parquet(f"{out}/call_quarantine").count() == lines - good

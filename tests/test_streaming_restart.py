@@ -1,5 +1,4 @@
-"""The feed streams give the same final rows when the feed arrives in many
-files and the job is stopped and restarted part way."""
+"""The feed stream keeps the same tables however its files land and wherever it stops."""
 
 import os
 
@@ -13,60 +12,47 @@ from tests.conftest import scale_dir
 from tests.oracle import assert_same_rows, duckdb_result
 
 
-def _slice_feed(root: str, folder: str, parts: int) -> list[str]:
-    """Split the feed into arrival-ordered files, as a landing folder would hold."""
+def _slice_feed(root: str, folder, parts: int) -> list[str]:
+    """Split the feed into files in order of arrival, as a landing folder would hold."""
     table = pq.read_table(f"{root}/call_batch.parquet")
     n = table.num_rows
     paths = []
     for i in range(parts):
         lo, hi = i * n // parts, (i + 1) * n // parts
-        p = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(lo, hi - lo), p)
-        paths.append(p)
+        paths.append(str(folder / f"part-{i:03d}.parquet"))
+        pq.write_table(table.slice(lo, hi - lo), paths[-1])
     return paths
 
 
-@pytest.mark.parametrize("job", ["ingest", "usage", "alerts", "numbers"])
-def test_restart_gives_same_final_rows(spark, tmp_path, job):
+@pytest.mark.parametrize("case", ["in order", "oldest last", "crash before commit"])
+def test_same_tables(spark, tmp_path, monkeypatch, case):
     root = scale_dir("sf0.01")
-    staged = tmp_path / "all"
+    staged, landing = tmp_path / "all", tmp_path / "landing"
     staged.mkdir()
-    files = _slice_feed(root, str(staged), 6)
-    landing = tmp_path / "landing"
     landing.mkdir()
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    contracts = read_table(spark, root, "contracts")
-    plans = read_table(spark, root, "plans")
-    calls = read_table(spark, root, "calls")
-
-    ingest_out, ingest_ckpt = str(tmp_path / "ingest"), str(tmp_path / "ingest_ckpt")
-    lines = ST.lines_path(ingest_out)
+    files = _slice_feed(root, staged, 4)
+    if case == "oldest last":
+        files = [*files[1:], files[0]]
+    contracts, plans, calls = (read_table(spark, root, t) for t in ("contracts", "plans", "calls"))
     base = calls.agg({"call_id": "max"}).first()[0]
-
-    def run_once():
-        ST.run(ST.ingest_calls(spark, str(landing), contracts, plans, base, ingest_out,
-                               ingest_ckpt, files_per_trigger=1))
-        if job == "usage":
-            ST.run(ST.monthly_usage(spark, lines, out, ckpt, files_per_trigger=1))
-        elif job == "alerts":
-            ST.run(ST.overage_alerts(spark, lines, out, ckpt))
-        elif job == "numbers":
-            ST.run(ST.called_number_counts(spark, lines, out, ckpt, files_per_trigger=1))
-
-    for i, f in enumerate(files):
-        os.link(f, landing / os.path.basename(f))
-        if i in (1, 3, 5):
-            run_once()
-
-    if job == "ingest":
-        got = ST.ingested_calls(spark, ingest_out).select(*ST.ACCEPTED_COLUMNS)
-        name = "stream_ingest_calls"
-        ids = sorted(r.call_id for r in ST.ingested_calls(spark, ingest_out).collect())
-        assert ids == list(range(base + 1, base + 1 + len(ids)))
-    elif job == "usage":
-        got, name = ST.monthly_usage_result(spark, out), "stream_monthly_usage"
-    elif job == "alerts":
-        got, name = ST.overage_alerts_result(spark, out), "stream_overage_alerts"
-    else:
-        got, name = ST.called_number_counts_result(spark, out), "stream_called_number_counts"
-    assert_same_rows(got, duckdb_result(root, sql.statement(name)))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        ST.run_streams(spark, str(landing), contracts, plans, base, out, checkpoint,
+                       files_per_trigger=1).awaitTermination()
+
+    for i, path in enumerate(files):
+        os.link(path, landing / os.path.basename(path))
+        if case == "crash before commit" and i == 2:
+            with monkeypatch.context() as broken:
+                # All tables but the last are written when the micro-batch fails.
+                broken.setattr(ST, "crossings", lambda usage, lines: 1 / 0)
+                with pytest.raises(Exception, match="division by zero"):
+                    run()
+        if i in (0, 2, 3):
+            run()
+
+    for name, result in ST.RESULTS.items():
+        assert_same_rows(result(spark, out), duckdb_result(root, sql.statement(name)))
+    ids = sorted(r.call_id for r in ST.ingested_calls(spark, out).collect())
+    assert ids == list(range(base + 1, base + 1 + len(ids)))
