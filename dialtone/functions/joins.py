@@ -1,8 +1,8 @@
 """Join helpers.
 
-A side is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to the planner (sort-merge, with
-adaptive skew splitting).  The check stops reading after bound + 1 rows.
+No join is forced: the planner broadcasts a side whose measured size is below
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both, splitting
+skewed keys at run time.
 """
 
 from __future__ import annotations
@@ -11,19 +11,14 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-_checked: dict[int, bool] = {}
-# Sets kept in memory by bounded_broadcast inside an open release_kept() block.
+# Sets kept in memory by lookup_side inside an open release_kept() block.
 _kept: list[list[DataFrame]] = []
 
 
 @contextmanager
 def release_kept():
-    """Unpersist, on leaving the block, every set that bounded_broadcast kept
+    """Unpersist, on leaving the block, every set that lookup_side kept
     inside it.  Long-running jobs (a stream's micro-batch handler, a chain of
     steps) use it so kept sets do not pile up."""
     _kept.append([])
@@ -43,29 +38,14 @@ def keep(df: DataFrame) -> DataFrame:
     return df
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when df holds at most max_rows rows (reads at most max_rows + 1)."""
-    try:
-        key = hash((df.semanticHash(), max_rows))
-    except Exception:
-        key = None
-    if key is not None and key in _checked:
-        return _checked[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _checked[key] = small
-    return small
-
+def lookup_side(df: DataFrame, materialize: bool = False) -> DataFrame:
+    """df as the side of a join that is expected to be small.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      materialize: bool = False) -> DataFrame:
-    """df marked for broadcast if its size is within the bound, else df unchanged.
-
-    With ``materialize=True`` a derived set is kept (memory, spilling to
-    disk) when first computed, so the size check and the join that follows
-    read the kept rows instead of computing the plan that produced them
-    twice.  Lost blocks are recomputed from the plan, so this survives the
-    loss of an executor."""
+    The planner decides by measured bytes whether it is broadcast.  A stored table's
+    size is known; a derived set's is not, so with ``materialize`` it is computed once
+    and kept (memory, spilling to disk) before the join is planned.  Lost blocks are
+    recomputed from the plan, so this survives the loss of an executor."""
     if materialize:
         df = keep(df)
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+        df.count()
+    return df

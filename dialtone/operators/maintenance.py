@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import period_end, period_start
-from dialtone.functions.joins import bounded_broadcast, keep
+from dialtone.functions.joins import lookup_side, keep
 from dialtone.operators.validation import (
     attach_contract_status, contract_change_problems, feed_line_problems, row_rule_checks,
     unique_key_column)
@@ -53,7 +53,7 @@ def clean_calls(calls: DataFrame, contracts: DataFrame) -> tuple[DataFrame, Data
     shared_ids = (distinct.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("call_id", F.lit(True).alias("_shared")))
     checked = feed_line_problems(distinct, contracts)
-    checked = checked.join(bounded_broadcast(shared_ids, materialize=True), "call_id", "left")
+    checked = checked.join(lookup_side(shared_ids, materialize=True), "call_id", "left")
     reasons = F.transform("problems", lambda p: p.getField("reason"))
     reasons = F.when(F.col("call_id").isNull(), F.array_union(F.array(F.lit("not_null")), reasons)) \
         .otherwise(reasons)
@@ -170,7 +170,7 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
     new values), found with one aggregation."""
     edits = call_changes.distinct()
     edit_ids = edits.select("call_id").distinct()
-    existing = (calls.select("call_id").join(bounded_broadcast(edit_ids, materialize=True),
+    existing = (calls.select("call_id").join(lookup_side(edit_ids, materialize=True),
                                              "call_id", "left_semi")
                 .distinct().withColumn("_exists", F.lit(True)))
     checked = feed_line_problems(edits, contracts, narrow=True).join(existing, "call_id", "left")
@@ -184,7 +184,7 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
     latest = good.groupBy("call_id").agg(
         F.max(F.struct("changed_at", *EDIT_VALUES)).alias("_w"))
     winners = latest.select("call_id", *[F.col(f"_w.{c}").alias(f"_new_{c}") for c in EDIT_VALUES])
-    edited = calls.join(bounded_broadcast(winners, materialize=True), "call_id", "left")
+    edited = calls.join(lookup_side(winners, materialize=True), "call_id", "left")
     has_edit = F.col("_new_contract_id").isNotNull()
     result = edited.select(
         "call_id",
@@ -236,7 +236,7 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
     deleted_by_merge = last.filter(F.col("_w.is_d")).select("contract_id")
 
     base = contracts.select(*CONTRACT_COLUMNS)
-    touched_small = bounded_broadcast(touched, materialize=True)
+    touched_small = lookup_side(touched, materialize=True)
     merged = base.join(touched_small, "contract_id", "left_anti").unionByName(upserted)
     # Existing ids are looked up only for the contracts the log touches.
     base_ids = (base.select("contract_id").join(touched_small, "contract_id", "left_semi")
@@ -268,13 +268,13 @@ def calls_outside_after_merge(calls: DataFrame, old_contracts: DataFrame,
     """Stored calls that the merge left outside their contract's period or
     without their contract: distinct (call_id, contract_id, phone_datetime,
     violation).  Calls already outside before the merge are not listed."""
-    changed = bounded_broadcast(merge["changed"], materialize=True)
+    changed = lookup_side(merge["changed"], materialize=True)
     old = old_contracts.select("contract_id", F.col("start_date").alias("_os"),
                                F.col("end_date").alias("_oe")).join(changed, "contract_id", "left_semi")
     new = merge["contracts"].select("contract_id", F.col("start_date").alias("_ns"),
                                     F.col("end_date").alias("_ne"), F.lit(True).alias("_kept")) \
         .join(changed, "contract_id", "left_semi")
-    periods = bounded_broadcast(old.join(new, "contract_id", "left"))
+    periods = lookup_side(old.join(new, "contract_id", "left"))
     rows = calls.select("call_id", "contract_id", "phone_datetime").join(periods, "contract_id")
     ts = F.col("phone_datetime")
     inside_old = (ts >= period_start("_os")) & (ts < period_end("_oe"))
@@ -292,7 +292,7 @@ def delete_cascade_contracts(calls: DataFrame, contract_keys: DataFrame) -> Data
     """Calls left after deleting the given contracts with the calls they made.
     Calls *to* a deleted contract's number stay."""
     keys = contract_keys.select(F.col("contract_id")).distinct()
-    return calls.join(bounded_broadcast(keys), "contract_id", "left_anti").select(*CALL_COLUMNS)
+    return calls.join(lookup_side(keys), "contract_id", "left_anti").select(*CALL_COLUMNS)
 
 
 def contract_delete_keys(delete_requests: DataFrame) -> DataFrame:
@@ -313,7 +313,7 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     position of the rows referring to it and whether some referring row is
     never deleted.  A request is blocked while any referrer still exists."""
     reqs = requests.filter(F.col("table_name") == table).withColumn("_pos", _request_position())
-    asked = bounded_broadcast(reqs.select("key").distinct(), materialize=True)
+    asked = lookup_side(reqs.select("key").distinct(), materialize=True)
     # Only the requested keys are looked up, so the table is scanned, not shuffled.
     ids = (existing.select(F.col(KEYS[table]).alias("key")).join(asked, "key", "left_semi")
            .distinct().withColumn("_exists", F.lit(True)))
@@ -369,7 +369,7 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
     contracts, customers = tables["contracts"], tables["customers"]
 
     def asked(table: str) -> DataFrame:
-        return bounded_broadcast(reqs.filter(F.col("table_name") == table)
+        return lookup_side(reqs.filter(F.col("table_name") == table)
                                  .select("key").distinct(), materialize=True)
 
     out_ct, del_ct = _first_unblocked(reqs, "contracts", contracts, None)
@@ -388,7 +388,7 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
     outcomes = out_ct.unionByName(out_cu).unionByName(out_pl).unionByName(out_ci).unionByName(other)
 
     def without(df: DataFrame, key: str, deleted: DataFrame) -> DataFrame:
-        gone = bounded_broadcast(deleted.select(F.col("key").alias(key)))
+        gone = lookup_side(deleted.select(F.col("key").alias(key)))
         return df.join(gone, key, "left_anti").select(*df.columns)
 
     after = dict(tables)
@@ -405,7 +405,7 @@ def delete_restrict(tables: dict[str, DataFrame], delete_requests: DataFrame
 def _narrow_column(existing: DataFrame, col: str, batch_values: DataFrame) -> DataFrame:
     """Distinct values of ``col`` in existing that the batch also holds,
     found with a broadcast semi-join so existing is scanned, not shuffled."""
-    return (existing.select(col).join(bounded_broadcast(batch_values.distinct(), materialize=True),
+    return (existing.select(col).join(lookup_side(batch_values.distinct(), materialize=True),
                                       col, "left_semi").distinct())
 
 
@@ -455,7 +455,7 @@ def append_rows(tables: dict[str, DataFrame], table: str, batch: DataFrame,
         repeated = (batch.groupBy(k).agg(F.count(F.lit(1)).alias("_n"))
                     .filter((F.col("_n") > 1) & F.col(k).isNotNull()).select(k))
         clash = taken.unionByName(repeated).distinct().withColumn(f"{k}_clash", F.lit(True))
-        batch = batch.join(bounded_broadcast(clash, materialize=True), k, "left")
+        batch = batch.join(lookup_side(clash, materialize=True), k, "left")
         rule = "primary_key" if col == key else "unique"
         checks.append(F.when(F.col(f"{k}_clash").isNotNull(),
                              F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))))

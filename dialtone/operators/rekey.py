@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.joins import bounded_broadcast, keep
+from dialtone.functions.joins import lookup_side, keep
 from dialtone.session import checkpoint_root, cut_lineage
 from dialtone.sources.schemas import KEYS, LINKS
 
@@ -50,11 +50,11 @@ def _initial_state(tables: dict[str, DataFrame], renames: DataFrame) -> DataFram
             continue
         ids = named.filter(F.col("table_name") == table)
         keys = (tables[table].select(F.col(key).alias("v0"))
-                .join(bounded_broadcast(ids.select("v0")), "v0", "left_semi").distinct()
+                .join(lookup_side(ids.select("v0")), "v0", "left_semi").distinct()
                 .withColumn("is_key", F.lit(True)))
         child, col = CHILD_OF[table]
         counts = (tables[child].select(F.col(col).alias("v0"))
-                  .join(bounded_broadcast(ids.select("v0")), "v0", "left_semi")
+                  .join(lookup_side(ids.select("v0")), "v0", "left_semi")
                   .groupBy("v0").agg(F.count(F.lit(1)).alias("child_count")))
         parts.append(ids.join(keys, "v0", "left").join(counts, "v0", "left")
                      .select("table_name", "v0", F.col("v0").alias("cur"),
@@ -144,7 +144,7 @@ def remap(df: DataFrame, col: str, state: DataFrame, table: str, keys_only: bool
     """Rewrite column ``col`` of df, which holds ids of ``table``, through the renames."""
     mapping = id_mapping(state, table, keys_only).select(
         F.col("v0").alias(col), F.col("cur").alias("_new"))
-    return _rewrite(df, col, bounded_broadcast(mapping))
+    return _rewrite(df, col, lookup_side(mapping))
 
 
 def apply_renames(tables: dict[str, DataFrame], state: DataFrame) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.expressions import (
     DateLike, between_ts, date_lit, in_year, month_grid, percentage_change,
     rounded_ratio, seconds_of_day, starts_with_folded, sum_or_zero, time_of_day_seconds)
-from dialtone.functions.joins import bounded_broadcast
+from dialtone.functions.joins import lookup_side
 
 
 
@@ -60,7 +60,7 @@ def customers_in_large_cities(customers: DataFrame, cities: DataFrame,
                               population_over: int = 20000) -> DataFrame:
     """Names of customers living in a city with more than ``population_over`` people."""
     large = cities.filter(F.col("population") > population_over).select("city_id")
-    return (customers.join(bounded_broadcast(large), "city_id", "left_semi")
+    return (customers.join(lookup_side(large), "city_id", "left_semi")
             .select("first_name", "last_name"))
 
 
@@ -74,7 +74,7 @@ def customers_on_plan(contracts: DataFrame, plans: DataFrame,
     """Distinct customers with any contract, expired or not, on a plan whose
     name starts with ``prefix`` (case and accents ignored), ascending."""
     wanted = matching_plans(plans, prefix).select("plan_id")
-    return (contracts.join(bounded_broadcast(wanted), "plan_id", "left_semi")
+    return (contracts.join(lookup_side(wanted), "plan_id", "left_semi")
             .select("customer_id").distinct().orderBy("customer_id"))
 
 
@@ -141,7 +141,7 @@ def top_called_numbers(calls: DataFrame, contracts: DataFrame, year: int = 2022,
 
 
 def _plan_allowance(plans: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return lookup_side(
         plans.filter(F.col("minutes").isNotNull())
         .select("plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
 
@@ -204,7 +204,7 @@ def avg_duration_by_city_gender(calls: DataFrame, contracts: DataFrame, customer
     has no timed call.  Cities without a traced call are absent."""
     traced = (_calls_by_customer(_calls_in_year(calls, year), contracts)
               .join(customers.select("customer_id", "gender", "city_id"), "customer_id")
-              .join(bounded_broadcast(cities.select("city_id")), "city_id", "left_semi"))
+              .join(lookup_side(cities.select("city_id")), "city_id", "left_semi"))
     return (traced.groupBy("city_id")
             .agg(_gender_mean("Female").alias("avg_female"),
                  _gender_mean("Male").alias("avg_male"))
@@ -263,7 +263,7 @@ def monthly_contract_usage(calls: DataFrame, contracts: DataFrame, plans: DataFr
     """Per contract and calendar month with calls: calls made, seconds called,
     the plan's free seconds and whether they were exceeded (NULL when unknown)."""
     usage = per_contract_seconds(calls, _year().alias("year"), _month().alias("month"))
-    allowance = bounded_broadcast(plans.select(
+    allowance = lookup_side(plans.select(
         "plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
     return (usage.join(contracts.select("contract_id", "plan_id"), "contract_id")
             .join(allowance, "plan_id", "left")
@@ -285,7 +285,7 @@ def plan_yoy_change(calls: DataFrame, contracts: DataFrame, plans: DataFrame,
                 .groupBy("plan_id", "month")
                 .agg(F.sum(F.when(F.col("year") == year, F.col("seconds"))).alias("total_current"),
                      F.sum(F.when(F.col("year") == base_year, F.col("seconds"))).alias("total_base")))
-    grid = month_grid(bounded_broadcast(plans.select("plan_id")), "plan_id")
+    grid = month_grid(lookup_side(plans.select("plan_id")), "plan_id")
     cur, base = sum_or_zero("total_current"), sum_or_zero("total_base")
     return (grid.join(per_plan, ["plan_id", "month"], "left")
             .select("plan_id", F.col("month").cast("int").alias("month"),
@@ -301,7 +301,7 @@ def city_monthly_traffic_share(calls: DataFrame, contracts: DataFrame, customers
     in_y = _calls_in_year(calls, year).withColumn("month", _month())
     month_totals = in_y.groupBy("month").agg(F.sum("duration").alias("month_total"))
     per_city = city_seconds(in_y, contracts, customers, "month")
-    grid = month_grid(bounded_broadcast(cities.select("city_id")), "city_id")
+    grid = month_grid(lookup_side(cities.select("city_id")), "city_id")
     return (grid.join(per_city, ["city_id", "month"], "left")
             .join(F.broadcast(month_totals), "month", "left")
             .select("city_id", F.col("month").cast("int").alias("month"),
@@ -318,10 +318,10 @@ def expiring_contracts_with_usage(contracts: DataFrame, customers: DataFrame, pl
     ending = (_expiring(contracts, as_of, within_days)
               .select("contract_id", "phone_number", "customer_id", "plan_id")
               .join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
-              .join(bounded_broadcast(plans.select("plan_id", "plan_name")), "plan_id", "left"))
+              .join(lookup_side(plans.select("plan_id", "plan_name")), "plan_id", "left"))
     # Only the expiring contracts' calls are summed: their ids are broadcast
     # (within the bound) and filter the call scan before any shuffle.
-    wanted = bounded_broadcast(ending.select("contract_id").distinct(), materialize=True)
+    wanted = lookup_side(ending.select("contract_id").distinct(), materialize=True)
     recent = (calls
               .filter((F.col("phone_datetime") >= F.date_sub(day, lookback_days).cast("timestamp_ntz"))
                       & (F.col("phone_datetime") < day.cast("timestamp_ntz")))
@@ -413,7 +413,7 @@ def overage_customers(calls: DataFrame, contracts: DataFrame, plans: DataFrame,
             .join(_plan_allowance(plans), "plan_id")
             .filter(F.col("seconds") > F.col("allowance_seconds"))
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("over_months")))
-    large = bounded_broadcast(cities.filter(F.col("population") > population_over).select("city_id"))
+    large = lookup_side(cities.filter(F.col("population") > population_over).select("city_id"))
     return (customers.select("customer_id", "first_name", "last_name", "city_id")
             .join(large, "city_id", "left_semi")
             .join(over, "customer_id")
@@ -425,7 +425,7 @@ def plan_prefix_usage(plans: DataFrame, contracts: DataFrame, calls: DataFrame,
     """For each plan whose name starts with ``prefix`` (case and accents
     ignored): distinct customers among its contracts and seconds called in
     ``year``."""
-    wanted = bounded_broadcast(matching_plans(plans, prefix).select("plan_id", "plan_name"))
+    wanted = lookup_side(matching_plans(plans, prefix).select("plan_id", "plan_name"))
     on_plan = contracts.select("contract_id", "customer_id", "plan_id").join(
         wanted.select("plan_id"), "plan_id", "left_semi")
     per_contract = per_contract_seconds(_calls_in_year(calls, year))
@@ -448,7 +448,7 @@ def unattributed_call_seconds(calls: DataFrame, contracts: DataFrame, customers:
                                      F.lit(True).alias("has_contract")), "contract_id", "left")
               .join(customers.select("customer_id", "city_id",
                                      F.lit(True).alias("has_customer")), "customer_id", "left")
-              .join(bounded_broadcast(cities.select("city_id", F.lit(True).alias("has_city"))),
+              .join(lookup_side(cities.select("city_id", F.lit(True).alias("has_city"))),
                     "city_id", "left"))
     reason = (F.when(F.col("has_contract").isNull(), F.lit("unknown_contract"))
                .when(F.col("has_customer").isNull(), F.lit("unknown_customer"))
@@ -493,7 +493,7 @@ def contract_churn_by_month(contracts: DataFrame, plans: DataFrame, year: int =
     ends = (contracts.filter((F.col("end_date") >= first) & (F.col("end_date") < after))
             .groupBy("plan_id", F.month("end_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("ended")))
-    grid = month_grid(bounded_broadcast(plans.select("plan_id")), "plan_id")
+    grid = month_grid(lookup_side(plans.select("plan_id")), "plan_id")
     started, ended = sum_or_zero("started"), sum_or_zero("ended")
     return (grid.join(starts, ["plan_id", "month"], "left").join(ends, ["plan_id", "month"], "left")
             .select("plan_id", F.col("month").cast("int").alias("month"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import fold_text, period_end, period_start, period_violation
-from dialtone.functions.joins import bounded_broadcast
+from dialtone.functions.joins import lookup_side
 from dialtone.sources.schemas import (
     GENDERS, KEYS, LINKS, RANGE_RULES, SCHEMAS, TEXT_LIMITS, UNIQUE_COLUMNS, required_columns)
 
@@ -119,7 +119,7 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
         shared = df.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         # Shared values are few; broadcasting them keeps a value held by many
         # rows from landing in a single join task.
-        parts.append(df.join(bounded_broadcast(shared.select("_k"), materialize=True), "_k",
+        parts.append(df.join(lookup_side(shared.select("_k"), materialize=True), "_k",
                              "left_semi")
                      .select(F.lit(t).alias("table_name"),
                              F.col(_first_column(t)).alias("row_key"),
@@ -142,7 +142,7 @@ def foreign_key_violations(tables: dict[str, DataFrame],
         parent_ids = tables[parent].select(F.col(KEYS[parent]).alias("_id"))
         missing = refs.join(parent_ids, "_id", "left_anti")
         rows = tables[child].join(
-            bounded_broadcast(missing, materialize=True).withColumnRenamed("_id", col), col,
+            lookup_side(missing, materialize=True).withColumnRenamed("_id", col), col,
             "left_semi")
         parts.append(rows.select(F.lit(child).alias("child_table"),
                                  F.col(_first_column(child)).alias("row_key"),
@@ -159,7 +159,7 @@ def narrow_to_keys(dim: DataFrame, events: DataFrame, key: str) -> DataFrame:
     the broadcast bound dim is filtered while it is scanned instead of being
     shuffled.  Above the bound the semi-join is left to the planner."""
     keys = events.select(key).filter(F.col(key).isNotNull()).distinct()
-    return dim.join(bounded_broadcast(keys, materialize=True), key, "left_semi")
+    return dim.join(lookup_side(keys, materialize=True), key, "left_semi")
 
 
 def suspect_contracts(events: DataFrame, contracts: DataFrame, ts: str = "phone_datetime",
@@ -191,7 +191,7 @@ def attach_contract_status(events: DataFrame, contracts: DataFrame,
     Rows of contracts that are known and whose every event lies in period
     need no lookup; only suspect contracts are joined, broadcast when their
     number allows."""
-    suspects = bounded_broadcast(suspect_contracts(events, contracts, ts, narrow), materialize=True)
+    suspects = lookup_side(suspect_contracts(events, contracts, ts, narrow), materialize=True)
     joined = events.join(suspects, "contract_id", "left")
     known = F.when(F.col("contract_id").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.coalesce(F.col("known"), F.lit(True)))
@@ -345,7 +345,7 @@ def contract_change_problems(changes: DataFrame, customers: DataFrame, plans: Da
     each change row by itself: bad_op; for I and U rows not_null, date_order,
     length and foreign_key."""
     cust = customers.select(F.col("customer_id"), F.lit(True).alias("_cust_ok")).distinct()
-    plan = bounded_broadcast(plans.select(F.col("plan_id"), F.lit(True).alias("_plan_ok")).distinct())
+    plan = lookup_side(plans.select(F.col("plan_id"), F.lit(True).alias("_plan_ok")).distinct())
     joined = changes.join(cust, "customer_id", "left").join(plan, "plan_id", "left")
     upsert = F.col("op").isin("I", "U")
 

@@ -178,6 +178,11 @@ def report_set(tables: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
         "unattributed_call_seconds": R.unattributed_call_seconds(
             calls, contracts, customers, cities, year),
         "received_calls_per_contract": R.received_calls_per_contract(calls, contracts, year),
+        "expiring_contracts": R.expiring_contracts(contracts, customers),
+        "expiring_contracts_with_usage": R.expiring_contracts_with_usage(
+            contracts, customers, plans, calls),
+        "calls_by_hour_of_day": R.calls_by_hour_of_day(calls, contracts, year),
+        "contract_churn_by_month": R.contract_churn_by_month(contracts, plans, year),
     }
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtone.functions.joins import bounded_broadcast, keep, release_kept
+from dialtone.functions.joins import lookup_side, keep, release_kept
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
 from dialtone.session import checkpoint_root
@@ -54,11 +54,11 @@ def judge_lines(lines: DataFrame, contracts: DataFrame, plans: DataFrame) -> Dat
 
     Contracts are first narrowed to the ids these lines name and that subset
     is stored once, so the period check and the plan lookup both read it."""
-    named = bounded_broadcast(
+    named = lookup_side(
         narrow_to_keys(contracts, lines, "contract_id")
         .select("contract_id", "start_date", "end_date", "plan_id"), materialize=True)
     checked = feed_line_problems(lines, named)
-    allowance = bounded_broadcast(plans.select(
+    allowance = lookup_side(plans.select(
         "plan_id", (F.col("minutes").cast("long") * 60).alias("allowance_seconds")))
     reasons = F.array_distinct(F.transform("problems", lambda p: p.getField("reason")))
     return (checked.join(named.select("contract_id", "plan_id"), "contract_id", "left")
