@@ -113,49 +113,46 @@ def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 class PrefixTree:
-    """Ordered sets in a trie.  Each node holds the stretch of n-grams that all sets
-    below it share after their common beginning."""
+    """Sorted sets in a trie.  Each node holds the stretch of n-grams that all sets below
+    it share after their common beginning; these sets are neighbours in the order."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
-        # Each node: the set that names its stretch, where that begins and ends, its
-        # children, the sets that end there, and the sizes of the sets below.
-        self.nodes: list[list] = []
-        self._grow(np.arange(len(sets)), 0)
-
-    def _grow(self, members: np.ndarray, start: int) -> int:
-        """Adds the node of sets that agree before ``start`` and at it."""
-        todo = [(members, start, None)]
-        root = len(self.nodes)
+        sizes = np.array([len(s) for s in sets])
+        # Each node: the sets below (from, to), how many of them end there, its stretch
+        # (from, to), the smallest and largest size below, and its children.
+        self.nodes: list[tuple[int, int, int, int, int, int, int, list[int]]] = []
+        todo = [(0, len(sets), 0, [])]
         while todo:
-            members, start, above = todo.pop()
-            first, last = self.sets[members[0]], self.sets[members[-1]]
+            low, high, start, siblings = todo.pop()
+            first, last = sets[low], sets[high - 1]
             n = min(len(first), len(last))
             differ = np.flatnonzero(first[start:n] != last[start:n])
             end = start + int(differ[0]) if len(differ) else n
-            sizes = [len(self.sets[m]) for m in members]
-            whole = [m for m, size in zip(members, sizes, strict=True) if size == end]
-            self.nodes.append([members[0], start, end, [], whole, min(sizes), max(sizes)])
-            if above is not None:
-                self.nodes[above][3].append(len(self.nodes) - 1)
-            rest = members[len(whole):]  # a set that ends here stands before those that go on
-            if len(rest):
-                keys = np.array([self.sets[m][end] for m in rest])
-                for part in np.split(rest, np.flatnonzero(keys[1:] != keys[:-1]) + 1):
-                    todo.append((part, end, len(self.nodes) - 1))
-        return root
-
-    def similar(self, query: np.ndarray) -> list[int]:
-        """The sets that are similar enough to ``query``."""
+            below = sizes[low:high]
+            whole = int((below == end).sum())  # these stand before those that go on
+            siblings.append(len(self.nodes))
+            children: list[int] = []
+            self.nodes.append((low, high, whole, start, end, int(below.min()), int(below.max()), children))
+            if low + whole < high:
+                keys = np.array([s[end] for s in sets[low + whole:high]])
+                cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+                todo += [(low + whole + a, low + whole + b, end, children) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def similar(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
+        """The sets marked in ``wanted`` that are similar enough to ``query``."""
         size, found = len(query), []
+        before = [0, *np.cumsum(wanted).tolist()]
         todo = [(0, 0, 0)]
         while todo:
             number, overlap, passed = todo.pop()
-            name, start, end, children, whole, least, most = self.nodes[number]
-            if 100 * least > -(-10_000 * size // SIMILAR) or 100 * most < SIMILAR * size:
+            low, high, whole, start, end, least, most, children = self.nodes[number]
+            if before[low] == before[high]:
+                continue
+            if SIMILAR * least > 100 * size or 100 * most < SIMILAR * size:
                 continue
             if end > start:
-                stretch = self.sets[name][start:end]
+                stretch = self.sets[low][start:end]
                 at = np.searchsorted(query, stretch)
                 at[at == size] = size - 1
                 overlap += int((query[at] == stretch).sum())
@@ -164,35 +161,30 @@ class PrefixTree:
             best = overlap + min(size - passed, most - end)
             if (100 + SIMILAR) * best < SIMILAR * (size + max(least, best)):
                 continue
-            found += [m for m in whole if (100 + SIMILAR) * overlap >= SIMILAR * (size + end)]
+            if (100 + SIMILAR) * overlap >= SIMILAR * (size + end):
+                found += [i for i in range(low, low + whole) if wanted[i]]
             todo += [(child, overlap, passed) for child in children]
         return found
 
 
 def _linked(table: pa.Table) -> pa.Table:
-    """Links that connect a block's similar sets, at most one per set."""
+    """Links from each set of a block to the smallest document it is connected with.
+
+    Sets that are connected already are not compared again."""
     docs = table.column("doc_id").to_numpy()
     sets = [np.frombuffer(x.as_buffer(), np.dtype(">u8")) for x in table.column("grams")]
     order = sorted(range(len(sets)), key=lambda i: sets[i].tobytes())
     docs, sets = docs[order], [sets[i].astype(np.uint64) for i in order]
-    group = list(range(len(sets)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = i = group[group[i]]
-        return i
-
-    links = []
+    group = docs.copy()
     if len(sets) > 1:
         tree = PrefixTree(sets)
         for i, own in enumerate(sets):
-            for j in tree.similar(own):
-                a, b = top(i), top(j)
-                if a != b:
-                    group[a] = b
-                    links.append((docs[i], docs[j]))
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
+            for j in tree.similar(own, group != group[i]):
+                if group[i] != group[j]:
+                    low, high = sorted((group[i], group[j]))
+                    group[group == high] = low
+    moved = group != docs
+    return pa.table({"a": docs[moved], "b": group[moved]})
 
 
 def links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
@@ -200,12 +192,14 @@ def links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
 
     ``classes`` lists those documents: doc_id and the size of the set."""
     # A similar set has at least SIMILAR hundredths of this one's size, and shares SURPLUS
-    # hundredths of the smaller size with it.  In one of the blocks where both meet they
-    # share at least their mean number.
-    least = F.floor(F.col("size") * (SIMILAR * SURPLUS) / 10_000)
+    # hundredths of the smaller size with it.  If both leave blocks with less than half
+    # of that in all, they still meet in another one.
+    least = F.greatest(F.lit(1), F.floor(F.col("size") * (SIMILAR * SURPLUS) / 10_000))
+    own = Window.partitionBy("doc_id")
     meetings = (_meetings(docs, common).join(classes.select("doc_id", "size"), "doc_id")
-                .withColumn("blocks", F.count("*").over(Window.partitionBy("doc_id")))
-                .where(F.col("shared") * F.col("blocks") >= least).select("block", "doc_id"))
+                .withColumn("total", F.sum("shared").over(own))
+                .withColumn("so_far", F.sum("shared").over(own.orderBy("shared", "block")))
+                .where((F.col("total") >= least) & (2 * F.col("so_far") >= least)).select("block", "doc_id"))
     meetings = written(meetings, "meetings")
     blocks = meetings.groupBy("block").count().where("count > 1").withColumn(
         "parts", F.ceil(F.col("count") / BLOCK_SETS).cast("int"))
