@@ -218,7 +218,8 @@ def links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
                                           names=["doc_id", "cells", "grams"])
 
     kind = wanted.schema["cells"].dataType.simpleString()
-    sets = docs.join(wanted, "doc_id").select("doc_id", "text", "cells").mapInArrow(
+    # The list grows with the documents, so it is never broadcast.
+    sets = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "cells").mapInArrow(
         in_slices(pack), f"doc_id long, cells {kind}, grams binary")
     return (sets.select("doc_id", "grams", F.explode("cells").alias("cell")).select("doc_id", "grams", "cell.*")
             .groupBy("block", "low", "high").applyInArrow(_linked, "a long, b long"))
