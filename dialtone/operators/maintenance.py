@@ -199,6 +199,15 @@ def _change_order() -> Column:
     return F.struct("changed_at", "op", *[c for c in CONTRACT_COLUMNS if c != "contract_id"])
 
 
+def judge_contract_changes(changes: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Change rows with 'reasons', empty where the change can be applied.
+
+    Texts of any length are merged; only the check of the log itself lists long ones."""
+    problems = F.filter("problems", lambda p: p.getField("reason") != "length")
+    reasons = F.array_distinct(F.transform(problems, lambda p: p.getField("reason")))
+    return contract_change_problems(changes, customers, plans).withColumn("reasons", reasons).drop("problems")
+
+
 def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
                            customers: DataFrame, plans: DataFrame,
                            as_of: Column | None = None) -> dict[str, DataFrame]:
@@ -220,11 +229,7 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
     changes = contract_changes.distinct()
     if as_of is not None:
         changes = changes.filter(F.col("changed_at") <= as_of)
-    checked = contract_change_problems(changes, customers, plans)
-    # Texts of any length are merged; only the check of the log itself lists long ones.
-    problems = F.filter("problems", lambda p: p.getField("reason") != "length")
-    reasons = F.transform(problems, lambda p: p.getField("reason"))
-    checked = checked.withColumn("reasons", F.array_distinct(reasons)).drop("problems")
+    checked = judge_contract_changes(changes, customers, plans)
     is_d = F.col("op") == "D"
     effective = checked.filter(F.size("reasons") == 0)
 
@@ -263,6 +268,26 @@ def merge_contract_changes(contracts: DataFrame, contract_changes: DataFrame,
             "changed": touched}
 
 
+def contract_history(contracts: DataFrame, contract_changes: DataFrame, customers: DataFrame,
+                     plans: DataFrame) -> DataFrame:
+    """Every version of every contract with the time it was valid: valid_from (included,
+    NULL if it stood before the log) and valid_to (excluded, NULL if it still stands).
+
+    Changes are accepted and ordered as in the merge.  Of several at one moment the last
+    counts, and a change that alters nothing starts no version."""
+    changes = judge_contract_changes(contract_changes.distinct(), customers, plans).where(F.size("reasons") == 0)
+    row = F.struct(*CONTRACT_COLUMNS)
+    last = F.max(F.struct(_change_order().alias("place"), F.when(F.col("op") != "D", row).alias("version")))
+    moments = changes.groupBy("contract_id", F.col("changed_at").alias("valid_from")).agg(last.alias("last")).select(
+        "contract_id", "valid_from", "last.version")
+    before_log = contracts.select("contract_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), row.alias("version"))
+    own = Window.partitionBy("contract_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return (before_log.unionByName(moments).withColumn("before", F.lag("version").over(own))
+            .where(~F.col("version").eqNullSafe(F.col("before")))
+            .withColumn("valid_to", F.lead("valid_from").over(own))
+            .where("version is not null").select("version.*", "valid_from", "valid_to"))
+
+
 def calls_outside_after_merge(calls: DataFrame, old_contracts: DataFrame,
                               merge: dict[str, DataFrame]) -> DataFrame:
     """Stored calls that the merge left outside their contract's period or

@@ -31,6 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     job("dedupe-calls", "write calls without repeated rows")
     a = job("append-calls", "load the call feed into calls", mode=True)
     a.add_argument("--load-key", required=True, help="name of this load; a rerun replaces it")
+    b = job("append-rows", "load the batches of new rows for all core tables", mode=True)
+    b.add_argument("--load-key", required=True, help="name of this load; a rerun replaces it")
+    job("call-mart", "write one wide table of all calls")
+    job("contract-history", "write every version of every contract")
     job("update-calls", "apply call edits", mode=True)
     job("upsert-contracts", "merge the contract change log")
     job("delete-restrict", "carry out delete requests", mode=True)
@@ -57,6 +61,12 @@ def main(argv: list[str] | None = None) -> None:
         J.dedupe_calls_job(spark, args.root, args.out)
     elif args.job == "append-calls":
         J.append_calls_job(spark, args.root, args.out, args.load_key, args.mode)
+    elif args.job == "append-rows":
+        J.append_rows_job(spark, args.root, args.out, args.load_key, args.mode)
+    elif args.job == "call-mart":
+        J.call_mart_job(spark, args.root, args.out)
+    elif args.job == "contract-history":
+        J.contract_history_job(spark, args.root, args.out)
     elif args.job == "update-calls":
         J.update_calls_job(spark, args.root, args.out, args.mode)
     elif args.job == "upsert-contracts":

@@ -8,16 +8,19 @@ everything first and raises before writing anything.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.functions.joins import release_kept
+from dialtone.operators import inserts as I
 from dialtone.operators import maintenance as M
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
+from dialtone.operators import usage as U
 from dialtone.operators import validation as V
-from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
+from dialtone.sources.schemas import BATCHES, CORE_TABLES, KEYS, SCHEMAS
 from dialtone.sources.sinks import write_table, write_tables
 from dialtone.sources.tables import read_stored, read_table, table_path
 
@@ -62,6 +65,20 @@ def clean_calls_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_table(spark, out, "calls")
 
 
+def current_calls(spark: SparkSession, root: str, out: str, without: str | None = None) -> DataFrame:
+    """The calls stored at ``root`` together with those of every load under ``out``,
+    except the load named ``without``.  Reports take this table as their calls."""
+    loads = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS)
+    if without is not None:
+        loads = loads.where(F.col("load_key") != without)
+    return read_table(spark, root, "calls").unionByName(loads.select(*M.CALL_COLUMNS))
+
+
+def _store_load(accepted: DataFrame, rejected: DataFrame, out: str, load_key: str) -> None:
+    accepted.select(*LOADED_COLUMNS).write.mode("overwrite").parquet(f"{out.rstrip('/')}/calls_loads/load_key={load_key}")
+    rejected.write.mode("overwrite").parquet(f"{out.rstrip('/')}/call_quarantine/load_key={load_key}")
+
+
 def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
                      mode: str = "quarantine") -> DataFrame:
     """Load the call feed at ``root`` into calls.
@@ -74,16 +91,53 @@ def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
     counted when finding the largest id.
     """
     _check_mode(mode)
-    calls, contracts, batch = _read(spark, root, "calls", "contracts", "call_batch")
-    loads_path = f"{out.rstrip('/')}/calls_loads"
-    earlier = read_stored(spark, loads_path, LOADED_CALLS).where(F.col("load_key") != load_key)
-    calls = calls.unionByName(earlier.select(*M.CALL_COLUMNS))
+    contracts, batch = _read(spark, root, "contracts", "call_batch")
+    calls = current_calls(spark, root, out, without=load_key)
     accepted, rejected = M.append_calls(calls, contracts, batch)
     if mode == "fail":
         _fail_if_any(rejected, "append_calls")
-    accepted.select(*LOADED_COLUMNS).write.mode("overwrite").parquet(f"{loads_path}/load_key={load_key}")
-    rejected.write.mode("overwrite").parquet(f"{out.rstrip('/')}/call_quarantine/load_key={load_key}")
-    return read_stored(spark, loads_path, LOADED_CALLS).where(F.col("load_key") == load_key).select(*LOADED_COLUMNS)
+    _store_load(accepted, rejected, out, load_key)
+    loads = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS)
+    return loads.where(F.col("load_key") == load_key).select(*LOADED_COLUMNS)
+
+
+def append_rows_job(spark: SparkSession, root: str, out: str, load_key: str, mode: str = "quarantine") -> DataFrame:
+    """Load the batches of new cities, plans, customers, contracts and calls at ``root``,
+    in this order; returns table_name, batch_line and new_id of every accepted line.
+
+    The four smaller tables are written to ``out`` with their new rows, and new calls as
+    the load ``load_key`` beside the stored ones (see current_calls).  Rejected lines go
+    to quarantine tables.  A rerun replaces all it wrote and gives the same ids."""
+    _check_mode(mode)
+    tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
+    tables["calls"] = current_calls(spark, root, out, without=load_key)
+    loaded, rejected = {}, {}
+    for name, batch in BATCHES.items():
+        loaded[name], rejected[name] = I.insert_lines(tables, name, *_read(spark, root, batch))
+        tables[name] = tables[name].unionByName(loaded[name].select(*tables[name].columns))
+    if mode == "fail":
+        for name, lines in rejected.items():
+            _fail_if_any(lines, f"append to {name}")
+    _store_load(loaded.pop("calls"), rejected.pop("calls"), out, load_key)
+    write_tables([(lines, out, f"{BATCHES[name]}_quarantine") for name, lines in rejected.items()]
+                 + [(tables[name], out, name) for name in loaded])
+    calls = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS).where(F.col("load_key") == load_key)
+    ids = [df.select(F.lit(name).alias("table_name"), "batch_line", F.col(KEYS[name]).alias("new_id"))
+           for name, df in (loaded | {"calls": calls}).items()]
+    return reduce(DataFrame.unionByName, ids)
+
+
+def call_mart_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write one wide table of all calls with their customer, plan and city."""
+    write_table(U.call_mart(*_read(spark, root, "calls", "contracts", "customers", "plans", "cities")), out, "call_mart")
+    return read_table_any(spark, out, "call_mart")
+
+
+def contract_history_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write every version of every contract with the time it was valid."""
+    write_table(M.contract_history(*_read(spark, root, "contracts", "contract_changes", "customers", "plans")),
+                out, "contract_history")
+    return read_table_any(spark, out, "contract_history")
 
 
 def update_calls_job(spark: SparkSession, root: str, out: str, mode: str = "quarantine") -> DataFrame:

@@ -14,6 +14,7 @@ from dialtone.operators import maintenance as M
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import sketches as S
+from dialtone.operators import usage as U
 from dialtone.operators import validation as V
 from dialtone.plans import jobs as J
 from dialtone.session import work_dir
@@ -140,6 +141,18 @@ def received_calls_per_contract(spark: SparkSession, root: str) -> DataFrame:
     return R.received_calls_per_contract(*_t(spark, root, "calls", "contracts"))
 
 
+def customer_lifetime_usage(spark: SparkSession, root: str) -> DataFrame:
+    return U.customer_lifetime_usage(*_t(spark, root, "customers", "contracts", "calls"))
+
+
+def recommend_plans(spark: SparkSession, root: str) -> DataFrame:
+    return U.recommend_plans(*_t(spark, root, "calls", "contracts", "plans"))
+
+
+def peak_concurrent_calls(spark: SparkSession, root: str) -> DataFrame:
+    return U.peak_concurrent_calls(*_t(spark, root, "calls"))
+
+
 def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return dict(zip(CORE_TABLES, _t(spark, root, *CORE_TABLES)))
 
@@ -225,6 +238,18 @@ def append_calls(spark: SparkSession, root: str) -> DataFrame:
     return J.append_calls_job(spark, root, work_dir(spark, "append_calls"), load_key="call_batch")
 
 
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    return J.append_rows_job(spark, root, work_dir(spark, "append_rows"), load_key="batches")
+
+
+def build_call_mart(spark: SparkSession, root: str) -> DataFrame:
+    return J.call_mart_job(spark, root, work_dir(spark, "call_mart"))
+
+
+def contract_history(spark: SparkSession, root: str) -> DataFrame:
+    return J.contract_history_job(spark, root, work_dir(spark, "contract_history"))
+
+
 def update_calls(spark: SparkSession, root: str) -> DataFrame:
     return J.update_calls_job(spark, root, work_dir(spark, "update_calls"))
 

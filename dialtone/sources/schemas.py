@@ -63,6 +63,14 @@ KEYS: dict[str, str] = {
     "contracts": "contract_id", "calls": "call_id",
 }
 
+# Batches of new rows for each core table: a line number and all columns but the key.
+BATCHES: dict[str, str] = {
+    "cities": "city_batch", "plans": "plan_batch", "customers": "customer_batch",
+    "contracts": "contract_batch", "calls": "call_batch",
+}
+for _table, _batch in BATCHES.items():
+    SCHEMAS.setdefault(_batch, T.StructType([T.StructField("batch_line", T.LongType()), *SCHEMAS[_table].fields[1:]]))
+
 # Foreign keys: (child table, child column, parent table).
 LINKS: tuple[tuple[str, str, str], ...] = (
     ("customers", "city_id", "cities"),

@@ -31,6 +31,18 @@ def test_contracts_as_of(spark, scale, as_of):
     assert _contract_rows(got) == brute.merge_contracts(root, dt.datetime.fromisoformat(as_of))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_contract_history_agrees_with_every_moment(spark, scale):
+    root = scale_dir(scale)
+    versions = Q.contract_history(spark, root).collect()
+    moments = sorted({v.valid_from for v in versions if v.valid_from})
+    for t in [moments[0] - dt.timedelta(days=1), *moments[::max(1, len(moments) // 5)], moments[-1]]:
+        valid = [v for v in versions if (v.valid_from is None or v.valid_from <= t)
+                 and (v.valid_to is None or t < v.valid_to)]
+        assert len(valid) == len({v.contract_id for v in valid})
+        assert {v.contract_id: {c: v[c] for c in brute.CONTRACT_COLS} for v in valid} == brute.merge_contracts(root, t)
+
+
 def test_contracts_as_of_before_every_change_is_unchanged(spark):
     root = scale_dir("sf0.01")
     got = Q.contracts_as_of(spark, root, as_of="2000-01-01 00:00:00")
