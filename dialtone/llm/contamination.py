@@ -5,7 +5,7 @@ document is a query against it.  Items stand in blocks, and the index knows the
 highest weight of each term in each block.  The sum of a passage's highest weights
 bounds the score of all items of a block, so most blocks are skipped unread.  An item
 that scores high enough is reported if the passage repeats the words of both its
-question and its answer."""
+question and its answer.  Case and punctuation do not count."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ SCORE_SHARE = 0.6
 # in the question and the answer each.
 COVERED, COVERED_PART = 0.75, 0.5
 GRAM_WORDS = 5
+# A question or answer of fewer words is measured with the words beside it.  One changed
+# word breaks at most GRAM_WORDS of them, so it never hides an item by itself.
+PART_WORDS = 2 * GRAM_WORDS
 BLOCK_ITEMS = 8
 PASSAGE_STEP = 64
 # Larger benchmarks are searched in several passes, so that an index stays small.
@@ -35,11 +39,16 @@ ITEMS_PER_PASS = 1_000
 _LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def question_words(text: str) -> int:
-    """How many words of an item belong to its question: those up to the last
-    question mark, or else all but the last sentence; the rest is the answer."""
+def _words(texts: pa.Array) -> Words:
+    """The words of each text without regard to case and punctuation."""
+    return words(pc.utf8_lower(texts), bare=True)
+
+
+def question_of(text: str) -> str:
+    """The question of an item: all up to the last question mark, or else all but the
+    last sentence; the rest is the answer."""
     ends = [m.end() for m in re.finditer(r"\?(?=\s)" if re.search(r"\?\s+\S", text) else r"[.!?:](?=\s+\S)", text)]
-    return len(text[:ends[-1]].split()) if ends else len(text.split())
+    return text[:ends[-1]] if ends else text
 
 
 class Index(NamedTuple):
@@ -59,10 +68,13 @@ class Index(NamedTuple):
 
 def build_index(rows: list[tuple[int, str]]) -> Index | None:
     """The index of items (id, text); items without words are left out."""
-    rows = sorted((i, text) for i, text in rows if i is not None and text and text.split())
+    rows = sorted((i, text) for i, text in rows if i is not None and text)
+    filled = np.diff(_words(pa.array([text for _, text in rows], pa.string())).first) > 0
+    rows = [row for row, any_ in zip(rows, filled, strict=True) if any_]
     if not rows:
         return None
-    found = words(pa.array([text for _, text in rows]), lower=True)
+    found = _words(pa.array([text for _, text in rows]))
+    questions = _words(pa.array([question_of(text) for _, text in rows]))
     length = np.diff(found.first)
     terms, term = np.unique(found.hash, return_inverse=True)
     pair, times = np.unique(term * len(rows) + found.row, return_counts=True)
@@ -73,19 +85,21 @@ def build_index(rows: list[tuple[int, str]]) -> Index | None:
     highest = np.zeros((len(terms), len(rows) // BLOCK_ITEMS + 1), np.float32)
     np.maximum.at(highest, (term, item // BLOCK_ITEMS), weight)
     return Index(np.array([i for i, _ in rows]), np.split(found.hash, found.first[1:-1]),
-                 [question_words(text) for _, text in rows], terms, np.append(0, np.cumsum(spread)), item, weight,
+                 np.diff(questions.first).tolist(), terms, np.append(0, np.cumsum(spread)), item, weight,
                  highest, SCORE_SHARE * np.bincount(item, weight), max(PASSAGE_STEP, int(length.max())))
 
 
 def _covered(item: np.ndarray, question: int, passage: np.ndarray) -> tuple[float, float, float]:
     """The shares of an item's words, its question's and its answer's, that lie in
-    n-grams which the passage has too."""
+    n-grams which the passage has too; each part counts as PART_WORDS long at least."""
     n = min(GRAM_WORDS, len(item))
     at = np.flatnonzero(np.isin(ngrams(item, n), ngrams(passage, n)))
     hit = np.zeros(len(item), bool)
     for i in range(n):
         hit[at + i] = True
-    return hit.mean(), hit[:question].mean(), hit[question:].mean() if question < len(item) else 1.0
+    answer = len(item) - question
+    return (hit.mean(), hit[:max(question, PART_WORDS)].mean(),
+            hit[-max(answer, PART_WORDS):].mean() if answer else 1.0)
 
 
 def _search(index: Index, found: Words) -> list[tuple[int, int, float, float, float]]:
@@ -144,7 +158,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def work(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch | None:
-            leaks = _search(shared.value, words(batch.column("text"), lower=True))
+            leaks = _search(shared.value, _words(batch.column("text")))
             if not leaks:
                 return None
             row, item, *values = map(np.array, zip(*leaks, strict=True))
@@ -164,7 +178,7 @@ def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def work(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             keep = np.ones(batch.num_rows, bool)
-            keep[[leak[0] for leak in _search(shared.value, words(batch.column("text"), lower=True))]] = False
+            keep[[leak[0] for leak in _search(shared.value, _words(batch.column("text")))]] = False
             return batch.filter(pa.array(keep))
 
         docs = docs.mapInArrow(in_slices(work), docs.schema)

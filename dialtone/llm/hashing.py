@@ -59,8 +59,25 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` folds the letters A to Z."""
+def _signs(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII signs, Latin-1 signs, or general or CJK punctuation."""
+    plain = np.zeros(256, bool)
+    plain[33:127] = True
+    for low, high in ((48, 58), (65, 91), (97, 123)):
+        plain[low:high] = False
+    sign = plain[data]
+    two, three = data[:-1] == 0xC2, data[:-2]
+    three = (three == 0xE2) & (data[1:-1] >> 1 == 0x40) | (three == 0xE3) & (data[1:-1] == 0x80)
+    sign[:-1] |= two
+    sign[1:] |= two
+    for i in range(3):
+        sign[i:len(data) - 2 + i] |= three
+    return sign
+
+
+def words(column: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """The words of each text; ``lower`` folds the letters A to Z, and ``bare``
+    also parts words at punctuation and other signs, which belong to none."""
     data, at = text_bytes(column)
     n = len(data)
     if not n:
@@ -70,6 +87,8 @@ def words(column: pa.Array, lower: bool = False) -> Words:
         fold[65:91] += 32
         data = fold[data]
     inside = (data != 32) & ((data < 9) | (data > 13))
+    if bare:
+        inside &= ~_signs(data)
     before = np.empty(n, bool)
     before[0] = False
     before[1:] = inside[:-1]
