@@ -28,6 +28,8 @@ STEP_FRAMES = 1_000_000
 
 _RUNS = "anchor long, doc_id long, start int, length int, twin boolean, source_doc long, source_start int, frames binary"
 _MATCHES = "doc_id long, start int, length int, source_doc long, source_start int"
+# Matches with the run that they are part of, and their place in it.
+_PARTS = f"{_MATCHES}, run long, place int"
 
 
 def smallest(codes: np.ndarray, span: int) -> np.ndarray:
@@ -86,13 +88,21 @@ def _anchored(batch: pa.RecordBatch, width: int) -> pa.RecordBatch | None:
         names=["anchor", "doc_id", "start", "length", "twin", "source_doc", "source_start", "frames"])
 
 
+def _run(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A name for the run that begins at word ``start`` of ``doc``."""
+    return mix(mix(doc.astype(np.uint64)) ^ start.astype(np.uint64)).view(np.int64)
+
+
 def _matched(runs: pa.Table, every: bool) -> pa.RecordBatch | None:
-    """The repeated frames of whole anchors, as runs with one source."""
+    """The repeated frames of whole anchors, as runs with one source.
+
+    Runs that name their source already have the source's run and the place -1."""
     column = lambda name: runs.column(name).to_numpy()
     doc, start, length = column("doc_id"), column("start").astype(np.int64), column("length")
     source_doc, source_start = column("source_doc"), column("source_start").astype(np.int64)
     sent = source_start < 0  # the others name their source already
-    told = [(doc[~sent], start[~sent], length[~sent], source_doc[~sent], source_start[~sent])]
+    told = [(doc[~sent], start[~sent], length[~sent], source_doc[~sent], source_start[~sent],
+             _run(source_doc[~sent], source_start[~sent]), np.full(int((~sent).sum()), -1))]
     order = np.flatnonzero(sent)
     order = order[np.lexsort((start[order], doc[order]))]
     if len(order):
@@ -126,21 +136,49 @@ def _matched(runs: pa.Table, every: bool) -> pa.RecordBatch | None:
             begin = np.flatnonzero(np.append(True, ~joined))
             size = np.diff(np.append(begin, len(at)))
             b = at[begin]
-            told.append((owner[b], place[b], size, owner[first[b]], place[first[b]]))
-    doc, start, length, source_doc, source_start = map(np.concatenate, zip(*told, strict=True))
+            told.append((owner[b], place[b], size, owner[first[b]], place[first[b]],
+                         _run(owner[b], place[b] - step[b]), step[b]))
+    return _parts(*map(np.concatenate, zip(*told, strict=True)))
+
+
+def _parts(doc: np.ndarray, start: np.ndarray, length: np.ndarray, source_doc: np.ndarray, source_start: np.ndarray,
+           run: np.ndarray, place: np.ndarray) -> pa.RecordBatch | None:
     if not len(doc):
         return None
     return pa.RecordBatch.from_arrays([
         pa.array(doc), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)),
-        pa.array(source_doc), pa.array(source_start.astype(np.int32))],
-        names=["doc_id", "start", "length", "source_doc", "source_start"])
+        pa.array(source_doc), pa.array(source_start.astype(np.int32)), pa.array(run), pa.array(place.astype(np.int32))],
+        names=["doc_id", "start", "length", "source_doc", "source_start", "run", "place"])
+
+
+def _first_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives runs that name a copy from their own slice the sources of that copy."""
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    doc, start, length, source_doc, source_start, run, place = (c.to_numpy() for c in table.columns)
+    known = np.flatnonzero(place >= 0)
+    known = known[np.argsort(run[known], kind="stable")]
+    told = np.flatnonzero(place < 0)
+    low, high = (np.searchsorted(run[known], run[told], side) for side in ("left", "right"))
+    size = high - low
+    part = known[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    told = np.repeat(told, size)
+    out = _parts(*(np.append(a[known], b) for a, b in (
+        (doc, doc[told]), (start, start[told] + place[part]), (length, length[part]), (source_doc, source_doc[part]),
+        (source_start, source_start[part]), (run, run[part]), (place, place[part]))))
+    if out is not None:
+        yield out
 
 
 def repeated_frames(docs: DataFrame, width: int, every: bool = False) -> DataFrame:
     """Runs of repeated frames: ``length`` frames of ``width`` words that start
     at word ``start`` of ``doc_id`` and onwards, and an earlier place with the
     same words.  Earlier means a smaller doc_id, or the same one and an earlier
-    start.  ``every`` also lists first occurrences, which name themselves."""
+    start.  ``every`` also lists first occurrences, which name themselves, and
+    makes the earlier place the first one in all of ``docs``.  Of rows with the same
+    doc_id, all but one name their own place too."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -156,7 +194,11 @@ def repeated_frames(docs: DataFrame, width: int, every: bool = False) -> DataFra
 
     runs = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(
         in_slices(lambda batch: _anchored(batch, width)), _RUNS)
-    return runs.repartition("anchor").mapInArrow(meet, _MATCHES)
+    parts = runs.repartition("anchor").mapInArrow(meet, _PARTS)
+    if every:
+        # Only copies from one slice name a run, so a slice's size bounds their number.
+        parts = parts.repartition("run").mapInArrow(_first_sources, _PARTS)
+    return parts.drop("run", "place")
 
 
 def linked_spans(runs: DataFrame, width: int) -> DataFrame:

@@ -59,6 +59,17 @@ def test_repeated_passages(documents):
         assert s.is_copy == ((s.source_doc, s.source_start) != (s.doc_id, s.start))
 
 
+def test_one_row_for_each_occurrence(documents):
+    pick = random.Random(4)
+    say = lambda n: " ".join("".join(pick.choices("abcde", k=6)) for _ in range(n))
+    passage = say(200)
+    docs = documents([f"{say(10 + i)} {passage} {say(20)}" for i in range(6)])
+    want = [(i, 10 + i, 210 + i, 200, 0, 10, i > 0) for i in range(6)]
+    for parts in (1, 2, 3, 6):  # copies lie in the same slice or in different ones
+        dealt = docs.repartitionByRange(parts, (docs.doc_id + 1) / 2)
+        assert sorted(map(tuple, suffixes.repeated_passages(dealt).collect())) == want
+
+
 def _groups(texts):
     sets = []
     for text in texts:
