@@ -27,8 +27,10 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
     One row for each span: doc_id, its first word and the word after its last
     (counted from 0), and the place it repeats (source_doc, source_start).
-    Null texts and documents shorter than ``width`` have no span."""
-    return linked_spans(repeated_frames(docs, width), width)
+    Null texts and documents shorter than ``width`` have no span.  A row that is there
+    twice, with the same doc_id, does not repeat itself: both begin at the same place."""
+    runs = repeated_frames(docs, width).where("source_doc != doc_id or source_start != start")
+    return linked_spans(runs, width)
 
 
 def _kept(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -59,6 +59,15 @@ def test_repeated_passages(documents):
         assert s.is_copy == ((s.source_doc, s.source_start) != (s.doc_id, s.start))
 
 
+def test_repeated_rows_keep_their_words(documents):
+    pick = random.Random(5)
+    say = lambda n: " ".join("".join(pick.choices("abcde", k=6)) for _ in range(n))
+    shared, own = say(30), say(40)
+    texts = [shared, f"{own} {shared}", f"{own} {shared}", f"{say(5)} {own}"]
+    got = debruijn.remove_repeated(documents(texts, [1, 2, 2, 3])).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [(1, 30, 0), (2, 70, 30), (2, 70, 30), (3, 45, 40)]
+
+
 def test_one_row_for_each_occurrence(documents):
     pick = random.Random(4)
     say = lambda n: " ".join("".join(pick.choices("abcde", k=6)) for _ in range(n))
