@@ -29,6 +29,8 @@ _RAW = frozenset("script style title textarea iframe noscript".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr""".split())
+# Elements that can stand in a head; any other, or text, ends it.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An element on the left is closed when one on the right begins beside it.
 _CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "option": {"option"},
@@ -78,8 +80,14 @@ def parse(html: str) -> Page:
         pieces.clear()
         linked = 0
 
+    def end_head() -> None:
+        while open_[-1][0] == "head":
+            open_.pop()
+
     def say(raw: str) -> None:
         nonlocal linked
+        if open_[-1][0] == "head" and raw.strip():
+            end_head()
         if raw and open_[-1][2]:
             text = unescape(raw) if "&" in raw else raw
             pieces.append(text)
@@ -106,6 +114,8 @@ def parse(html: str) -> Page:
                 while open_.pop()[0] != name:
                     pass
             continue
+        if name not in _IN_HEAD:
+            end_head()
         if name == "br" or name == "hr":
             pieces.append(" ")
         if name in _VOID:
