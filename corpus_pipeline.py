@@ -19,9 +19,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    kept = nearcopies.near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    Rows with the same id are one document.  Rows without an id take part under a number
+    made from their text, above 2**62, so that a copy with an id is kept before them."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    named = docs.withColumn("_id", F.coalesce("doc_id", made))
+    groups = nearcopies.near_copies(named.select(F.col("_id").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
+    return named.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: lis
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """Every row's doc_id and ``found``: the spans that the ledger holds for its text
+    """Every row's doc_id, blob and ``found``: the spans that the ledger holds for its text
     under these rules, as structs of start, end and kind in order of start, then of
     the rules.  Null and empty texts have none."""
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (f"{r.kind} {r.version}", i)])
@@ -97,12 +97,13 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
     rows = versions.select("doc_id", blob_of(F.col("text")).alias("blob"))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return rows.join(hits, "blob", "left").select(
-        "doc_id", F.array_sort(F.coalesce("found", empty)).alias("found"))
+        "doc_id", "blob", F.array_sort(F.coalesce("found", empty)).alias("found"))
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with each span in ``found`` (doc_id, found) replaced by ``mask``;
-    overlapping spans are replaced together.  Other columns stay."""
+    """``docs`` with each span in ``found`` (blob, found) replaced by ``mask``;
+    overlapping spans are replaced together.  Other columns stay, and so does the
+    number of rows, also if a doc_id is null or repeated."""
 
     def cut(state: Column, span: Column) -> Column:
         gap = F.when(span["start"] >= state["at"], F.concat(
@@ -112,9 +113,10 @@ def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> D
 
     masked = F.aggregate("_found", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    spans = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_doc"), F.col("found").alias("_found"))
+    spans = (found.where(F.size("found") > 0).groupBy(F.col("blob").alias("_blob"))
+             .agg(F.first("found").alias("_found")))
     text = F.when(F.col("_found").isNotNull(), masked).otherwise(F.col("text"))
-    return docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text).select(docs.columns)
+    return docs.join(spans, blob_of(F.col("text")) == F.col("_blob"), "left").withColumn("text", text).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
