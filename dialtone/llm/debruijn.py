@@ -1,11 +1,8 @@
-"""Removing repeated passages with a compacted de Bruijn graph.
-
-Every frame of ``width`` consecutive words is an edge between the frames one
-word shorter.  Only edges that occur more than once matter.  Edges are brought
-together by anchor (``frames``), where a stretch of repeated edges without a
-branch, that is one whose earlier copies also follow one another, is already
-one path.  A join on the source coordinates then links the paths that continue
-each other across anchors, and the linked paths are the repeated spans."""
+"""Removing repeated passages by the hashes of their frames.
+
+Every frame of ``width`` consecutive words is hashed, and equal hashes are brought
+together by anchor (``frames``).  Repeated frames that continue each other at the same
+distance from their source are linked to spans, whose words are removed."""
 
 from __future__ import annotations
 

@@ -1,12 +1,8 @@
-"""Finding long repeated passages with a sparse suffix array.
-
-A suffix is kept only where its first words are a minimiser: the n-gram with
-the smallest hash in some frame of ``width`` words.  Every passage of that
-length holds one, chosen by the passage's words alone.  Kept suffixes are sorted
-by those first words and neighbours are compared.  A match is extended to both
-sides by comparing the frames around the minimiser, from the one that ends with
-it to the one that begins with it; their hashes travel with the suffix, so no
-text is read again (see ``frames``)."""
+"""Finding long repeated passages by the hashes of their frames.
+
+Every frame of ``width`` consecutive words is hashed, and equal hashes are brought
+together by anchor (``frames``).  Repeated frames that continue each other at the same
+distance from their source make one passage, so no text is read again."""
 
 from __future__ import annotations
 
