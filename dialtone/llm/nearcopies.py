@@ -69,10 +69,11 @@ def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
     many = times >= max(3, COMMON * batch.num_rows)
     n = int(many.sum())
     return pa.RecordBatch.from_arrays([
+        pa.array(np.arange(batch.num_rows + n) >= batch.num_rows),
         pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, pa.int64())]),
         pa.array(np.append(np.diff(ends), times[many])),
         pa.array(np.append(sums[ends[1:]] - sums[ends[:-1]], often[many]).view(np.int64))],
-        names=["doc_id", "size", "code"])
+        names=["is_gram", "doc_id", "size", "code"])
 
 
 def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -253,20 +254,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     Documents are linked when their sets of word 5-grams have a Jaccard similarity of
     0.75 or more; component_id is the smallest doc_id that links lead to.  Null, empty
-    and blank texts have no n-gram and stand alone."""
+    and blank texts have no n-gram and stand alone.  Rows without an id are linked with
+    nothing and have no component_id."""
     docs = docs.select("doc_id", "text")
-    summaries = written(docs.mapInArrow(in_slices(_summaries), "doc_id long, size long, code long"), "summaries")
-    sizes = summaries.where("doc_id is not null")
-    often = (summaries.where("doc_id is null").groupBy("code").agg(F.sum("size").alias("n"))
+    summaries = written(docs.mapInArrow(in_slices(_summaries), "is_gram boolean, doc_id long, size long, code long"), "summaries")
+    sizes = summaries.where("not is_gram")
+    often = (summaries.where("is_gram").groupBy("code").agg(F.sum("size").alias("n"))
              .where(F.col("n") >= COMMON * sizes.count()).select("code"))
     # A set has a bounded mean size, so at most size / COMMON n-grams are this common.
     common = np.sort(np.array([row.code for row in often.collect()], np.int64).view(np.uint64))
-    classes = sizes.where("size > 0").groupBy("size", "code").agg(F.min("doc_id").alias("doc_id"))
-    groups = components(links(docs, classes, common))
+    classes = sizes.where("size > 0 and doc_id is not null").groupBy("size", "code").agg(F.min("doc_id").alias("doc_id"))
+    groups = components(links(docs.where("doc_id is not null"), classes, common))
     named = classes.join(groups, "doc_id", "left").select(
         "size", "code", F.coalesce("component_id", "doc_id").alias("component_id"))
     return sizes.join(named, ["size", "code"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("size").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
