@@ -12,15 +12,16 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-# Sets kept in memory by lookup_side inside an open release_kept() block.
+from dialtone.session import work_dir
+
+# Sets kept in memory by keep inside an open release_kept() block.
 _kept: list[list[DataFrame]] = []
 
 
 @contextmanager
 def release_kept():
-    """Unpersist, on leaving the block, every set that lookup_side kept
-    inside it.  Long-running jobs (a stream's micro-batch handler, a chain of
-    steps) use it so kept sets do not pile up."""
+    """Unpersist, on leaving the block, every set that keep kept inside
+    it, so that they do not pile up over the micro-batches of a stream."""
     _kept.append([])
     try:
         yield
@@ -42,10 +43,11 @@ def lookup_side(df: DataFrame, materialize: bool = False) -> DataFrame:
     """df as the side of a join that is expected to be small.
 
     The planner decides by measured bytes whether it is broadcast.  A stored table's
-    size is known; a derived set's is not, so with ``materialize`` it is computed once
-    and kept (memory, spilling to disk) before the join is planned.  Lost blocks are
-    recomputed from the plan, so this survives the loss of an executor."""
-    if materialize:
-        df = keep(df)
-        df.count()
-    return df
+    size is known; a derived set's is not, so with ``materialize`` it is first written
+    to the shared work folder.  Nothing stays in memory, and the files survive the loss
+    of any executor."""
+    if not materialize:
+        return df
+    path = work_dir(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

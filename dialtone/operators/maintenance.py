@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import period_end, period_start
-from dialtone.functions.joins import lookup_side, keep
+from dialtone.functions.joins import lookup_side
 from dialtone.operators.validation import (
     attach_contract_status, contract_change_problems, feed_line_problems, row_rule_checks,
     unique_key_column)
@@ -288,6 +288,24 @@ def contract_history(contracts: DataFrame, contract_changes: DataFrame, customer
             .where("version is not null").select("version.*", "valid_from", "valid_to"))
 
 
+def calls_with_version(calls: DataFrame, call_batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Every stored call and every feed line with the customer and plan that its contract had
+    at that moment, and since when (valid_from); all three NULL if there was no such contract.
+
+    ``history`` is what contract_history returns.  A contract's versions travel as one row, so
+    no call is multiplied or lost, whatever its contract went through."""
+    version = F.struct("valid_from", "valid_to", "customer_id", "plan_id")
+    versions = history.groupBy("contract_id").agg(F.collect_list(version).alias("versions"))
+    columns = ["call_id", "batch_line", "contract_id", "phone_datetime", "duration"]
+    stored = calls.withColumn("batch_line", F.lit(None).cast("long")).select(*columns)
+    lines = call_batch.dropDuplicates(["batch_line"]).withColumn("call_id", F.lit(None).cast("long")).select(*columns)
+    at = F.col("phone_datetime")
+    then = F.get(F.filter("versions", lambda v: (v.valid_from.isNull() | (v.valid_from <= at))
+                          & (v.valid_to.isNull() | (at < v.valid_to))), F.lit(0))
+    return (stored.unionByName(lines).join(versions, "contract_id", "left").withColumn("then", then)
+            .select(*columns, "then.customer_id", "then.plan_id", "then.valid_from"))
+
+
 def calls_outside_after_merge(calls: DataFrame, old_contracts: DataFrame,
                               merge: dict[str, DataFrame]) -> DataFrame:
     """Stored calls that the merge left outside their contract's period or
@@ -351,7 +369,7 @@ def _first_unblocked(requests: DataFrame, table: str, existing: DataFrame,
     reqs = reqs.withColumn("_free", F.coalesce("_exists", F.lit(False)) & free)
     first = (reqs.filter("_free").groupBy("key").agg(F.min("_pos").alias("_del"))
              .withColumnRenamed("key", "_k"))
-    first = keep(first)
+    first = lookup_side(first, materialize=True)
     reqs = reqs.join(first, reqs["key"] == first["_k"], "left").drop("_k")
     outcome = (F.when(F.col("_exists").isNull(), F.lit("not_found"))
                 .when(F.col("_del").isNotNull() & (F.col("_pos") == F.col("_del")), F.lit("deleted"))

@@ -11,7 +11,7 @@ renames it depends on are decided, and no two ready renames share an id, so
 a whole round is decided at once with joins.  The number of rounds is the
 longest chain of renames linked through shared ids, not the number of
 renames.  Small state tables (one row per id named by a rename) are
-checkpointed each round to keep the lineage short.
+written each round to keep the lineage short.
 
 The state follows every id value named by a rename: where it stands now,
 whether it began as a key of the table, how many child rows referred to it
@@ -28,9 +28,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.joins import lookup_side, keep
-from dialtone.session import checkpoint_root, cut_lineage
+from dialtone.functions.joins import lookup_side
+from dialtone.session import work_dir
 from dialtone.sources.schemas import KEYS, LINKS
+from dialtone.sources.tables import read_stored
 
 # Which child column refers to each parent table.
 CHILD_OF = {parent: (child, col) for child, col, parent in LINKS}
@@ -71,16 +72,16 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame) -> tuple
     child_rows (rows moved when accepted);
     state: table_name, v0, cur, is_key, child_count, hops after all renames.
     """
-    checkpoint_root(id_changes.sparkSession)
+    spark = id_changes.sparkSession
     known = F.col("table_name").isin(*[t for t in KEYS if t in CHILD_OF])
     renames = id_changes.distinct().withColumn("pos", _position())
     unknown_table = (renames.filter(~known | F.col("table_name").isNull())
                      .select("table_name", "old_id", "new_id", "changed_at",
                              F.lit(False).alias("accepted"), F.lit("unknown_table").alias("reason"),
                              F.lit(0).cast("long").alias("child_rows")))
-    undecided = cut_lineage(renames.filter(known))
-    state = cut_lineage(_initial_state(tables, undecided))
-    decided = [unknown_table]
+    undecided = lookup_side(renames.filter(known), materialize=True)
+    state = lookup_side(_initial_state(tables, undecided), materialize=True)
+    decided, rounds = work_dir(spark, "renames"), 0  # a folder for each round's decisions
     while undecided.limit(1).count() > 0:  # each round decides at least the earliest open rename
         touches = (undecided.select("table_name", F.col("old_id").alias("id"), "pos")
                    .unionByName(undecided.select("table_name", F.col("new_id").alias("id"), "pos")))
@@ -103,7 +104,9 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame) -> tuple
                                ok.alias("accepted"), reason.alias("reason"),
                                F.when(ok, F.coalesce("moved", F.lit(0))).otherwise(F.lit(0))
                                .cast("long").alias("child_rows"))
-        judged = keep(judged)
+        judged.write.parquet(f"{decided}/round={rounds}")
+        judged = spark.read.schema(judged.schema).parquet(f"{decided}/round={rounds}")
+        rounds += 1
         moves = judged.filter("accepted").select(
             "table_name", F.col("old_id").alias("cur"), F.col("new_id").alias("_to"))
         state = (state.join(moves, ["table_name", "cur"], "left")
@@ -111,11 +114,14 @@ def decide_renames(tables: dict[str, DataFrame], id_changes: DataFrame) -> tuple
                          F.coalesce("_to", "cur").alias("cur"), "is_key", "child_count",
                          (F.col("hops") + F.when(F.col("_to").isNotNull(), 1).otherwise(0))
                          .alias("hops")))
-        state = cut_lineage(state)
-        undecided = cut_lineage(undecided.join(judged.select("table_name", "pos"),
-                                               ["table_name", "pos"], "left_anti"))
-        decided.append(judged.drop("pos"))
-    return reduce(lambda a, b: a.unionByName(b), decided), state
+        state = lookup_side(state, materialize=True)
+        undecided = lookup_side(undecided.join(judged.select("table_name", "pos"),
+                                               ["table_name", "pos"], "left_anti"), materialize=True)
+    if rounds:
+        unknown_table = unknown_table.unionByName(
+            read_stored(spark, decided, ", ".join(f"{name} {kind}" for name, kind in unknown_table.dtypes))
+            .select(*unknown_table.columns))
+    return unknown_table, state
 
 
 def rekey_cascade(tables: dict[str, DataFrame], id_changes: DataFrame

@@ -42,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     job("rekey", "renumber ids and rewrite references")
     r = job("refresh-reports", "write the report set for a year")
     r.add_argument("--year", type=int, default=2022)
+    o = job("report", "run one report over everything stored and loaded")
+    o.add_argument("--name", required=True, choices=J.REPORTS, help="the report")
+    o.add_argument("--set", nargs="*", default=[], metavar="PARAMETER=VALUE", help="the report's own parameters")
     job("nightly", "apply a day's change inputs and validate")
     s = job("run-streams", "keep the five result tables of the call feed up to date")
     s.add_argument("--source", required=True, help="folder or glob of feed files")
@@ -50,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _parameter(text: str) -> tuple[str, int | str]:
+    """``year=2023`` as a name and a value; whole numbers become ints."""
+    name, _, value = text.partition("=")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = get_session(f"dialtone-{args.job}")
@@ -79,6 +88,8 @@ def main(argv: list[str] | None = None) -> None:
         J.rekey_cascade_job(spark, args.root, args.out)
     elif args.job == "refresh-reports":
         J.refresh_reports_job(spark, args.root, args.out, args.year)
+    elif args.job == "report":
+        J.report_job(spark, args.root, args.out, args.name, **dict(map(_parameter, args.set)))
     elif args.job == "nightly":
         J.nightly_maintenance_job(spark, args.root, args.out)
     elif args.job == "run-streams":

@@ -8,28 +8,26 @@ everything first and raises before writing anything.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.functions.joins import release_kept
 from dialtone.operators import inserts as I
 from dialtone.operators import maintenance as M
+from dialtone.operators import network as N
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import usage as U
 from dialtone.operators import validation as V
+from dialtone.operators.prediction import silent_contracts
 from dialtone.sources.schemas import BATCHES, CORE_TABLES, KEYS, SCHEMAS
 from dialtone.sources.sinks import write_table, write_tables
 from dialtone.sources.tables import read_stored, read_table, table_path
 
 MODES = ("quarantine", "fail")
 
-LOADED_COLUMNS = ["call_id", "batch_line", "contract_id", "phone_datetime", "called_phone", "duration"]
-LOADED_CALLS = ("call_id long, batch_line long, contract_id long, phone_datetime timestamp_ntz, "
-                "called_phone string, duration int, load_key string")
-
 
 class RejectedInput(RuntimeError):
     """Raised in fail mode when some input row or request cannot be applied."""
@@ -65,18 +63,33 @@ def clean_calls_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_table(spark, out, "calls")
 
 
-def current_calls(spark: SparkSession, root: str, out: str, without: str | None = None) -> DataFrame:
-    """The calls stored at ``root`` together with those of every load under ``out``,
-    except the load named ``without``.  Reports take this table as their calls."""
-    loads = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS)
-    if without is not None:
-        loads = loads.where(F.col("load_key") != without)
-    return read_table(spark, root, "calls").unionByName(loads.select(*M.CALL_COLUMNS))
+def _loads(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows that all loads under ``out`` added to a core table: its id, batch_line, the
+    other columns and load_key."""
+    key, *rest = [f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[table].fields]
+    return read_stored(spark, f"{out.rstrip('/')}/{table}_loads", ", ".join([key, "batch_line long", *rest, "load_key string"]))
+
+
+def current_tables(spark: SparkSession, root: str, out: str, without: str | None = None,
+                   names: tuple[str, ...] = CORE_TABLES) -> dict[str, DataFrame]:
+    """The core tables stored at ``root`` together with the rows of every load under ``out``,
+    except the load named ``without``.  Every report and check takes these tables."""
+    tables = {}
+    for name in names:
+        stored, loads = read_table(spark, root, name), _loads(spark, out, name)
+        if without is not None:
+            loads = loads.where(F.col("load_key") != without)
+        tables[name] = stored.unionByName(loads.select(*stored.columns))
+    return tables
 
 
-def _store_load(accepted: DataFrame, rejected: DataFrame, out: str, load_key: str) -> None:
-    accepted.select(*LOADED_COLUMNS).write.mode("overwrite").parquet(f"{out.rstrip('/')}/calls_loads/load_key={load_key}")
-    rejected.write.mode("overwrite").parquet(f"{out.rstrip('/')}/call_quarantine/load_key={load_key}")
+def _store_load(lines: dict[str, tuple[DataFrame, DataFrame]], out: str, load_key: str) -> None:
+    """Write each table's accepted and rejected lines, both as a folder of this load."""
+    for table, (accepted, rejected) in lines.items():
+        key, *rest = [f.name for f in SCHEMAS[table].fields]
+        for folder, df in ((f"{table}_loads", accepted.select(key, "batch_line", *rest)),
+                           (f"{BATCHES[table]}_quarantine", rejected)):
+            df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{folder}/load_key={load_key}")
 
 
 def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
@@ -84,49 +97,53 @@ def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
     """Load the call feed at ``root`` into calls.
 
     Accepted lines land in ``<out>/calls_loads/load_key=<load_key>`` and
-    rejected lines in ``<out>/call_quarantine/load_key=<load_key>``, written
+    rejected lines in ``<out>/call_batch_quarantine/load_key=<load_key>``, written
     each as a folder of its own: re-running the same load after a crash or with
     a corrected feed replaces both folders, even if one is now empty, and the ids
     come out the same because loads already stored under other keys are
     counted when finding the largest id.
     """
     _check_mode(mode)
-    contracts, batch = _read(spark, root, "contracts", "call_batch")
-    calls = current_calls(spark, root, out, without=load_key)
-    accepted, rejected = M.append_calls(calls, contracts, batch)
+    (batch,) = _read(spark, root, "call_batch")
+    tables = current_tables(spark, root, out, without=load_key, names=("contracts", "calls"))
+    accepted, rejected = M.append_calls(tables["calls"], tables["contracts"], batch)
     if mode == "fail":
         _fail_if_any(rejected, "append_calls")
-    _store_load(accepted, rejected, out, load_key)
-    loads = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS)
-    return loads.where(F.col("load_key") == load_key).select(*LOADED_COLUMNS)
+    _store_load({"calls": (accepted, rejected)}, out, load_key)
+    return _loads(spark, out, "calls").where(F.col("load_key") == load_key).drop("load_key")
 
 
-def append_rows_job(spark: SparkSession, root: str, out: str, load_key: str, mode: str = "quarantine") -> DataFrame:
-    """Load the batches of new cities, plans, customers, contracts and calls at ``root``,
-    in this order; returns table_name, batch_line and new_id of every accepted line.
+def append_rows_job(spark: SparkSession, root: str, out: str, load_key: str, mode: str = "quarantine",
+                    batches: str | None = None) -> DataFrame:
+    """Load the batches of new cities, plans, customers, contracts and calls at ``batches``
+    (default: ``root``), in this order; returns table_name, batch_line and new_id of every
+    accepted line.
 
-    The four smaller tables are written to ``out`` with their new rows, and new calls as
-    the load ``load_key`` beside the stored ones (see current_calls).  Rejected lines go
-    to quarantine tables.  A rerun replaces all it wrote and gives the same ids."""
+    New rows are kept beside the stored ones, in a folder for each table and load, so later
+    loads go on from earlier ones (see current_tables).  Rejected lines go to quarantine
+    tables.  Repeating the load that ran last replaces all it wrote and gives the same ids."""
     _check_mode(mode)
-    tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
-    tables["calls"] = current_calls(spark, root, out, without=load_key)
-    loaded, rejected = {}, {}
+    tables, lines = current_tables(spark, root, out, without=load_key), {}
     for name, batch in BATCHES.items():
-        loaded[name], rejected[name] = I.insert_lines(tables, name, *_read(spark, root, batch))
-        tables[name] = tables[name].unionByName(loaded[name].select(*tables[name].columns))
+        lines[name] = I.insert_lines(tables, name, *_read(spark, batches or root, batch))
+        tables[name] = tables[name].unionByName(lines[name][0].select(*tables[name].columns))
     if mode == "fail":
-        for name, lines in rejected.items():
-            _fail_if_any(lines, f"append to {name}")
-    _store_load(loaded.pop("calls"), rejected.pop("calls"), out, load_key)
-    write_tables([(lines, out, f"{BATCHES[name]}_quarantine") for name, lines in rejected.items()]
-                 + [(tables[name], out, name) for name in loaded])
-    calls = read_stored(spark, f"{out.rstrip('/')}/calls_loads", LOADED_CALLS).where(F.col("load_key") == load_key)
-    ids = [df.select(F.lit(name).alias("table_name"), "batch_line", F.col(KEYS[name]).alias("new_id"))
-           for name, df in (loaded | {"calls": calls}).items()]
+        for name, (_, rejected) in lines.items():
+            _fail_if_any(rejected, f"append to {name}")
+    _store_load(lines, out, load_key)
+    ids = [_loads(spark, out, name).where(F.col("load_key") == load_key).select(
+        F.lit(name).alias("table_name"), "batch_line", F.col(KEYS[name]).alias("new_id")) for name in lines]
     return reduce(DataFrame.unionByName, ids)
 
 
+def report_job(spark: SparkSession, root: str, out: str, report: str, **parameters) -> DataFrame:
+    """Run one report by name with its own parameters over everything stored at ``root`` and
+    loaded under ``out``; write it to ``<out>/reports/<report>.parquet``, replacing its
+    previous output."""
+    write_table(run_report(current_tables(spark, root, out), report, **parameters), f"{out.rstrip('/')}/reports", report)
+    return read_table_any(spark, f"{out.rstrip('/')}/reports", report)
+
+
 def call_mart_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write one wide table of all calls with their customer, plan and city."""
     write_table(U.call_mart(*_read(spark, root, "calls", "contracts", "customers", "plans", "cities")), out, "call_mart")
@@ -200,44 +217,62 @@ def validate_tables_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_table_any(spark, out, "violations")
 
 
+# Each report with the tables that it takes.
+REPORTS = {
+    "short_calls_in_window": (R.short_calls_in_window, "calls"),
+    "customers_in_large_cities": (R.customers_in_large_cities, "customers cities"),
+    "customers_on_plan": (R.customers_on_plan, "contracts plans"),
+    "monthly_avg_duration": (R.monthly_avg_duration, "calls contracts"),
+    "duration_by_plan": (R.duration_by_plan, "calls contracts"),
+    "top_called_numbers": (R.top_called_numbers, "calls contracts"),
+    "allowance_overage": (R.allowance_overage, "calls contracts plans"),
+    "allowance_overage_per_year": (partial(R.allowance_overage, per_year=True), "calls contracts plans"),
+    "monthly_yoy_change": (R.monthly_yoy_change, "calls"),
+    "avg_duration_by_city_gender": (R.avg_duration_by_city_gender, "calls contracts customers cities"),
+    "city_traffic_share": (R.city_traffic_share, "calls contracts customers cities"),
+    "city_traffic_share_zero_safe": (R.city_traffic_share_zero_safe, "calls contracts customers cities"),
+    "monthly_contract_usage": (R.monthly_contract_usage, "calls contracts plans"),
+    "plan_yoy_change": (R.plan_yoy_change, "calls contracts plans"),
+    "city_monthly_traffic_share": (R.city_monthly_traffic_share, "calls contracts customers cities"),
+    "customer_usage_summary": (R.customer_usage_summary, "customers contracts calls"),
+    "top_called_numbers_by_month": (R.top_called_numbers_by_month, "calls contracts"),
+    "onnet_offnet_split": (R.onnet_offnet_split, "calls contracts customers"),
+    "overage_customers": (R.overage_customers, "calls contracts plans customers cities"),
+    "plan_prefix_usage": (R.plan_prefix_usage, "plans contracts calls"),
+    "unattributed_call_seconds": (R.unattributed_call_seconds, "calls contracts customers cities"),
+    "received_calls_per_contract": (R.received_calls_per_contract, "calls contracts"),
+    "expiring_contracts": (R.expiring_contracts, "contracts customers"),
+    "expiring_contracts_with_usage": (R.expiring_contracts_with_usage, "contracts customers plans calls"),
+    "calls_by_hour_of_day": (R.calls_by_hour_of_day, "calls contracts"),
+    "contract_churn_by_month": (R.contract_churn_by_month, "contracts plans"),
+    "customer_lifetime_usage": (U.customer_lifetime_usage, "customers contracts calls"),
+    "recommend_plans": (U.recommend_plans, "calls contracts plans"),
+    "peak_concurrent_calls": (U.peak_concurrent_calls, "calls"),
+    "contract_influence": (N.contract_influence, "calls contracts"),
+    "message_reach": (N.message_reach, "calls contracts"),
+    "call_bursts": (N.call_bursts, "calls"),
+    "predict_silent_contracts": (silent_contracts, "calls contracts"),
+}
+# The reports that are written together for a year; the others are run by name.
+YEARLY_SET = list(REPORTS)[:26]
+
+
+def run_report(tables: dict[str, DataFrame], report: str, **parameters) -> DataFrame:
+    """The report of that name over the five core tables, with its own parameters."""
+    if report not in REPORTS:
+        raise ValueError(f"no report {report!r}; there are {', '.join(REPORTS)}")
+    function, names = REPORTS[report]
+    return function(*[tables[name] for name in names.split()], **parameters)
+
+
 def report_set(tables: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
-    """Every report for one year, keyed by report name."""
-    calls, contracts, customers = tables["calls"], tables["contracts"], tables["customers"]
-    cities, plans = tables["cities"], tables["plans"]
-    return {
-        "short_calls_in_window": R.short_calls_in_window(
-            calls, start=dt.date(year, 6, 1), end=dt.date(year, 7, 1)),
-        "customers_in_large_cities": R.customers_in_large_cities(customers, cities),
-        "customers_on_plan": R.customers_on_plan(contracts, plans),
-        "monthly_avg_duration": R.monthly_avg_duration(calls, contracts, year),
-        "duration_by_plan": R.duration_by_plan(calls, contracts, year),
-        "top_called_numbers": R.top_called_numbers(calls, contracts, year),
-        "allowance_overage": R.allowance_overage(calls, contracts, plans),
-        "allowance_overage_per_year": R.allowance_overage(calls, contracts, plans, per_year=True),
-        "monthly_yoy_change": R.monthly_yoy_change(calls, year, year - 1),
-        "avg_duration_by_city_gender": R.avg_duration_by_city_gender(
-            calls, contracts, customers, cities, year),
-        "city_traffic_share": R.city_traffic_share(calls, contracts, customers, cities, year),
-        "city_traffic_share_zero_safe": R.city_traffic_share_zero_safe(
-            calls, contracts, customers, cities, year),
-        "monthly_contract_usage": R.monthly_contract_usage(calls, contracts, plans),
-        "plan_yoy_change": R.plan_yoy_change(calls, contracts, plans, year, year - 1),
-        "city_monthly_traffic_share": R.city_monthly_traffic_share(
-            calls, contracts, customers, cities, year),
-        "customer_usage_summary": R.customer_usage_summary(customers, contracts, calls, year),
-        "top_called_numbers_by_month": R.top_called_numbers_by_month(calls, contracts, year),
-        "onnet_offnet_split": R.onnet_offnet_split(calls, contracts, customers, year),
-        "overage_customers": R.overage_customers(calls, contracts, plans, customers, cities, year),
-        "plan_prefix_usage": R.plan_prefix_usage(plans, contracts, calls, year=year),
-        "unattributed_call_seconds": R.unattributed_call_seconds(
-            calls, contracts, customers, cities, year),
-        "received_calls_per_contract": R.received_calls_per_contract(calls, contracts, year),
-        "expiring_contracts": R.expiring_contracts(contracts, customers),
-        "expiring_contracts_with_usage": R.expiring_contracts_with_usage(
-            contracts, customers, plans, calls),
-        "calls_by_hour_of_day": R.calls_by_hour_of_day(calls, contracts, year),
-        "contract_churn_by_month": R.contract_churn_by_month(contracts, plans, year),
-    }
+    """The yearly reports, keyed by report name."""
+    special = {"short_calls_in_window": {"start": dt.date(year, 6, 1), "end": dt.date(year, 7, 1)},
+               "monthly_yoy_change": {"year": year, "base_year": year - 1},
+               "plan_yoy_change": {"year": year, "base_year": year - 1}}
+    takes_year = lambda name: "year" in signature(REPORTS[name][0]).parameters
+    return {name: run_report(tables, name, **special.get(name, {"year": year} if takes_year(name) else {}))
+            for name in YEARLY_SET}
 
 
 def refresh_reports_job(spark: SparkSession, root: str, out: str, year: int = 2022) -> DataFrame:
@@ -289,11 +324,7 @@ def nightly_maintenance_job(spark: SparkSession, root: str, out: str) -> DataFra
     result.  Rejected input of every step is written beside it.  Returns the
     violation counts of the final tables.
     """
-    with release_kept():
-        return _nightly(spark, root, out.rstrip("/"))
-
-
-def _nightly(spark: SparkSession, root: str, out: str) -> DataFrame:
+    out = out.rstrip("/")
     tables = dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES)))
     contract_changes, id_changes, deletes, call_changes, batch = _read(
         spark, root, "contract_changes", "id_changes", "delete_requests", "call_changes",

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import ts_lit
 from dialtone.operators import maintenance as M
+from dialtone.operators import network as N
 from dialtone.operators import rekey as K
 from dialtone.operators import reports as R
 from dialtone.operators import sketches as S
 from dialtone.operators import usage as U
 from dialtone.operators import validation as V
+from dialtone.operators.prediction import silent_contracts
 from dialtone.plans import jobs as J
 from dialtone.session import work_dir
 from dialtone.sources import sinks
@@ -153,6 +155,27 @@ def peak_concurrent_calls(spark: SparkSession, root: str) -> DataFrame:
     return U.peak_concurrent_calls(*_t(spark, root, "calls"))
 
 
+def contract_influence(spark: SparkSession, root: str) -> DataFrame:
+    return N.contract_influence(*_t(spark, root, "calls", "contracts"))
+
+
+def message_reach(spark: SparkSession, root: str) -> DataFrame:
+    return N.message_reach(*_t(spark, root, "calls", "contracts"))
+
+
+def call_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return N.call_bursts(*_t(spark, root, "calls"))
+
+
+def predict_silent_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return silent_contracts(*_t(spark, root, "calls", "contracts"))
+
+
+def calls_with_contract_version(spark: SparkSession, root: str) -> DataFrame:
+    calls, batch, *log = _t(spark, root, "calls", "call_batch", "contracts", "contract_changes", "customers", "plans")
+    return M.calls_with_version(calls, batch, M.contract_history(*log))
+
+
 def _core(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return dict(zip(CORE_TABLES, _t(spark, root, *CORE_TABLES)))
 
@@ -242,6 +265,13 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     return J.append_rows_job(spark, root, work_dir(spark, "append_rows"), load_key="batches")
 
 
+def report_after_load(spark: SparkSession, root: str, report: str = "duration_by_plan", **parameters) -> DataFrame:
+    """Load the waiting batches, then run one report (default: seconds per plan in 2023)."""
+    out = work_dir(spark, "report_after_load")
+    J.append_rows_job(spark, root, out, load_key="batches")
+    return J.report_job(spark, root, out, report, **(parameters or ({"year": 2023} if report == "duration_by_plan" else {})))
+
+
 def build_call_mart(spark: SparkSession, root: str) -> DataFrame:
     return J.call_mart_job(spark, root, work_dir(spark, "call_mart"))
 

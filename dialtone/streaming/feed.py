@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialtone.functions.expressions import ts_lit
 from dialtone.functions.joins import lookup_side, keep, release_kept
 from dialtone.operators.maintenance import consecutive_ids
 from dialtone.operators.validation import feed_line_problems, first_problem, narrow_to_keys
@@ -91,9 +92,13 @@ def new_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """One copy of each line of ``batch`` that is not among the ``earlier`` ones.
 
     Copies arrive at the same time, so only lines of the batch's own span are read."""
-    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
-    known = earlier.where(F.col("received_at").between(F.lit(span.low), F.lit(span.high))).select("batch_line")
-    return batch.dropDuplicates(["batch_line"]).join(known, "batch_line", "left_anti")
+    # As text the bounds pass through Python unchanged, whatever this machine's time zone is.
+    span = batch.agg(*[end("received_at").cast("string").alias(end.__name__) for end in (F.min, F.max)]).first()
+    lines = batch.dropDuplicates(["batch_line"])
+    if span.min is None:
+        return lines
+    known = earlier.where(F.col("received_at").between(ts_lit(span.min), ts_lit(span.max))).select("batch_line")
+    return lines.join(known, "batch_line", "left_anti")
 
 
 def crossings(usage: DataFrame, lines: DataFrame) -> DataFrame:

@@ -67,8 +67,27 @@ def test_batches_load_as_if_line_by_line(spark, tmp_path, scale):
     for _ in range(2):  # a rerun appends nothing twice
         got = J.append_rows_job(spark, root, out, load_key="first").collect()
         assert len(got) == len(want) and {tuple(row) for row in got} == want
-    stored = read_table(spark, root, "cities").count()
-    assert read_table(spark, out, "cities").count() == stored + sum(table == "cities" for table, _, _ in want)
+    cities = J.current_tables(spark, root, out)["cities"].count() - read_table(spark, root, "cities").count()
+    assert cities == sum(table == "cities" for table, _, _ in want)
+
+
+def test_second_load_goes_on_from_the_first(spark, tmp_path):
+    """The same batches again, as another load: unique names are taken now, all else is new."""
+    root, out = scale_dir("sf0.001"), str(tmp_path)
+    first = {tuple(r) for r in J.append_rows_job(spark, root, out, load_key="first").collect()}
+    second = {tuple(r) for r in J.append_rows_job(spark, root, out, load_key="second").collect()}
+    assert {t for t, _, _ in second} == {"customers", "calls"}
+    for table, key in (("customers", "customer_id"), ("calls", "call_id"), ("cities", "city_id")):
+        ids = [{new for t, _, new in load if t == table} for load in (first, second)]
+        stored = {r[0] for r in read_table(spark, root, table).select(key).collect()}
+        now = {r[0] for r in J.current_tables(spark, root, out)[table].select(key).collect()}
+        assert not ids[0] & ids[1] and now == stored | ids[0] | ids[1]
+    # A report run by name over everything equals the report over these tables.
+    tables = J.current_tables(spark, root, out)
+    want = sorted(map(tuple, R.duration_by_plan(tables["calls"], tables["contracts"], 2023).collect()))
+    assert sorted(map(tuple, J.report_job(spark, root, out, "duration_by_plan", year=2023).collect())) == want
+    plain = R.duration_by_plan(*[read_table(spark, root, t) for t in ("calls", "contracts")], 2023).collect()
+    assert sum(seconds for _, seconds in want) > sum(r.total_duration for r in plain)
 
 
 def test_bad_lines_stop_the_load_in_fail_mode(spark, tmp_path):
@@ -80,7 +99,7 @@ def test_bad_lines_stop_the_load_in_fail_mode(spark, tmp_path):
 def test_reports_see_loaded_calls(spark, tmp_path):
     root, out = scale_dir("sf0.001"), str(tmp_path)
     loaded = J.append_calls_job(spark, root, out, load_key="first")
-    calls = J.current_calls(spark, root, out)
+    calls = J.current_tables(spark, root, out)["calls"]
     assert calls.count() == read_table(spark, root, "calls").count() + loaded.count()
     # The feed's calls are later than all stored ones.
     late = calls.where(calls.phone_datetime >= dt.datetime(2023, 7, 1))

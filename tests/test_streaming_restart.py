@@ -1,6 +1,7 @@
 """The feed stream keeps the same tables however its files land and wherever it stops."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,3 +57,22 @@ def test_same_tables(spark, tmp_path, monkeypatch, case):
         assert_same_rows(result(spark, out), duckdb_result(root, sql.statement(name)))
     ids = sorted(r.call_id for r in ST.ingested_calls(spark, out).collect())
     assert ids == list(range(base + 1, base + 1 + len(ids)))
+
+
+def test_late_copies_count_once_in_any_machine_zone(spark, tmp_path, monkeypatch):
+    """The machine's zone has a gap or overlap where the session's has none."""
+    root = scale_dir("sf0.001")
+    contracts, plans = (read_table(spark, root, t) for t in ("contracts", "plans"))
+    out, landing = str(tmp_path / "out"), tmp_path / "landing"
+    landing.mkdir()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        for name in ("first", "copies"):
+            os.link(f"{root}/call_batch.parquet", landing / f"{name}.parquet")
+            ST.run_streams(spark, str(landing), contracts, plans, 0, out, str(tmp_path / "checkpoint")).awaitTermination()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert ST.stored(spark, out, "lines").where("batch_id = 1").count() == 0
+    assert_same_rows(ST.monthly_usage(spark, out), duckdb_result(root, sql.statement("stream_monthly_usage")))
