@@ -50,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--source", required=True, help="folder or glob of feed files")
     s.add_argument("--checkpoint", help="streaming checkpoint folder")
     s.add_argument("--interval", default="1 minute")
+    m = job("run-months", "issue monthly usage from the call feed, each month once and for good")
+    m.add_argument("--source", required=True, help="folder or glob of feed files, landing in order of arrival")
+    m.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+    m.add_argument("--horizon-days", type=int, default=10)
     return p
 
 
@@ -92,6 +96,12 @@ def main(argv: list[str] | None = None) -> None:
         J.report_job(spark, args.root, args.out, args.name, **dict(map(_parameter, args.set)))
     elif args.job == "nightly":
         J.nightly_maintenance_job(spark, args.root, args.out)
+    elif args.job == "run-months":
+        from dialtone.sources.tables import read_table
+        from dialtone.streaming.months import run_months
+
+        run_months(spark, args.source, read_table(spark, args.root, "contracts"), args.out, args.checkpoint,
+                   args.horizon_days, once=False).awaitTermination()
     elif args.job == "run-streams":
         from pyspark.sql import functions as F
 

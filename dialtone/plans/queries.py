@@ -25,6 +25,7 @@ from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
 from dialtone.sources.sinks import rebuild_dataset as rebuild
 from dialtone.sources.tables import load_tables_report, read_table
 from dialtone.streaming import feed as ST
+from dialtone.streaming import months as SM
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -388,6 +389,13 @@ def stream_called_number_counts(spark: SparkSession, root: str) -> DataFrame:
     return ST.called_number_counts(spark, _run_streams(spark, root))
 
 
+def stream_monthly_usage_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = work_dir(spark, "months"), work_dir(spark, "months_checkpoint")
+    SM.run_months(spark, _feed_source(root), *_t(spark, root, "contracts"), out, checkpoint).awaitTermination()
+    SM.issue_months(spark, out)
+    return SM.final_usage(spark, out)
+
+
 def run_feed_streams(spark: SparkSession, root: str) -> DataFrame:
     """The five tables that the feed stream keeps, with their numbers of rows."""
     out = _run_streams(spark, root)
