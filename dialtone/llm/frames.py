@@ -26,12 +26,34 @@ HASH_BYTES = 6
 # Frames compared at a time within a task.
 STEP_FRAMES = 1_000_000
 
-_RUNS = "anchor long, doc_id long, start int, length int, twin boolean, source_doc long, source_start int, frames binary"
+_RUNS = ("anchor long, lead int, doc_id long, start int, length int, twin boolean, source_doc long, source_start int, "
+         "content binary")
 _MATCHES = "doc_id long, start int, length int, source_doc long, source_start int"
 # Matches with the run that they are part of, and their place in it.
 _PARTS = f"{_MATCHES}, run long, place int"
 
 
+class FrameHashes:
+    """Runs travel with a short hash of each frame; equal hashes are equal frames."""
+
+    @staticmethod
+    def packed(words: np.ndarray, frames: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The content of the runs of ``length`` frames from ``begin`` on, and its size in bytes for each run."""
+        return frames[spread(begin, length)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].ravel(), length * HASH_BYTES
+
+    @staticmethod
+    def codes(anchor: np.ndarray, lead: np.ndarray, length: np.ndarray, content: np.ndarray) -> np.ndarray:
+        """A code for each frame of the runs, the same for equal frames only."""
+        frames = np.zeros((len(content) // HASH_BYTES, 8), np.uint8)
+        frames[:, :HASH_BYTES] = content.reshape(-1, HASH_BYTES)
+        return mix(anchor)[np.repeat(np.arange(len(length)), length)] ^ frames.view(np.uint64).ravel() * np.uint64(0x9E3779B97F4A7C15)
+
+
+def spread(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions begin[i], begin[i] + 1, ... of all ranges, one after another."""
+    return np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+
+
 def smallest(codes: np.ndarray, span: int) -> np.ndarray:
     """For each i the position of the leftmost smallest of codes[i:i+span]."""
     at = np.arange(len(codes))
@@ -46,7 +68,7 @@ def smallest(codes: np.ndarray, span: int) -> np.ndarray:
     return at
 
 
-def _anchored(batch: pa.RecordBatch, width: int) -> pa.RecordBatch | None:
+def _anchored(batch: pa.RecordBatch, width: int, kind) -> pa.RecordBatch | None:
     found = words(batch.column("text"))
     n = len(found.hash) - width + 1
     if n <= 0:
@@ -75,17 +97,18 @@ def _anchored(batch: pa.RecordBatch, width: int) -> pa.RecordBatch | None:
     source[order] = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
     sent = source == np.arange(len(order))
     twin = np.bincount(source, minlength=len(order)) > 1
-    size = np.where(sent, length, 0)
-    body = frames[kept][np.repeat(sent, length)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-    ends = np.append(0, np.cumsum(size * HASH_BYTES)).astype(np.int32)
+    body, own = kind.packed(found.hash, frames, begin[sent], length[sent])
+    size = np.zeros_like(length)
+    size[sent] = own
+    ends = np.append(0, np.cumsum(size)).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(begin), [
         None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(body))])
     key = np.where(sent, key, mix(same ^ doc.astype(np.uint64)))
     return pa.RecordBatch.from_arrays([
-        pa.array(key.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+        pa.array(key.view(np.int64)), pa.array((anchor[begin] - begin).astype(np.int32)), pa.array(doc), pa.array(start.astype(np.int32)),
         pa.array(length.astype(np.int32)), pa.array(twin),
         pa.array(np.where(sent, 0, doc[source])), pa.array(np.where(sent, -1, start[source]).astype(np.int32)), packed],
-        names=["anchor", "doc_id", "start", "length", "twin", "source_doc", "source_start", "frames"])
+        names=["anchor", "lead", "doc_id", "start", "length", "twin", "source_doc", "source_start", "content"])
 
 
 def _run(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -93,7 +116,7 @@ def _run(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(mix(doc.astype(np.uint64)) ^ start.astype(np.uint64)).view(np.int64)
 
 
-def _matched(runs: pa.Table, every: bool) -> pa.RecordBatch | None:
+def _matched(runs: pa.Table, every: bool, kind) -> pa.RecordBatch | None:
     """The repeated frames of whole anchors, as runs with one source.
 
     Runs that name their source already have the source's run and the place -1."""
@@ -106,19 +129,16 @@ def _matched(runs: pa.Table, every: bool) -> pa.RecordBatch | None:
     order = np.flatnonzero(sent)
     order = order[np.lexsort((start[order], doc[order]))]
     if len(order):
-        packed = runs.column("frames").take(pa.array(order)).combine_chunks()
+        packed = runs.column("content").take(pa.array(order)).combine_chunks()
         if isinstance(packed, pa.ChunkedArray):
             packed = pa.concat_arrays(packed.chunks)
-        body = np.frombuffer(packed.buffers()[2], np.uint8)
-        low = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset]
+        ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(order) + 1]
         size = length[order]
         total = int(size.sum())
-        frames = np.zeros((total, 8), np.uint8)
-        frames[:, :HASH_BYTES] = body[low:low + total * HASH_BYTES].reshape(-1, HASH_BYTES)
+        code = kind.codes(column("anchor").view(np.uint64)[order], column("lead")[order], size,
+                          np.frombuffer(packed.buffers()[2], np.uint8)[ends[0]:ends[-1]])
         run = np.repeat(np.arange(len(order)), size)
         step = np.arange(total) - np.repeat(np.cumsum(size) - size, size)
-        anchor = column("anchor").view(np.uint64)[order][run]
-        code = mix(anchor) ^ frames.view(np.uint64).ravel() * np.uint64(0x9E3779B97F4A7C15)
         place, owner = start[order][run] + step, doc[order][run]
         by = np.argsort(code, kind="stable")  # equal frames stay in order of document and start
         fresh = np.append(True, code[by][1:] != code[by][:-1])
@@ -172,13 +192,14 @@ def _first_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield out
 
 
-def repeated_frames(docs: DataFrame, width: int, every: bool = False) -> DataFrame:
+def repeated_frames(docs: DataFrame, width: int, every: bool = False, kind=FrameHashes) -> DataFrame:
     """Runs of repeated frames: ``length`` frames of ``width`` words that start
     at word ``start`` of ``doc_id`` and onwards, and an earlier place with the
     same words.  Earlier means a smaller doc_id, or the same one and an earlier
     start.  ``every`` also lists first occurrences, which name themselves, and
     makes the earlier place the first one in all of ``docs``.  Of rows with the same
-    doc_id, all but one name their own place too."""
+    doc_id, all but one name their own place too.  ``kind`` says with what content runs
+    travel, and how this tells equal frames."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -188,12 +209,12 @@ def repeated_frames(docs: DataFrame, width: int, every: bool = False) -> DataFra
         parts = int(pc.sum(runs.column("length")).as_py()) // STEP_FRAMES + 1
         part = mix(runs.column("anchor").to_numpy().view(np.uint64)) % np.uint64(parts)
         for p in range(parts):
-            out = _matched(runs if parts == 1 else runs.filter(pa.array(part == p)), every)
+            out = _matched(runs if parts == 1 else runs.filter(pa.array(part == p)), every, kind)
             if out is not None:
                 yield out
 
     runs = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(
-        in_slices(lambda batch: _anchored(batch, width)), _RUNS)
+        in_slices(lambda batch: _anchored(batch, width, kind)), _RUNS)
     parts = runs.repartition("anchor").mapInArrow(meet, _PARTS)
     if every:
         # Only copies from one slice name a run, so a slice's size bounds their number.
