@@ -3,13 +3,15 @@
 The items make a small inverted index with BM25 weights; every passage of every
 document is a query against it.  Items stand in blocks, and the index knows the
 highest weight of each term in each block.  The sum of a passage's highest weights
-bounds the score of all items of a block, so most blocks are skipped unread.  An item
+bounds the score of all items of a block; passages that reach no block's bound are
+skipped, the others are scored.  An item
 that scores high enough is reported if the passage repeats the words of both its
 question and its answer.  Case and punctuation do not count."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -66,8 +68,38 @@ class Index(NamedTuple):
     step: int
 
 
-def build_index(rows: list[tuple[int, str]]) -> Index | None:
-    """The index of items (id, text); items without words are left out."""
+class Statistics(NamedTuple):
+    """Of all items: their number, their mean and largest length, and in how many each term occurs."""
+
+    items: int
+    length: float
+    longest: int
+    terms: np.ndarray
+    spread: np.ndarray
+
+
+def statistics(parts: Iterable[list[tuple[int, str]]]) -> Statistics:
+    items = total = longest = 0
+    terms, spread = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for rows in parts:
+        found = _words(pa.array([text for _, text in rows], pa.string()))
+        items += int((np.diff(found.first) > 0).sum())
+        total += len(found.hash)
+        longest = max(longest, int(np.diff(found.first).max(initial=0)))
+        own, term = np.unique(found.hash, return_inverse=True)
+        pair = np.unique(term * (len(rows) + 1) + found.row)
+        times = np.bincount(pair // (len(rows) + 1), minlength=len(own))
+        terms, at = np.unique(np.append(terms, own), return_inverse=True)
+        spread = np.bincount(at, np.append(spread, times), len(terms)).astype(np.int64)
+    return Statistics(items, total / max(1, items), longest, terms, spread)
+
+
+def build_index(rows: list[tuple[int, str]], all_items: Statistics | None = None) -> Index | None:
+    """The index of items (id, text); items without words are left out.
+
+    Weights follow from ``all_items``, so they are the same in whatever pass an item is
+    searched; by default ``rows`` are all there are."""
+    all_items = all_items or statistics([rows])
     rows = sorted((i, text) for i, text in rows if i is not None and text)
     filled = np.diff(_words(pa.array([text for _, text in rows], pa.string())).first) > 0
     rows = [row for row, any_ in zip(rows, filled, strict=True) if any_]
@@ -80,13 +112,14 @@ def build_index(rows: list[tuple[int, str]]) -> Index | None:
     pair, times = np.unique(term * len(rows) + found.row, return_counts=True)
     term, item = np.divmod(pair, len(rows))
     spread = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(rows) - spread + 0.5) / (spread + 0.5))
-    weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / length.mean()))
+    often = all_items.spread[np.searchsorted(all_items.terms, terms)]
+    rarity = np.log1p((all_items.items - often + 0.5) / (often + 0.5))
+    weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / all_items.length))
     highest = np.zeros((len(terms), len(rows) // BLOCK_ITEMS + 1), np.float32)
     np.maximum.at(highest, (term, item // BLOCK_ITEMS), weight)
     return Index(np.array([i for i, _ in rows]), np.split(found.hash, found.first[1:-1]),
                  np.diff(questions.first).tolist(), terms, np.append(0, np.cumsum(spread)), item, weight,
-                 highest, SCORE_SHARE * np.bincount(item, weight), max(PASSAGE_STEP, int(length.max())))
+                 highest, SCORE_SHARE * np.bincount(item, weight), max(PASSAGE_STEP, all_items.longest))
 
 
 def _covered(item: np.ndarray, question: int, passage: np.ndarray) -> tuple[float, float, float]:
@@ -146,8 +179,10 @@ def indexes(items: DataFrame) -> list[Index]:
     """Indexes of ``items`` (item_id, text), each of about ITEMS_PER_PASS."""
     items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     passes = items.count() // ITEMS_PER_PASS + 1
-    parts = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == p).collect() for p in range(passes))
-    return [index for index in map(build_index, parts) if index is not None]
+    part = lambda p: [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == p).collect()]
+    every = statistics(map(part, range(passes)))
+    found = (build_index(part(p), every) for p in range(passes))
+    return [index for index in found if index is not None]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

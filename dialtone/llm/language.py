@@ -12,14 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtone.llm.features import NGRAM_TERMS, byte_trigrams, counted, sampled_rows, term_weights, unit_rows
+from dialtone.llm.features import NGRAM_TERMS, byte_trigrams, counted, term_weights, unit_rows
 from dialtone.llm.tables import in_slices, read
 
-# At most so many training texts shape the centroids.
-TRAINING_TEXTS = 6_000
+# At most so many training texts of each language shape its centroids.
+TRAINING_TEXTS = 1_500
 CENTROIDS = 4
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -67,10 +67,13 @@ def _centroids(x: np.ndarray, count: int) -> np.ndarray:
 def fit(docs: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTROIDS) -> Model:
     """A model from ``docs`` (doc_id, text, lang); rows without a language or text
     are left out.  Term weights cover all of them, the centroids come from at most
-    ``texts`` rows, chosen by a hash of their ids."""
+    ``texts`` rows of each language, chosen by a hash of their ids, so that a rare one
+    has its centroids at any size of the table."""
     docs = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     weights = term_weights(docs, _counts, NGRAM_TERMS)
-    chosen = sampled_rows(docs.select("doc_id"), texts)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = docs.select("doc_id", F.row_number().over(by_hash).alias("place")).where(
+        F.col("place") <= texts).select("doc_id").distinct()
     counts, langs = counted(docs.join(F.broadcast(chosen), "doc_id"), _counts, "lang")
     if not langs:
         return Model(weights, np.zeros((0, NGRAM_TERMS), np.float32), np.array([], object))
