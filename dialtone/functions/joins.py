@@ -39,15 +39,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """df written to the shared work folder and read back, so that several uses compute it
+    once.  Nothing stays in memory, and the files survive the loss of any executor."""
+    path = work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lookup_side(df: DataFrame, materialize: bool = False) -> DataFrame:
     """df as the side of a join that is expected to be small.
 
     The planner decides by measured bytes whether it is broadcast.  A stored table's
-    size is known; a derived set's is not, so with ``materialize`` it is first written
-    to the shared work folder.  Nothing stays in memory, and the files survive the loss
-    of any executor."""
-    if not materialize:
-        return df
-    path = work_dir(df.sparkSession, "lookup")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    size is known; a derived set's is not, so with ``materialize`` it is stored first."""
+    return stored_once(df) if materialize else df

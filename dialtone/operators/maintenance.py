@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.expressions import period_end, period_start
-from dialtone.functions.joins import lookup_side
+from dialtone.functions.joins import lookup_side, stored_once
 from dialtone.operators.validation import (
     attach_contract_status, contract_change_problems, feed_line_problems, row_rule_checks,
     unique_key_column)
@@ -49,7 +49,7 @@ def clean_calls(calls: DataFrame, contracts: DataFrame) -> tuple[DataFrame, Data
     row shares its call_id (all rows of such a clash go).
     Returns (clean, dropped) where dropped carries a 'reasons' array.
     """
-    distinct = dedupe_calls(calls)
+    distinct = stored_once(dedupe_calls(calls))
     shared_ids = (distinct.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("call_id", F.lit(True).alias("_shared")))
     checked = feed_line_problems(distinct, contracts)

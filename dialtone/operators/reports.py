@@ -4,8 +4,7 @@ Design rule for every report: reduce the calls (the fact table) to one row
 per contract, or per contract and month, *before* joining anything.  Partial
 aggregation runs map-side, so a contract that makes a tenth of all calls
 becomes one row before the shuffle, and the joins that follow are between
-tables with unique keys.  The fixed-size dimensions (cities, plans) are
-broadcast after a size check.
+tables with unique keys.  Whether a side is broadcast is left to the planner.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from dialtone.functions.expressions import (
     DateLike, between_ts, date_lit, in_year, month_grid, percentage_change,
     rounded_ratio, seconds_of_day, starts_with_folded, sum_or_zero, time_of_day_seconds)
-from dialtone.functions.joins import lookup_side
+from dialtone.functions.joins import lookup_side, stored_once
 
 
 
@@ -216,7 +215,12 @@ def city_seconds(calls: DataFrame, contracts: DataFrame, customers: DataFrame,
     """Seconds called per caller's city_id (and extra key columns of calls),
     for calls whose contract and customer are known; the city itself is not
     checked here."""
-    return (_calls_by_customer(calls, contracts, *[F.col(k) for k in keys])
+    return _seconds_by_city(per_contract_seconds(calls, *[F.col(k) for k in keys]), contracts, customers, *keys)
+
+
+def _seconds_by_city(usage: DataFrame, contracts: DataFrame, customers: DataFrame, *keys: str) -> DataFrame:
+    """The same from sums per contract."""
+    return (usage.join(contracts.select("contract_id", "customer_id"), "contract_id")
             .join(customers.select("customer_id", "city_id"), "customer_id")
             .groupBy("city_id", *keys)
             .agg(F.sum("seconds").alias("city_seconds")))
@@ -227,10 +231,10 @@ def city_traffic_share(calls: DataFrame, contracts: DataFrame, customers: DataFr
     """Every city's share of the seconds called in ``year`` and of population,
     to 4 decimals.  The total counts all calls of the year, also those that
     reach no city; the share is NULL when that total is 0."""
-    in_y = _calls_in_year(calls, year)
-    total = in_y.agg(F.sum("duration")).scalar()
+    usage = stored_once(per_contract_seconds(_calls_in_year(calls, year)))  # calls are read once
+    total = usage.agg(F.sum("seconds")).scalar()
     population = cities.agg(F.sum(F.col("population").cast("long"))).scalar()
-    per_city = city_seconds(in_y, contracts, customers)
+    per_city = _seconds_by_city(usage, contracts, customers)
     return (cities.select("city_id", "population")
             .join(per_city, "city_id", "left")
             .select("city_id",
@@ -299,8 +303,9 @@ def city_monthly_traffic_share(calls: DataFrame, contracts: DataFrame, customers
     per city.  A month's total includes calls that reach no city; the share is
     NULL when that total is 0 or NULL."""
     in_y = _calls_in_year(calls, year).withColumn("month", _month())
-    month_totals = in_y.groupBy("month").agg(F.sum("duration").alias("month_total"))
-    per_city = city_seconds(in_y, contracts, customers, "month")
+    usage = stored_once(per_contract_seconds(in_y, F.col("month")))  # calls are read once
+    month_totals = usage.groupBy("month").agg(F.sum("seconds").alias("month_total"))
+    per_city = _seconds_by_city(usage, contracts, customers, "month")
     grid = month_grid(lookup_side(cities.select("city_id")), "city_id")
     return (grid.join(per_city, ["city_id", "month"], "left")
             .join(F.broadcast(month_totals), "month", "left")

@@ -344,7 +344,8 @@ def contract_change_problems(changes: DataFrame, customers: DataFrame, plans: Da
     """changes plus an array 'problems' of (reason, column_name) structs, judging
     each change row by itself: bad_op; for I and U rows not_null, date_order,
     length and foreign_key."""
-    cust = customers.select(F.col("customer_id"), F.lit(True).alias("_cust_ok")).distinct()
+    cust = (narrow_to_keys(customers.select("customer_id"), changes, "customer_id").distinct()
+            .withColumn("_cust_ok", F.lit(True)))
     plan = lookup_side(plans.select(F.col("plan_id"), F.lit(True).alias("_plan_ok")).distinct())
     joined = changes.join(cust, "customer_id", "left").join(plan, "plan_id", "left")
     upsert = F.col("op").isin("I", "U")

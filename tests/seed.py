@@ -1,8 +1,9 @@
-"""The original application's sample rows, as tables.
+"""A small set of core tables, invented for the tests.
 
-These are the rows its schema script inserts (ids follow insertion order);
-the expected answers in test_seed_answers.py were worked out from them.
-"""
+Each row stands at a boundary of some report: populations at and just above a threshold,
+calls at both ends of a time band, contracts ending on the first and last day of a window,
+a city without customers, a customer without contracts and months that only one of two
+years has.  The answers in test_seed_answers.py are worked out by hand."""
 
 from __future__ import annotations
 
@@ -15,71 +16,49 @@ T = dt.datetime
 
 # city_id, city_name, population, avg_income
 CITIES = [
-    (1, "Athens", 3000015, "16000.00"),
-    (2, "Thessaloniki", 1200000, "14500.00"),
-    (3, "Patras", 16446, "12000.00"),
+    (1, "Northport", 20001, "900.00"),
+    (2, "Southvale", 20000, "0.00"),
+    (3, "Eastmere", 60000, "1.50"),
+    (4, "Westhollow", 99999, "1200.00"),
 ]
 
 # plan_id, plan_name, minutes, sms, mb
 PLANS = [
-    (1, "Red2", 300, 300, 6000),
-    (2, "Student", 400, 400, 20000),
-    (3, "Red1", 150, 150, 3000),
-    (4, "Freedom", 1000, 1000, 50000),
+    (1, "Freedom Max", 10, 0, 0),
+    (2, "freedom mini", 1, 5, 5),
+    (3, "Free", 0, 1, 1),
 ]
 
 # customer_id, first_name, last_name, date_of_birth, gender, city_id
 CUSTOMERS = [
-    (1, "Nikos", "Papadopoulos", D(1988, 3, 12), "Male", 1),
-    (2, "Maria", "Ioannou", D(1992, 7, 25), "Female", 2),
-    (3, "Giorgos", "Konstantinou", D(1985, 11, 5), "Male", 2),
-    (4, "Eleni", "Christou", D(1990, 2, 18), "Female", 1),
-    (5, "Dimitrios", "Oikonomou", D(1995, 9, 30), "Male", 1),
-    (6, "Katerina", "Georgiou", D(1987, 1, 14), "Female", 2),
-    (7, "Panagiotis", "Nikolaou", D(1993, 4, 22), "Male", 3),
+    (1, "Ada", "Stone", D(1990, 1, 1), "Female", 1),
+    (2, "Ben", "Reed", D(1984, 2, 29), "Male", 1),
+    (3, "Cleo", "Marsh", D(2001, 12, 31), "Female", 2),
+    (4, "Dan", "Frost", D(1975, 6, 6), "Male", 3),
 ]
 
 # contract_id, phone_number, start_date, end_date, contract_description, customer_id, plan_id
 CONTRACTS = [
-    (1, "6940000001", D(2020, 1, 1), D(2025, 11, 20), "Main line", 1, 1),
-    (2, "6940000002", D(2019, 5, 15), D(2026, 5, 14), "Student package", 2, 2),
-    (3, "6940000003", D(2019, 9, 1), D(2025, 12, 10), "Student package", 3, 2),
-    (4, "6940000004", D(2020, 2, 10), D(2026, 2, 9), "Main line", 4, 4),
-    (5, "6940000005", D(2021, 7, 20), D(2025, 12, 25), "Main line", 5, 4),
-    (6, "6940000006", D(2020, 11, 11), D(2027, 11, 10), "Main line", 6, 3),
-    (7, "6940000007", D(2019, 3, 5), D(2026, 3, 4), "Main line", 7, 1),
-    (8, "6940000008", D(2020, 12, 1), D(2026, 11, 30), "Student package", 1, 2),
-    (9, "6940000009", D(2021, 8, 18), D(2026, 8, 17), "Student package", 2, 2),
-    (10, "6940000010", D(2020, 6, 22), D(2026, 6, 21), "Main line", 3, 4),
+    (1, "100", D(2021, 1, 1), D(2024, 3, 1), None, 1, 1),
+    (2, "200", D(2021, 1, 1), D(2024, 4, 29), None, 2, 2),
+    (3, "300", D(2021, 6, 1), D(2024, 4, 30), "second line", 1, 3),
+    (4, "400", D(2021, 1, 1), D(2024, 2, 29), None, 3, 2),
 ]
 
-# call_id, contract_id, phone_datetime, called_phone, duration (insertion order)
+# call_id, contract_id, phone_datetime, called_phone, duration
 CALLS = [
-    (1, 1, T(2022, 2, 3, 19, 5), "6940000009", 4500),
-    (2, 1, T(2022, 2, 4, 19, 5), "6940000009", 5500),
-    (3, 1, T(2022, 2, 5, 19, 5), "6940000009", 1500),
-    (4, 1, T(2022, 2, 6, 19, 5), "6940000009", 11550),
-    (5, 1, T(2022, 2, 10, 19, 5), "6940000009", 11650),
-    (6, 2, T(2022, 6, 15, 9, 50), "6940000005", 25),
-    (7, 3, T(2022, 1, 12, 14, 10), "2101234567", 190),
-    (8, 3, T(2022, 8, 12, 14, 10), "2101234567", 190),
-    (9, 1, T(2022, 2, 3, 9, 5), "6940000009", 440),
-    (10, 5, T(2022, 3, 21, 10, 15), "6940000001", 310),
-    (11, 5, T(2022, 9, 21, 10, 15), "6940000001", 310),
-    (12, 6, T(2022, 4, 9, 22, 45), "6940000005", 60),
-    (13, 7, T(2022, 7, 30, 11, 0), "2105558888", 90),
-    (14, 9, T(2022, 10, 10, 16, 20), "6940000005", 450),
-    (15, 9, T(2022, 12, 25, 9, 5), "6940000003", 45),
-    (16, 10, T(2021, 5, 18, 13, 40), "2109990000", 175),
-    (17, 5, T(2021, 7, 20, 14, 10), "2101234567", 140),
-    (18, 2, T(2021, 2, 3, 19, 5), "6940000009", 490),
-    (19, 6, T(2021, 3, 21, 10, 15), "6940000001", 360),
-    (20, 7, T(2021, 4, 9, 22, 45), "6940000005", 10),
-    (21, 8, T(2021, 7, 30, 11, 0), "2105558888", 100),
-    (22, 9, T(2021, 10, 10, 16, 20), "6940000005", 470),
-    (23, 9, T(2021, 8, 18, 16, 20), "6940000003", 170),
-    (24, 9, T(2021, 12, 25, 9, 5), "6940000003", 15),
-    (25, 10, T(2021, 5, 18, 13, 40), "2109990000", 75),
+    (1, 1, T(2022, 6, 1, 8, 0, 0), "200", 29),
+    (2, 1, T(2022, 6, 30, 10, 0, 0), "200", 1),
+    (3, 1, T(2022, 6, 15, 10, 0, 1), "200", 5),
+    (4, 2, T(2022, 6, 15, 9, 0), "300", 30),
+    (5, 2, T(2022, 7, 1, 9, 0), "300", 10),
+    (6, 2, T(2021, 6, 10, 12, 0), "999", 40),
+    (7, 3, T(2022, 1, 31, 23, 59, 59), "999", 7),
+    (8, 4, T(2022, 12, 31, 23, 59, 59), "200", 61),
+    (9, 2, T(2022, 6, 20, 20, 0), "999", 31),
+    (10, 4, T(2021, 12, 31, 10, 0), "100", 122),
+    (11, 4, T(2023, 1, 1, 0, 0), "100", 500),
+    (12, 1, T(2021, 3, 5, 12, 0), "100", 3),
 ]
 
 ROWS = {"cities": CITIES, "plans": PLANS, "customers": CUSTOMERS,

@@ -23,42 +23,42 @@ def _reasons(rejected, key):
 
 
 def test_plans_get_defaults_and_ids(spark, seed):
-    batch = spark.createDataFrame([("Max", 500), ("freedom", 100), ("Tiny", -5)],
+    batch = spark.createDataFrame([("Max", 500), ("FREE", 100), ("Tiny", -5)],
                                   "plan_name string, minutes int")
     table, rejected = append_rows(seed, "plans", batch, order_by=["plan_name"])
     rows = {r.plan_name: r for r in table.collect()}
     assert rows["Max"].plan_id == 5 and rows["Max"].sms == 0 and rows["Max"].mb == 0
     bad = {r.plan_name: sorted(r.reasons) for r in rejected.collect()}
-    assert bad == {"freedom": ["unique"], "Tiny": ["range"]}
-    assert table.count() == 5
+    assert bad == {"FREE": ["unique"], "Tiny": ["range"]}
+    assert table.count() == 4
 
 
 def test_calls_every_rule(spark, seed):
     T = dt.datetime
     batch = spark.createDataFrame([
-        (26, 1, T(2022, 3, 1, 10), "6940000002", 60),      # good
-        (27, 1, T(2019, 12, 31, 23, 59, 59), "6940000002", 60),  # before start
-        (28, 1, T(2025, 11, 21, 0, 0), "6940000002", 60),  # after end
-        (29, 99, T(2022, 3, 1), "6940000002", 60),         # unknown contract
+        (26, 1, T(2022, 3, 1, 10), "200", 60),      # good
+        (27, 1, T(2020, 12, 31, 23, 59, 59), "200", 60),  # before start
+        (28, 1, T(2024, 3, 2, 0, 0), "200", 60),  # after end
+        (29, 99, T(2022, 3, 1), "200", 60),         # unknown contract
         (30, 1, T(2022, 3, 1), "694000000212345678901", 60),  # 21 characters
-        (31, 1, T(2022, 3, 1), "6940000002", 0),           # zero duration
-        (1, 1, T(2022, 3, 1), "6940000002", 10),           # id already stored
-        (32, 1, None, "6940000002", 10),                   # missing time
+        (31, 1, T(2022, 3, 1), "200", 0),           # zero duration
+        (1, 1, T(2022, 3, 1), "200", 10),           # id already stored
+        (32, 1, None, "200", 10),                   # missing time
     ], "call_id long, contract_id long, phone_datetime timestamp_ntz, called_phone string, duration int")
     table, rejected = append_rows(seed, "calls", batch)
     assert _reasons(rejected, "call_id") == {
         27: ["before_start"], 28: ["after_end"], 29: ["foreign_key"], 30: ["length"],
         31: ["range"], 1: ["primary_key"], 32: ["not_null"]}
-    assert table.count() == 26
+    assert table.count() == 13
     assert table.filter(F.col("call_id") == 26).count() == 1
 
 
 def test_cities_names_clash_ignoring_case_and_accents(spark, seed):
-    batch = spark.createDataFrame([("ATHENS", 10, None), ("Évora", 10, None), ("evora", 5, None)],
+    batch = spark.createDataFrame([("NÓRTHPORT", 10, None), ("Évora", 10, None), ("evora", 5, None)],
                                   "city_name string, population int, avg_income decimal(12,2)")
     table, rejected = append_rows(seed, "cities", batch, order_by=["city_name"])
     bad = {r.city_name: sorted(r.reasons) for r in rejected.collect()}
-    assert bad == {"ATHENS": ["not_null", "unique"], "Évora": ["not_null", "unique"],
+    assert bad == {"NÓRTHPORT": ["not_null", "unique"], "Évora": ["not_null", "unique"],
                    "evora": ["not_null", "unique"]}
 
 

@@ -1,4 +1,5 @@
-"""Known answers on the original application's sample rows."""
+"""Answers worked out by hand on the small invented tables."""
+
 
 import datetime as dt
 
@@ -6,7 +7,7 @@ import pytest
 
 from dialtone.operators import reports as R
 from dialtone.sources.tables import load_core
-from tests.seed import CUSTOMERS, write_seed
+from tests.seed import write_seed
 
 
 @pytest.fixture(scope="module")
@@ -21,71 +22,75 @@ def rows(df):
 
 
 def test_short_calls(seed):
-    assert rows(R.short_calls_in_window(seed["calls"])) == [(6,)]
+    # Both ends of the time band count; 30 seconds, 10:00:01 and 1 July do not.
+    assert rows(R.short_calls_in_window(seed["calls"])) == [(1,), (2,)]
 
 
 def test_customers_in_large_cities(seed):
     got = sorted(rows(R.customers_in_large_cities(seed["customers"], seed["cities"])))
-    want = sorted((c[1], c[2]) for c in CUSTOMERS[:6])
-    assert got == want
+    assert got == [("Ada", "Stone"), ("Ben", "Reed"), ("Dan", "Frost")]
 
 
 def test_customers_on_plan(seed):
-    assert rows(R.customers_on_plan(seed["contracts"], seed["plans"])) == [(3,), (4,), (5,)]
+    assert rows(R.customers_on_plan(seed["contracts"], seed["plans"])) == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("as_of,want", [
-    ("2025-10-26", [1, 3]), ("2025-10-27", [1, 3, 5]), ("2025-11-20", [1, 3, 5]),
-    ("2025-11-21", [3, 5])])
+    ("2024-02-29", [1, 4]), ("2024-03-01", [1, 2]), ("2024-03-02", [2, 3]), ("2024-05-01", [])])
 def test_expiring_contracts(seed, as_of, want):
     got = R.expiring_contracts(seed["contracts"], seed["customers"], as_of=as_of)
     assert sorted(r.contract_id for r in got.collect()) == want
 
 
+@pytest.mark.parametrize("as_of,want", [("2022-09-13", 77), ("2022-09-14", 42), ("2022-06-15", 29)])
+def test_recent_seconds_of_expiring_contracts(seed, as_of, want):
+    # The 90 days before the day itself: from 15 June, from 16 June, and up to 14 June.
+    got = R.expiring_contracts_with_usage(seed["contracts"], seed["customers"], seed["plans"], seed["calls"],
+                                          as_of=as_of, within_days=1000)
+    assert sum(r.recent_seconds for r in got.collect()) == want
+
+
 def test_monthly_avg_duration(seed):
     got = rows(R.monthly_avg_duration(seed["calls"], seed["contracts"]))
-    assert len(got) == 120
-    nonzero = {(c, m): v for c, m, v in got if v != 0}
-    assert nonzero == {(1, 2): 5856.6667, (2, 6): 25.0, (3, 1): 190.0, (3, 8): 190.0,
-                       (5, 3): 310.0, (5, 9): 310.0, (6, 4): 60.0, (7, 7): 90.0,
-                       (9, 10): 450.0, (9, 12): 45.0}
+    assert len(got) == 48
+    assert {(c, m): v for c, m, v in got if v != 0} == {
+        (1, 6): 11.6667, (2, 6): 30.5, (2, 7): 10.0, (3, 1): 7.0, (4, 12): 61.0}
 
 
 def test_duration_by_plan(seed):
-    assert rows(R.duration_by_plan(seed["calls"], seed["contracts"])) == [
-        (1, 35230), (2, 900), (3, 60), (4, 620)]
+    assert rows(R.duration_by_plan(seed["calls"], seed["contracts"])) == [(1, 35), (2, 132), (3, 7)]
 
 
 def test_top_called_number(seed):
-    assert rows(R.top_called_numbers(seed["calls"], seed["contracts"])) == [("6940000009", 6)]
+    assert rows(R.top_called_numbers(seed["calls"], seed["contracts"])) == [("200", 4)]
 
 
 def test_allowance_overage(seed):
-    assert rows(R.allowance_overage(seed["calls"], seed["contracts"], seed["plans"])) == [(1, 2)]
+    # June of two years counts together for contract 2; a plan without minutes is always over.
+    args = seed["calls"], seed["contracts"], seed["plans"]
+    assert sorted(rows(R.allowance_overage(*args))) == [(2, 6), (3, 1), (4, 1), (4, 12)]
 
 
 def test_monthly_yoy_change(seed):
-    assert rows(R.monthly_yoy_change(seed["calls"])) == [
-        (1, 190, 0, 100.0), (2, 35140, 490, 7071.43), (3, 310, 360, -13.89), (4, 60, 10, 500.0),
-        (5, 0, 250, -100.0), (6, 25, 0, 100.0), (7, 90, 240, -62.5), (8, 190, 170, 11.76),
-        (9, 310, 0, 100.0), (10, 450, 470, -4.26), (11, 0, 0, 0.0), (12, 45, 15, 200.0)]
+    known = {1: (7, 0, 100.0), 3: (0, 3, -100.0), 6: (96, 40, 140.0), 7: (10, 0, 100.0), 12: (61, 122, -50.0)}
+    assert rows(R.monthly_yoy_change(seed["calls"])) == [(m, *known.get(m, (0, 0, 0.0))) for m in range(1, 13)]
 
 
 def test_avg_duration_by_city_gender(seed):
     got = R.avg_duration_by_city_gender(seed["calls"], seed["contracts"], seed["customers"],
                                         seed["cities"])
-    assert rows(got) == [(1, 0.0, 4470.0), (2, 145.0, 190.0), (3, 0.0, 90.0)]
+    assert rows(got) == [(1, 10.5, 23.67), (2, 61.0, 0.0)]
 
 
 def test_city_traffic_share(seed):
     got = R.city_traffic_share(seed["calls"], seed["contracts"], seed["customers"], seed["cities"])
-    assert rows(got) == [(1, 0.9715, 0.7115), (2, 0.0261, 0.2846), (3, 0.0024, 0.0039)]
+    assert rows(got) == [(1, 0.6494, 0.1), (2, 0.3506, 0.1), (3, 0.0, 0.3), (4, 0.0, 0.5)]
 
 
 def test_city_traffic_share_zero_safe(seed):
     got = R.city_traffic_share_zero_safe(seed["calls"], seed["contracts"], seed["customers"],
                                          seed["cities"])
-    assert rows(got) == [(1, 0.971475, 0.711501), (2, 0.02608, 0.284599), (3, 0.002445, 0.0039)]
+    assert rows(got) == [(1, 0.649425, 0.100005), (2, 0.350575, 0.1), (3, 0.0, 0.3), (4, 0.0, 0.499995)]
 
 
 def test_empty_year_gives_null_share_but_zero_safe_zero(seed):
