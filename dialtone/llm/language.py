@@ -71,8 +71,13 @@ def fit(docs: DataFrame, texts: int = TRAINING_TEXTS, centroids: int = CENTROIDS
     has its centroids at any size of the table."""
     docs = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     weights = term_weights(docs, _counts, NGRAM_TERMS)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", F.row_number().over(by_hash).alias("place")).where(
+    # Twice as many as needed have a hash this small, so no task ranks a whole language.
+    shares = docs.groupBy("lang").agg((F.lit(2.0 * texts) / F.count("*")).alias("share"))
+    code = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    few = docs.select("doc_id", "lang", code.alias("code")).join(F.broadcast(shares), "lang").where(
+        F.col("code") < F.col("share") * float(1 << 40))
+    by_hash = Window.partitionBy("lang").orderBy("code", "doc_id")
+    chosen = few.select("doc_id", F.row_number().over(by_hash).alias("place")).where(
         F.col("place") <= texts).select("doc_id").distinct()
     counts, langs = counted(docs.join(F.broadcast(chosen), "doc_id"), _counts, "lang")
     if not langs:
