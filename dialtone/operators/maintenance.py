@@ -160,9 +160,9 @@ def append_calls(calls: DataFrame, contracts: DataFrame, call_batch: DataFrame
 EDIT_VALUES = ["contract_id", "phone_datetime", "called_phone", "duration"]
 
 
-def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Apply call edits by call id; returns (calls after editing, rejected edits).
+def judge_call_edits(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
+                     ) -> tuple[DataFrame, DataFrame]:
+    """The edits that take effect, one per edited call, and the rejected edits with reasons.
 
     An edit is checked on its own against the edited call's existence and
     its new contract, so whether it is accepted does not depend on other
@@ -183,13 +183,23 @@ def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
         "call_id", *EDIT_VALUES, "changed_at", "reasons")
     latest = good.groupBy("call_id").agg(
         F.max(F.struct("changed_at", *EDIT_VALUES)).alias("_w"))
-    winners = latest.select("call_id", *[F.col(f"_w.{c}").alias(f"_new_{c}") for c in EDIT_VALUES])
-    edited = calls.join(lookup_side(winners, materialize=True), "call_id", "left")
+    return stored_once(latest.select("call_id", *[f"_w.{c}" for c in EDIT_VALUES])), rejected
+
+
+def apply_call_edits(calls: DataFrame, edits: DataFrame) -> DataFrame:
+    """``calls`` with the new values of ``edits``, which has one row per edited call."""
+    winners = edits.select("call_id", *[F.col(c).alias(f"_new_{c}") for c in EDIT_VALUES])
     has_edit = F.col("_new_contract_id").isNotNull()
-    result = edited.select(
+    return calls.join(lookup_side(winners), "call_id", "left").select(
         "call_id",
         *[F.when(has_edit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in EDIT_VALUES])
-    return result, rejected
+
+
+def update_calls(calls: DataFrame, contracts: DataFrame, call_changes: DataFrame
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Apply call edits by call id; returns (calls after editing, rejected edits)."""
+    edits, rejected = judge_call_edits(calls, contracts, call_changes)
+    return apply_call_edits(calls, edits), rejected
 
 
 # ---------------------------------------------------------------- contract merge

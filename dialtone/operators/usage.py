@@ -67,6 +67,33 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
             .select("contract_id", (-F.col("peak.negated")).alias("peak_calls"), F.col("peak.at").alias("peak_at")))
 
 
+def rate_calls(calls: DataFrame, contracts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every stored row of calls with the seconds that the plan's free minutes of its month
+    still covered (free_seconds) and those beyond (excess_seconds).
+
+    A contract's calls use up its free minutes in order of time, then of call_id, duration and
+    called_phone.  Both columns are NULL if the contract, its plan or the plan's minutes are
+    unknown, and otherwise 0 for calls without a positive duration.  Seconds used are added up
+    over the days of a month first and then within each day, so a line with very many calls
+    is spread over many tasks."""
+    seconds = F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0)).cast("long")
+    timed = calls.select(*CALL_COLUMNS, F.to_date("phone_datetime").alias("day"), seconds.alias("seconds"))
+    free = F.greatest(F.col("minutes"), F.lit(0)).cast("long") * 60
+    allowances = contracts.select("contract_id", "plan_id").join(
+        plans.where("minutes is not null").select("plan_id", free.alias("allowance")), "plan_id")
+    month = Window.partitionBy("contract_id", F.trunc("day", "month")).orderBy("day")
+    earlier_days = F.sum("seconds").over(month.rowsBetween(Window.unboundedPreceding, -1))
+    days = (timed.groupBy("contract_id", "day").agg(F.sum("seconds").alias("seconds"))
+            .withColumn("used", F.coalesce(earlier_days, F.lit(0))).join(allowances, "contract_id")
+            .select("contract_id", "day", F.greatest(F.col("allowance") - F.col("used"), F.lit(0)).alias("left")))
+    day = Window.partitionBy("contract_id", "day").orderBy("phone_datetime", "call_id", "duration", "called_phone")
+    earlier_calls = F.sum("seconds").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.least("seconds", F.greatest(F.col("left") - F.coalesce("earlier", F.lit(0)), F.lit(0)))
+    return (timed.withColumn("earlier", earlier_calls).join(days, ["contract_id", "day"], "left")
+            .withColumn("free_seconds", F.when(F.col("left").isNotNull(), covered))
+            .select(*CALL_COLUMNS, "free_seconds", (F.col("seconds") - F.col("free_seconds")).alias("excess_seconds")))
+
+
 def call_mart(calls: DataFrame, contracts: DataFrame, customers: DataFrame, plans: DataFrame,
               cities: DataFrame) -> DataFrame:
     """Every stored row of calls with the customer, plan and city behind it, and whether

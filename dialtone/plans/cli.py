@@ -8,9 +8,11 @@ Every job reads the tables under ``--root`` and writes under ``--out``.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from dialtone.plans import jobs as J
+from dialtone.plans.totals import maintain_usage_totals_job
 from dialtone.session import get_session, work_dir
 
 
@@ -34,6 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     b = job("append-rows", "load the batches of new rows for all core tables", mode=True)
     b.add_argument("--load-key", required=True, help="name of this load; a rerun replaces it")
     job("call-mart", "write one wide table of all calls")
+    job("rate-calls", "split every call's seconds into free ones and those beyond the plan")
+    v = job("pseudonymise", "write a copy of the core tables without names and phone numbers")
+    v.add_argument("--secret-variable", required=True, help="environment variable that holds the secret")
+    t = job("usage-totals", "carry out deletes, call edits and the feed load, and keep the monthly totals")
+    t.add_argument("--load-key", required=True, help="name of the feed load; a rerun replaces it")
     job("contract-history", "write every version of every contract")
     job("update-calls", "apply call edits", mode=True)
     job("upsert-contracts", "merge the contract change log")
@@ -78,6 +85,12 @@ def main(argv: list[str] | None = None) -> None:
         J.append_rows_job(spark, args.root, args.out, args.load_key, args.mode)
     elif args.job == "call-mart":
         J.call_mart_job(spark, args.root, args.out)
+    elif args.job == "rate-calls":
+        J.rate_calls_job(spark, args.root, args.out)
+    elif args.job == "pseudonymise":
+        J.pseudonymise_job(spark, args.root, args.out, os.environ[args.secret_variable])
+    elif args.job == "usage-totals":
+        maintain_usage_totals_job(spark, args.root, args.out, args.load_key)
     elif args.job == "contract-history":
         J.contract_history_job(spark, args.root, args.out)
     elif args.job == "update-calls":

@@ -22,6 +22,7 @@ from dialtone.operators import reports as R
 from dialtone.operators import usage as U
 from dialtone.operators import validation as V
 from dialtone.operators.prediction import silent_contracts
+from dialtone.operators.pseudonyms import pseudonymise
 from dialtone.sources.schemas import BATCHES, CORE_TABLES, KEYS, SCHEMAS
 from dialtone.sources.sinks import write_table, write_tables
 from dialtone.sources.tables import read_stored, read_table, table_path
@@ -93,8 +94,8 @@ def _store_load(lines: dict[str, tuple[DataFrame, DataFrame]], out: str, load_ke
 
 
 def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
-                     mode: str = "quarantine") -> DataFrame:
-    """Load the call feed at ``root`` into calls.
+                     mode: str = "quarantine", batches: str | None = None) -> DataFrame:
+    """Load the call feed at ``batches`` (default: ``root``) into calls.
 
     Accepted lines land in ``<out>/calls_loads/load_key=<load_key>`` and
     rejected lines in ``<out>/call_batch_quarantine/load_key=<load_key>``, written
@@ -104,7 +105,7 @@ def append_calls_job(spark: SparkSession, root: str, out: str, load_key: str,
     counted when finding the largest id.
     """
     _check_mode(mode)
-    (batch,) = _read(spark, root, "call_batch")
+    (batch,) = _read(spark, batches or root, "call_batch")
     tables = current_tables(spark, root, out, without=load_key, names=("contracts", "calls"))
     accepted, rejected = M.append_calls(tables["calls"], tables["contracts"], batch)
     if mode == "fail":
@@ -150,6 +151,19 @@ def call_mart_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_table_any(spark, out, "call_mart")
 
 
+def rate_calls_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write all calls with the seconds that free minutes covered and those beyond."""
+    write_table(U.rate_calls(*_read(spark, root, "calls", "contracts", "plans")), out, "rated_calls")
+    return read_table_any(spark, out, "rated_calls")
+
+
+def pseudonymise_job(spark: SparkSession, root: str, out: str, secret: str) -> DataFrame:
+    """Write a copy of the five core tables without names and phone numbers; returns its calls."""
+    tables = pseudonymise(dict(zip(CORE_TABLES, _read(spark, root, *CORE_TABLES))), secret)
+    write_tables([(tables[name], out, name) for name in CORE_TABLES])
+    return read_table(spark, out, "calls")
+
+
 def contract_history_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write every version of every contract with the time it was valid."""
     write_table(M.contract_history(*_read(spark, root, "contracts", "contract_changes", "customers", "plans")),

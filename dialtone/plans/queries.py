@@ -5,6 +5,7 @@ default parameters.  These are the names a scheduler or notebook calls."""
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from dialtone.operators import usage as U
 from dialtone.operators import validation as V
 from dialtone.operators.prediction import silent_contracts
 from dialtone.plans import jobs as J
+from dialtone.plans.totals import maintain_usage_totals_job
 from dialtone.session import work_dir
 from dialtone.sources import sinks
 from dialtone.sources.schemas import CORE_TABLES, SCHEMAS
@@ -277,6 +279,20 @@ def build_call_mart(spark: SparkSession, root: str) -> DataFrame:
     return J.call_mart_job(spark, root, work_dir(spark, "call_mart"))
 
 
+def rate_calls(spark: SparkSession, root: str) -> DataFrame:
+    return J.rate_calls_job(spark, root, work_dir(spark, "rate_calls"))
+
+
+def pseudonymise_dataset(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """The calls of a copy without names and phone numbers.  Without a secret, one is drawn and
+    forgotten, so that nobody can trace the pseudonyms back."""
+    return J.pseudonymise_job(spark, root, work_dir(spark, "pseudonymised"), secret or token_hex())
+
+
+def maintain_usage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return maintain_usage_totals_job(spark, root, work_dir(spark, "usage_totals"))
+
+
 def contract_history(spark: SparkSession, root: str) -> DataFrame:
     return J.contract_history_job(spark, root, work_dir(spark, "contract_history"))
 

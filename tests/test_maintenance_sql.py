@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows, duckdb_result
 JOBS = [
     "dedupe_calls", "repeated_call_rows", "clean_calls", "assign_call_ids", "append_calls",
     "update_calls", "delete_cascade_contracts", "load_tables", "rebuild_dataset",
-    "write_clustered_calls", "write_clustered_contracts",
+    "write_clustered_calls", "write_clustered_contracts", "maintain_usage_totals",
 ]
 
 

@@ -16,7 +16,7 @@ REPORTS = [
     "expiring_contracts_with_usage", "customer_usage_summary", "top_called_numbers_by_month",
     "onnet_offnet_split", "overage_customers", "plan_prefix_usage", "unattributed_call_seconds",
     "received_calls_per_contract", "calls_by_hour_of_day", "contract_churn_by_month",
-    "customer_lifetime_usage", "recommend_plans", "peak_concurrent_calls", "build_call_mart",
+    "customer_lifetime_usage", "recommend_plans", "peak_concurrent_calls", "build_call_mart", "rate_calls",
 ]
 
 
