@@ -18,7 +18,6 @@ from dialtone.functions.expressions import (
 from dialtone.functions.joins import lookup_side, stored_once
 
 
-
 def _month() -> Column:
     return F.month("phone_datetime")
 
@@ -31,14 +30,27 @@ def _calls_in_year(calls: DataFrame, year: int) -> DataFrame:
     return calls.filter(in_year("phone_datetime", year))
 
 
+def _sums(calls: DataFrame) -> list[Column]:
+    """rows (stored rows), seconds (sum of non-NULL durations, NULL if none) and timed
+    (number of non-NULL durations) of calls, or of their monthly_sums."""
+    if "rows" in calls.columns:
+        return [F.sum(name).alias(name) for name in ("rows", "seconds", "timed")]
+    return [F.count(F.lit(1)).alias("rows"), F.sum("duration").alias("seconds"), F.count("duration").alias("timed")]
+
+
+def monthly_sums(calls: DataFrame, key: str) -> DataFrame:
+    """Calls reduced to one row per ``key`` (contract_id or called_phone) and calendar month.
+
+    phone_datetime is the month's first moment, so reports that tell apart nothing but this
+    key and months take these rows in place of calls, and many of them need one scan."""
+    month = F.trunc("phone_datetime", "month").cast("timestamp_ntz").alias("phone_datetime")
+    return calls.groupBy(key, month).agg(*_sums(calls))
+
+
 def per_contract_seconds(calls: DataFrame, *extra_keys: Column) -> DataFrame:
-    """Calls reduced to one row per contract (and extra keys):
-    rows (stored rows), seconds (sum of non-NULL durations, NULL if none) and
-    timed (number of non-NULL durations)."""
-    return (calls.groupBy(F.col("contract_id"), *extra_keys)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum("duration").alias("seconds"),
-                 F.count("duration").alias("timed")))
+    """Calls, or their monthly_sums, reduced to one row per contract (and extra keys) with
+    rows, seconds and timed."""
+    return calls.groupBy(F.col("contract_id"), *extra_keys).agg(*_sums(calls))
 
 
 def short_calls_in_window(calls: DataFrame, start: DateLike = "2022-06-01",
@@ -122,9 +134,9 @@ def onnet_numbers(contracts: DataFrame) -> DataFrame:
 
 def _onnet_counts(calls: DataFrame, contracts: DataFrame, *keys: Column) -> DataFrame:
     counted = (calls.filter(F.col("called_phone").isNotNull())
-               .groupBy(*keys, F.col("called_phone")).agg(F.count(F.lit(1)).alias("n")))
+               .groupBy(*keys, F.col("called_phone")).agg(*_sums(calls)))
     return (counted.join(onnet_numbers(contracts), "called_phone")
-            .withColumn("number_of_calls", F.col("n") * F.col("holders")))
+            .withColumn("number_of_calls", F.col("rows") * F.col("holders")))
 
 
 def top_called_numbers(calls: DataFrame, contracts: DataFrame, year: int = 2022,
@@ -171,9 +183,10 @@ def monthly_yoy_change(calls: DataFrame, year: int = 2022, base_year: int = 2021
     """Seconds called per month of ``year`` against ``base_year``, with the
     percentage change; exactly twelve rows.  One scan covers both years."""
     both = calls.filter(in_year("phone_datetime", year) | in_year("phone_datetime", base_year))
-    totals = (both.groupBy(_month().alias("month"))
-              .agg(F.sum(F.when(_year() == year, F.col("duration"))).alias("total_current"),
-                   F.sum(F.when(_year() == base_year, F.col("duration"))).alias("total_base")))
+    totals = (both.groupBy(_year().alias("year"), _month().alias("month")).agg(*_sums(both))
+              .groupBy("month")
+              .agg(F.sum(F.when(F.col("year") == year, F.col("seconds"))).alias("total_current"),
+                   F.sum(F.when(F.col("year") == base_year, F.col("seconds"))).alias("total_base")))
     months = _month_numbers(calls.sparkSession)
     joined = months.join(F.broadcast(totals), "month", "left")
     cur, base = sum_or_zero("total_current"), sum_or_zero("total_base")
