@@ -38,13 +38,13 @@ def _sums(calls: DataFrame) -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"), F.sum("duration").alias("seconds"), F.count("duration").alias("timed")]
 
 
-def monthly_sums(calls: DataFrame, key: str) -> DataFrame:
-    """Calls reduced to one row per ``key`` (contract_id or called_phone) and calendar month.
+def monthly_sums(calls: DataFrame) -> DataFrame:
+    """Calls reduced to one row per contract and calendar month.
 
-    phone_datetime is the month's first moment, so reports that tell apart nothing but this
-    key and months take these rows in place of calls, and many of them need one scan."""
+    phone_datetime is the month's first moment, so reports that tell apart nothing but
+    contracts and months take these rows in place of calls, and many of them need one scan."""
     month = F.trunc("phone_datetime", "month").cast("timestamp_ntz").alias("phone_datetime")
-    return calls.groupBy(key, month).agg(*_sums(calls))
+    return calls.groupBy("contract_id", month).agg(*_sums(calls))
 
 
 def per_contract_seconds(calls: DataFrame, *extra_keys: Column) -> DataFrame:
@@ -134,9 +134,9 @@ def onnet_numbers(contracts: DataFrame) -> DataFrame:
 
 def _onnet_counts(calls: DataFrame, contracts: DataFrame, *keys: Column) -> DataFrame:
     counted = (calls.filter(F.col("called_phone").isNotNull())
-               .groupBy(*keys, F.col("called_phone")).agg(*_sums(calls)))
+               .groupBy(*keys, F.col("called_phone")).agg(F.count(F.lit(1)).alias("n")))
     return (counted.join(onnet_numbers(contracts), "called_phone")
-            .withColumn("number_of_calls", F.col("rows") * F.col("holders")))
+            .withColumn("number_of_calls", F.col("n") * F.col("holders")))
 
 
 def top_called_numbers(calls: DataFrame, contracts: DataFrame, year: int = 2022,

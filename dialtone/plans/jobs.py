@@ -270,15 +270,12 @@ REPORTS = {
 }
 # The reports that are written together for a year; the others are run by name.
 YEARLY_SET = list(REPORTS)[:26]
-# Those of them that tell calls apart only by month and by this column.
-FROM_MONTHLY_SUMS = {
-    "contract_id": ("monthly_avg_duration", "duration_by_plan", "allowance_overage", "allowance_overage_per_year",
-                    "monthly_yoy_change", "avg_duration_by_city_gender", "city_traffic_share",
-                    "city_traffic_share_zero_safe", "monthly_contract_usage", "plan_yoy_change",
-                    "city_monthly_traffic_share", "customer_usage_summary", "overage_customers", "plan_prefix_usage",
-                    "unattributed_call_seconds"),
-    "called_phone": ("top_called_numbers", "top_called_numbers_by_month"),
-}
+# Those of them that tell calls apart only by contract and month.
+FROM_MONTHLY_SUMS = [
+    "monthly_avg_duration", "duration_by_plan", "allowance_overage", "allowance_overage_per_year",
+    "monthly_yoy_change", "avg_duration_by_city_gender", "city_traffic_share", "city_traffic_share_zero_safe",
+    "monthly_contract_usage", "plan_yoy_change", "city_monthly_traffic_share", "customer_usage_summary",
+    "overage_customers", "plan_prefix_usage", "unattributed_call_seconds"]
 
 
 def run_report(tables: dict[str, DataFrame], report: str, **parameters) -> DataFrame:
@@ -292,15 +289,14 @@ def run_report(tables: dict[str, DataFrame], report: str, **parameters) -> DataF
 def report_set(tables: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
     """The yearly reports, keyed by report name.
 
-    Calls are summed per contract and month, and per called number and month, and these sums
-    are stored; most reports read them instead of calls."""
-    sums = {name: dict(tables, calls=stored) for key, names in FROM_MONTHLY_SUMS.items()
-            for stored in [stored_once(R.monthly_sums(tables["calls"], key))] for name in names}
+    Calls are summed per contract and month, and these sums are stored; most reports read
+    them instead of calls."""
+    summed = dict(tables, calls=stored_once(R.monthly_sums(tables["calls"])))
     special = {"short_calls_in_window": {"start": dt.date(year, 6, 1), "end": dt.date(year, 7, 1)},
                "monthly_yoy_change": {"year": year, "base_year": year - 1},
                "plan_yoy_change": {"year": year, "base_year": year - 1}}
     takes_year = lambda name: "year" in signature(REPORTS[name][0]).parameters
-    return {name: run_report(sums.get(name, tables), name, **special.get(name, {"year": year} if takes_year(name) else {}))
+    return {name: run_report(summed if name in FROM_MONTHLY_SUMS else tables, name, **special.get(name, {"year": year} if takes_year(name) else {}))
             for name in YEARLY_SET}
 
 

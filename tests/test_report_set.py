@@ -10,10 +10,9 @@ def test_report_set_equals_single_reports(spark, tmp_path):
     counts = {r.report: r.rows for r in J.refresh_reports_job(spark, root, out, 2022).collect()}
     assert list(counts) == J.YEARLY_SET
     tables = load_core(spark, root)
-    for names in J.FROM_MONTHLY_SUMS.values():
-        for name in names:
-            written = J.read_table_any(spark, out, name)
-            alone = J.run_report(tables, name)
-            assert written.dtypes == alone.dtypes, name
-            assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str), name
-            assert counts[name] == written.count()
+    for name in J.FROM_MONTHLY_SUMS:
+        written = J.read_table_any(spark, out, name)
+        alone = J.run_report(tables, name)
+        assert written.dtypes == alone.dtypes, name
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str), name
+        assert counts[name] == written.count()
