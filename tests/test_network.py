@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dialtone.functions import blocks
 from dialtone.operators import maintenance as M
 from dialtone.operators import network as N
 from dialtone.operators.prediction import silent_contracts
@@ -55,6 +56,28 @@ def test_influence_without_calls(network):
     assert len(got) == len(phones) and all(abs(r.score - 1 / len(phones)) < 1e-12 for r in got)
 
 
+def test_passes_over_the_network_store_no_tables(network, monkeypatch):
+    """Only the contracts' numbers and the result are stored, however many passes are made."""
+    stored, store = [], N.lookup_side
+    monkeypatch.setattr(N, "lookup_side", lambda df, **how: stored.append(df) or store(df, **how))
+    N.contract_influence(*network[2:])
+    assert len(stored) == 2
+
+
+def test_blocks_multiply_like_the_whole_matrix(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 5)
+    pick = random.Random(3)
+    entries = [(pick.randrange(50), pick.randrange(50) if i % 3 else 7, i) for i in range(1, 400)]
+    matrix = np.zeros((50, 50))
+    for source, target, value in entries:
+        matrix[source, target] += value
+    product = blocks.SparseBlocks(spark.createDataFrame(entries, "source long, target long, value long"), 50)
+    assert product.side == 4
+    twice = product.passed_on(product.passed_on(product.vector(1.0)))
+    got = {r.i: r.v for r in product.table(twice, "i", "v").collect()}
+    assert np.allclose([got[i] for i in range(50)], matrix.T @ matrix.T @ np.ones(50)) and len(got) == 50
+
+
 def test_message_reach(network):
     rows, phones, calls, contracts = network
     until = DAY + dt.timedelta(days=10)
