@@ -99,12 +99,14 @@ def call_mart(calls: DataFrame, contracts: DataFrame, customers: DataFrame, plan
     """Every stored row of calls with the customer, plan and city behind it, and whether
     the called number belongs to some contract (on_net).  Missing links leave NULLs.
 
-    The smaller tables are joined to each other first, so calls are joined only twice."""
+    The smaller tables are joined to each other first, so calls are joined only twice: with
+    the numbers while their rows are short, then with the wide rows of their contracts.  This
+    also leaves a contract's calls together, which keeps the written table small."""
     lines = (contracts.select("contract_id", "customer_id", "plan_id")
              .join(customers.select("customer_id", "gender", "city_id"), "customer_id", "left")
              .join(cities.select("city_id", "city_name"), "city_id", "left")
              .join(plans.select("plan_id", "plan_name"), "plan_id", "left"))
     own_numbers = contracts.select(F.col("phone_number").alias("called_phone")).distinct().withColumn("found", F.lit(True))
-    return (calls.select(*CALL_COLUMNS).join(lines, "contract_id", "left").join(own_numbers, "called_phone", "left")
+    return (calls.select(*CALL_COLUMNS).join(own_numbers, "called_phone", "left").join(lines, "contract_id", "left")
             .select(*CALL_COLUMNS, "customer_id", "gender", "city_id", "city_name", "plan_id", "plan_name",
                     F.coalesce("found", F.lit(False)).alias("on_net")))

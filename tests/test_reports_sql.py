@@ -3,7 +3,10 @@
 import pytest
 
 from dialtone.operators import sql
+from dialtone.operators.usage import call_mart
 from dialtone.plans import queries as Q
+from dialtone.sources.schemas import CORE_TABLES
+from dialtone.sources.tables import read_table
 from tests.conftest import scale_dir
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -27,3 +30,16 @@ def test_report_matches_sql(spark, name, scale):
     got = getattr(Q, name)(spark, root)
     want = duckdb_result(root, sql.statement(name))
     assert_same_rows(got, want)
+
+
+def test_call_mart_looks_up_numbers_while_rows_are_short(spark, capsys):
+    """Without broadcasts, calls are dealt out by number first and by contract last."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = {name: read_table(spark, scale_dir("sf0.001"), name) for name in CORE_TABLES}
+        call_mart(**tables).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("hashpartitioning(contract_id") < plan.index("hashpartitioning(called_phone")
