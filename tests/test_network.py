@@ -112,6 +112,19 @@ def test_call_bursts(network, spark):
     assert {b[3] for b in want if b[0] == 31} == {3}
 
 
+def test_lone_calls_are_dropped_before_bursts_are_joined(spark, monkeypatch):
+    stored, store = [], N.lookup_side
+    monkeypatch.setattr(N, "lookup_side", lambda df, **how: stored.append(store(df, **how)) or stored[-1])
+    noon = DAY + dt.timedelta(hours=12)
+    rows = [(i, i % 5, noon + dt.timedelta(hours=i // 5), "a", 1) for i in range(40)] * 2
+    rows += [(90, 9, noon, None, None), (90, 9, noon, None, None), (91, 9, noon, None, None)]
+    got = N.call_bursts(spark.createDataFrame(rows, CALLS)).collect()
+    assert [tuple(r) for r in got] == [(9, noon, noon, 2, 0)]
+    # Two copies of a call are near each other, so one is kept until it is known to be alone.
+    alone = N.call_bursts(spark.createDataFrame(sorted(set(rows[:40])), CALLS).where("hour(phone_datetime) between 12 and 18"))
+    assert alone.count() == 0 and stored[-1].count() == 0
+
+
 def test_calls_with_version(spark):
     at = lambda hour: DAY + dt.timedelta(hours=hour)
     history = spark.createDataFrame(
