peak_concurrent_calls: shuffle each call once

Symptom: The report wrote several times its input as shuffle data; over 6.0 million calls (0.11 GB) it passed 4 x the input plus 0.3 GB of disk and was stopped.
Evidence: Calls were shuffled to remove copies, then their starts and ends were shuffled twice, once for the sums per day and once for the steps within a day, and both were shuffled again for a join. 603,000 calls wrote 100 MB; 6.0 million had written 775 MB when the run was stopped.
Fix: Deal calls out once by contract and day, and remove copies and find the day's peak there. Only one row for each contract and day is shuffled again, to add up the days. The join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1683 -> 710 s, shuffle 11.02 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 8400 -> 2883 s, shuffle 68.17 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.70 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1609 -> 620 s, shuffle 10.40 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -46,24 +46,27 @@ def recommend_plans(calls: DataFrame, contracts: DataFrame, plans: DataFrame, ye
 def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     """Per contract the most calls in progress at one moment, and the first such moment.
 
-    Repeated rows count once, and rows without a positive duration not at all.  Calls in
-    progress are added up over days first and then within each day, so a line with very
-    many calls is spread over many tasks."""
-    real = calls.select(*CALL_COLUMNS).where("duration > 0").distinct()
+    Repeated rows count once, and rows without a positive duration not at all.  Calls are dealt
+    out once, by contract and day, so a line with very many calls is spread over many tasks; one
+    that ends on a later day goes to that day too.  Only each day's peak and its change in open
+    calls are then added up over the days."""
     end = F.timestamp_add("SECOND", F.col("duration"), F.col("phone_datetime"))
-    edges = F.explode(F.array(F.struct(F.col("phone_datetime").alias("at"), F.lit(1).alias("step")),
-                              F.struct(end.alias("at"), F.lit(-1).alias("step"))))
-    steps = (real.select("contract_id", edges.alias("edge"))
-             .groupBy("contract_id", F.to_date("edge.at").alias("day"), F.col("edge.at").alias("at"))
-             .agg(F.sum("edge.step").alias("step")))
-    earlier = Window.partitionBy("contract_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = steps.groupBy("contract_id", "day").agg(F.sum("step").alias("step")).select(
-        "contract_id", "day", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("open"))
+    days = F.array_distinct(F.array(F.to_date("phone_datetime"), F.to_date(end)))
+    copies = Window.partitionBy("contract_id", "day", "phone_datetime", "duration", "call_id", "called_phone")
+    real = (calls.where("duration > 0 and contract_id is not null and phone_datetime is not null")
+            .select(*CALL_COLUMNS, F.explode(days).alias("day")).repartition("contract_id", "day")
+            .withColumn("copy", F.row_number().over(copies.orderBy("call_id"))).where("copy = 1"))
+    edges = F.inline(F.array(F.struct(F.col("phone_datetime").alias("at"), F.lit(1).alias("step")),
+                             F.struct(end.alias("at"), F.lit(-1).alias("step"))))
     within = F.sum("step").over(Window.partitionBy("contract_id", "day").orderBy("at"))
-    peak = F.min(F.struct((-F.col("running")).alias("negated"), "at"))
-    return (steps.withColumn("running", within).join(days, ["contract_id", "day"])
-            .withColumn("running", F.col("running") + F.col("open"))
-            .groupBy("contract_id").agg(peak.alias("peak"))
+    of_days = (real.select("contract_id", "day", edges).where(F.to_date("at") == F.col("day"))
+               .withColumn("running", within).groupBy("contract_id", "day")
+               .agg(F.min(F.struct((-F.col("running")).alias("negated"), "at")).alias("peak"), F.sum("step").alias("step"))
+               .select("contract_id", "peak.*", "step"))
+    earlier = Window.partitionBy("contract_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    negated = F.col("negated") - F.coalesce(F.sum("step").over(earlier), F.lit(0))
+    return (of_days.select("contract_id", F.struct(negated.alias("negated"), "at").alias("peak"))
+            .groupBy("contract_id").agg(F.min("peak").alias("peak"))
             .select("contract_id", (-F.col("peak.negated")).alias("peak_calls"), F.col("peak.at").alias("peak_at")))
 
 
