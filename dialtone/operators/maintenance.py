clean_calls: compare only calls whose id occurs again

Symptom: Cleaning read its calls six times over: 36.4 million rows for 6.0 million calls.
Evidence: All calls were shuffled to remove copies and stored; the stored rows were then read again to find shared ids, to find suspect contracts, for the clean calls and for the dropped ones, though only 0.8 % are dropped.
Fix: Find the ids that occur more than once first. Sound calls with an id of their own go straight to the result; only the others are stored, freed of copies and checked for clashes, and the dropped rows come from these few.
Effect: at 1 GB of input CPU 1019 -> 776 s, shuffle 2.85 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.47 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5199 -> 3411 s, shuffle 19.13 -> 4.61 GB, spill 2.95 -> 2.86 GB, read 40.32 -> 26.79 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 1048 -> 888 s, shuffle 2.78 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.85 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -29,9 +29,10 @@ CONTRACT_COLUMNS = [f.name for f in SCHEMAS["contracts"].fields]
 
 # ---------------------------------------------------------------- copies
 
-def dedupe_calls(calls: DataFrame) -> DataFrame:
-    """One copy of each distinct calls row (all five columns equal, NULLs equal)."""
-    return calls.select(*CALL_COLUMNS).distinct()
+def dedupe_calls(calls: DataFrame, *more: str) -> DataFrame:
+    """One copy of each distinct calls row (all five columns equal, NULLs equal), with the
+    columns ``more`` that follow from these five."""
+    return calls.select(*CALL_COLUMNS, *more).distinct()
 
 
 def repeated_call_rows(calls: DataFrame) -> DataFrame:
@@ -48,19 +49,29 @@ def clean_calls(calls: DataFrame, contracts: DataFrame) -> tuple[DataFrame, Data
     unknown, the call is outside the contract's period, or another distinct
     row shares its call_id (all rows of such a clash go).
     Returns (clean, dropped) where dropped carries a 'reasons' array.
+
+    Only call ids that occur again can have copies or clashes, so sound calls
+    with an id of their own are neither compared nor stored in between.  The
+    others are stored before copies go, so that a hot contract's calls can be
+    spread over tasks while they are looked up.
     """
-    distinct = stored_once(dedupe_calls(calls))
-    shared_ids = (distinct.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (calls.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("call_id", F.lit(True).alias("_repeated")))
+    judged = feed_line_problems(calls, contracts).join(lookup_side(repeated, materialize=True), "call_id", "left")
+    sound = F.col("call_id").isNotNull() & F.col("_repeated").isNull() & (F.size("problems") == 0)
+    others = stored_once(judged.filter(~sound).select(*CALL_COLUMNS, "problems"))
+    others = stored_once(dedupe_calls(others, "problems"))
+    shared_ids = (others.groupBy("call_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("call_id", F.lit(True).alias("_shared")))
-    checked = feed_line_problems(distinct, contracts)
-    checked = checked.join(lookup_side(shared_ids, materialize=True), "call_id", "left")
+    checked = others.join(lookup_side(shared_ids, materialize=True), "call_id", "left")
     reasons = F.transform("problems", lambda p: p.getField("reason"))
     reasons = F.when(F.col("call_id").isNull(), F.array_union(F.array(F.lit("not_null")), reasons)) \
         .otherwise(reasons)
     reasons = F.when(F.col("_shared").isNotNull(), F.array_union(reasons, F.array(F.lit("shared_call_id")))) \
         .otherwise(reasons)
     checked = checked.withColumn("reasons", F.array_distinct(reasons))
-    clean = checked.filter(F.size("reasons") == 0).select(*CALL_COLUMNS)
+    clean = judged.filter(sound).select(*CALL_COLUMNS).unionByName(
+        checked.filter(F.size("reasons") == 0).select(*CALL_COLUMNS))
     dropped = checked.filter(F.size("reasons") > 0).select(*CALL_COLUMNS, "reasons")
     return clean, dropped
 

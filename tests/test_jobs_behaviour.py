@@ -1,5 +1,6 @@
 """Behaviour of the writing jobs: fail mode, reruns, partition independence."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtone.operators import maintenance as M
 from dialtone.plans import jobs as J
+from dialtone.sources.schemas import SCHEMAS
 from dialtone.sources.tables import read_table
 from tests.conftest import scale_dir
 
@@ -87,3 +89,22 @@ def test_corrected_load_replaces_calls_and_rejects(spark, tmp_path):
     assert spark.read.parquet(f"{out}/call_quarantine").count() == lines
     assert J.append_calls_job(spark, source, out, "day1").count() == good
     assert spark.read.parquet(f"{out}/call_quarantine").count() == lines - good
+
+
+def test_sound_calls_with_their_own_id_are_not_stored_in_between(spark, monkeypatch):
+    stored, store = [], M.stored_once
+    monkeypatch.setattr(M, "stored_once", lambda df: stored.append(store(df)) or stored[-1])
+    at = dt.datetime(2022, 5, 1, 9)
+    sound = [(i, 1, at, "a", 5) for i in range(40)]
+    copies, clash = [(50, 1, at, "a", 5)] * 3, [(60, 1, at, "a", 5), (60, 1, at, "a", 6), (60, 1, at, "a", 6)]
+    bad = {(None, 1, at, "a", 5): ["not_null"], (70, None, at, "a", 5): ["not_null"], (71, 1, None, "a", None): ["not_null"],
+           (72, 1, at, "a" * 21, 0): ["range", "length"], (73, 9, at, "a", 5): ["foreign_key"],
+           (74, 1, at.replace(year=2021), "a", 5): ["before_start"]}
+    calls = spark.createDataFrame(sound + copies + clash + 2 * list(bad), SCHEMAS["calls"])
+    contracts = spark.createDataFrame([(1, dt.date(2022, 1, 1), dt.date(2022, 12, 31))],
+                                      "contract_id long, start_date date, end_date date")
+    clean, dropped = M.clean_calls(calls, contracts)
+    assert sorted(map(tuple, clean.collect())) == sound + copies[:1]
+    assert {tuple(r)[:5]: r.reasons for r in dropped.collect()} == {**bad, **{c: ["shared_call_id"] for c in clash}}
+    assert dropped.count() == len(bad) + 2
+    assert stored and not any(df.where("call_id < 40").count() for df in stored)
