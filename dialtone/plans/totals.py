@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtone.functions.joins import lookup_side
+from dialtone.functions.joins import lookup_side, stored_once
 from dialtone.operators import maintenance as M
 from dialtone.operators import totals as T
 from dialtone.plans.jobs import append_calls_job, read_table_any
@@ -39,15 +39,18 @@ def delete_contracts(spark: SparkSession, root: str, out: str) -> None:
 
 def edit_calls(spark: SparkSession, root: str, out: str) -> None:
     """Apply the call edits to what delete_contracts left; contracts and calls land in
-    ``<out>/edited``.  Only the edited calls are counted, as they were and as they are."""
+    ``<out>/edited``.  Calls with an id in the edits are picked out once; only they are judged,
+    changed and counted, as they were and as they are."""
     contracts, calls = (read_table(spark, f"{out}/deleted", n) for n in ("contracts", "calls"))
-    edits, rejected = M.judge_call_edits(calls, contracts, read_table(spark, root, "call_changes"))
-    before = calls.join(lookup_side(edits.select("call_id")), "call_id", "left_semi")
+    changes = read_table(spark, root, "call_changes")
+    named = lookup_side(changes.select("call_id").distinct(), materialize=True)
+    before = stored_once(calls.join(named, "call_id", "left_semi"))
+    edits, rejected = M.judge_call_edits(before, contracts, changes)
     after = M.apply_call_edits(before, edits)
     write_tables([
         (rejected, out, "call_changes_quarantine"),
         (contracts, f"{out}/edited", "contracts"),
-        (M.apply_call_edits(calls, edits), f"{out}/edited", "calls"),
+        (calls.join(named, "call_id", "left_anti").unionByName(after), f"{out}/edited", "calls"),
         (T.change_usage(read_totals(spark, out, "deleted"), after, before), f"{out}/totals", "edited")])
 
 

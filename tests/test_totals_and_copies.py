@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dialtone.operators import maintenance as M
 from dialtone.operators.pseudonyms import pseudonymise
 from dialtone.operators.totals import count_usage
 from dialtone.operators.usage import rate_calls
@@ -46,6 +47,21 @@ def test_totals_equal_a_recount_after_every_step_and_repeat(spark, tmp_path):
     assert loaded().count() > read_table(spark, f"{out}/edited", "calls").count()
 
 
+def test_only_calls_named_in_edits_are_judged_and_recounted(spark, tmp_path, monkeypatch):
+    root, out, seen = scale_dir("odd"), str(tmp_path / "out"), []
+    judge, change = M.judge_call_edits, T.T.change_usage
+    monkeypatch.setattr(M, "judge_call_edits", lambda calls, *more: seen.append(calls) or judge(calls, *more))
+    monkeypatch.setattr(T.T, "change_usage", lambda totals, *calls: seen.extend(calls) or change(totals, *calls))
+    T.count_calls(spark, root, out)
+    T.delete_contracts(spark, root, out)
+    T.edit_calls(spark, root, out)
+    calls, changes = read_table(spark, f"{out}/deleted", "calls"), read_table(spark, root, "call_changes")
+    named = calls.join(changes, "call_id", "left_semi").count()
+    assert 0 < named < calls.count() and [df.count() for df in seen] == [named] * 3
+    edited = M.update_calls(calls, read_table(spark, f"{out}/deleted", "contracts"), changes)[0]
+    assert _rows(read_table(spark, f"{out}/edited", "calls")) == _rows(edited)
+
+
 def test_free_minutes_run_out_within_a_call(spark):
     at = dt.datetime
     contracts = spark.createDataFrame([(1, 1), (2, 2), (3, 9), (4, 3)], "contract_id long, plan_id long")
